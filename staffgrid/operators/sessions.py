@@ -504,3 +504,24 @@ FROM login_attempts a
 LEFT JOIN idx ON idx.k = lower(strip_accents(rtrim(a.identifier)))
 WHERE a.channel = 'password'
 """
+
+
+def run_bulk_append(spark, base_dir: str) -> DataFrame:
+    """Append the refresh tokens issued for successful logins to a stored token table, once.
+
+    The stored table starts as a copy of the given tokens; each batch is
+    identified by its content, so rerunning the job appends nothing more.
+    """
+    import hashlib
+
+    from staffgrid.schemas import TABLE_DDL
+    from staffgrid.session import lake_root
+    from staffgrid.sources.append import append_batch, read_appended
+
+    t = Tables(spark, base_dir)
+    key = hashlib.sha256(base_dir.encode("utf-8")).hexdigest()[:16]
+    table_dir = f"{lake_root(spark)}/bulk_append/{key}/refresh_tokens"
+    append_batch(spark, table_dir, t.refresh_tokens, batch_id="initial")
+    batch = store_refresh_tokens(t.login_attempts, t.users, t.refresh_tokens).drop("attempt_id")
+    append_batch(spark, table_dir, batch)
+    return read_appended(spark, table_dir, TABLE_DDL["refresh_tokens"])

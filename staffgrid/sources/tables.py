@@ -30,3 +30,21 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.base_dir, name)
         return self._cache[name]
+
+
+def table_scan(spark: SparkSession, base_dir: str, department: str = "Engineering") -> DataFrame:
+    """Users of one department, selected with a named parameter bound as a value.
+
+    The parameter never becomes part of the statement text, so quotes or SQL in
+    it are just a value that matches nothing.
+    """
+    users = read_table(spark, base_dir, "users")
+    return spark.sql("SELECT * FROM {users} WHERE department = :department",
+                     args={"department": department}, users=users)
+
+
+def run_table_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    return table_scan(spark, base_dir)
+
+
+TABLE_SCAN_SQL = "SELECT * FROM users WHERE department = 'Engineering'"
