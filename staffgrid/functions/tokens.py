@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _BLOCK = 64
@@ -47,10 +47,12 @@ def base64url_decode(segment: Column) -> Column:
     return F.when(ok, F.try_to_binary(padded, F.lit("base64")))
 
 
-def json_object(text: Column) -> Column:
-    """A variant of the text when it parses as a JSON object, else null."""
-    v = F.try_parse_json(text)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+def with_json_object(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out``: the JSON object parsed from column ``text`` once per row, else null."""
+    tmp = f"__{out}_raw"
+    return (df.withColumn(tmp, F.try_parse_json(F.col(text)))
+            .withColumn(out, F.when(F.schema_of_variant(F.col(tmp)).startswith("OBJECT"), F.col(tmp)))
+            .drop(tmp))
 
 
 def variant_type(v: Column, path: str) -> Column:
@@ -70,30 +72,38 @@ def variant_number(v: Column, path: str) -> Column:
     return F.when(is_number, F.try_variant_get(v, path, "double"))
 
 
-def decode_signed_token(token: Column, key: str) -> Column:
-    """Struct describing a local token.
+def with_decoded_token(df: DataFrame, token: str, key: str, out: str = "tok") -> DataFrame:
+    """Add struct column ``out`` describing the local token in column ``token``.
 
     Fields: ``well_formed`` (three base64url parts, JSON-object header and
-    payload), ``well_signed``, ``payload`` (variant), ``type``, ``sub`` (when a JSON
-    string), ``sub_text`` (any scalar as text), ``exp``
-    (epoch seconds as double, null when missing or not a number).
+    payload), ``well_signed``, ``type``, ``sub`` (when a JSON string),
+    ``sub_text`` (any scalar as text) and ``exp`` (epoch seconds as double, null
+    when missing or not a number).
+
+    Each stage is its own projection (split, decode, parse, read fields), so the
+    segments are decoded and the JSON parsed once per row, not once per field.
     """
-    parts = F.split(token, r"\.", -1)
-    three = F.size(parts) == 3
-    header_b = base64url_decode(F.get(parts, 0))
-    payload_b = base64url_decode(F.get(parts, 1))
-    sig_b = base64url_decode(F.get(parts, 2))
-    header = json_object(header_b.cast("string"))
-    payload = json_object(payload_b.cast("string"))
-    well_formed = three & header.isNotNull() & payload.isNotNull() & sig_b.isNotNull()
-    signing_input = F.concat_ws(".", F.get(parts, 0), F.get(parts, 1))
-    well_signed = well_formed & (F.lower(F.hex(sig_b)) == hmac_sha256_hex(signing_input, key))
-    return F.struct(
-        F.coalesce(well_formed, F.lit(False)).alias("well_formed"),
-        F.coalesce(well_signed, F.lit(False)).alias("well_signed"),
-        payload.alias("payload"),
-        variant_string(payload, "$.type").alias("type"),
-        variant_string(payload, "$.sub").alias("sub"),
-        F.try_variant_get(payload, "$.sub", "string").alias("sub_text"),
-        variant_number(payload, "$.exp").alias("exp"),
-    )
+    parts = F.split(F.col(token), r"\.", -1)
+    staged = (df.withColumn("__parts", parts)
+              .withColumn("__seg", F.struct(
+                  (F.size("__parts") == 3).alias("three"),
+                  base64url_decode(F.get(F.col("__parts"), 0)).alias("h"),
+                  base64url_decode(F.get(F.col("__parts"), 1)).alias("p"),
+                  base64url_decode(F.get(F.col("__parts"), 2)).alias("s"),
+                  F.concat_ws(".", F.get(F.col("__parts"), 0), F.get(F.col("__parts"), 1)).alias("signed")))
+              .drop("__parts"))
+    staged = with_json_object(staged.withColumn("__h_txt", F.col("__seg.h").cast("string")), "__h_txt", "__hv")
+    staged = with_json_object(staged.withColumn("__p_txt", F.col("__seg.p").cast("string")), "__p_txt", "__pv")
+    pv = F.col("__pv")
+    well_formed = F.coalesce(F.col("__seg.three") & F.col("__hv").isNotNull() & pv.isNotNull()
+                             & F.col("__seg.s").isNotNull(), F.lit(False))
+    well_signed = F.coalesce(well_formed & (F.lower(F.hex(F.col("__seg.s")))
+                                            == hmac_sha256_hex(F.col("__seg.signed"), key)), F.lit(False))
+    return staged.withColumn(out, F.struct(
+        well_formed.alias("well_formed"),
+        well_signed.alias("well_signed"),
+        variant_string(pv, "$.type").alias("type"),
+        variant_string(pv, "$.sub").alias("sub"),
+        F.try_variant_get(pv, "$.sub", "string").alias("sub_text"),
+        variant_number(pv, "$.exp").alias("exp"),
+    )).drop("__seg", "__h_txt", "__p_txt", "__hv", "__pv")

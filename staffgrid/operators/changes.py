@@ -401,10 +401,16 @@ def run_rotate_credentials(spark, base_dir: str) -> DataFrame:
 
 def user_admin_batch(changes, users, user_roles, roles) -> DataFrame:
     """One verdict per change of every kind, judged against the starting snapshot."""
-    reg = _registration_verdicts(changes, users, user_roles, roles).select("seq", "verdict")
-    upd = _patch_verdicts(changes, users, user_roles, roles).select("seq", "verdict")
-    dele = _delete_verdicts(changes, users, user_roles, roles).select("seq", "verdict")
-    rot = _rotation_verdicts(changes, users, user_roles, roles).select("seq", "verdict")
+    return combine_verdicts(changes, users, user_roles, roles,
+                            _registration_verdicts(changes, users, user_roles, roles),
+                            _patch_verdicts(changes, users, user_roles, roles),
+                            _delete_verdicts(changes, users, user_roles, roles),
+                            _rotation_verdicts(changes, users, user_roles, roles))
+
+
+def combine_verdicts(changes, users, user_roles, roles, reg, upd, dele, rot) -> DataFrame:
+    """Verdicts of the four change kinds plus view/list verdicts, one row per change."""
+    reg, upd, dele, rot = (f.select("seq", "verdict") for f in (reg, upd, dele, rot))
     others = authorize(changes.filter(F.col("action").isin("view", "list")), users, user_roles, roles)
     exists = users.select(F.col("users_id").alias("target_id"), F.lit(True).alias("target_exists"))
     others = others.join(exists, "target_id", "left").select(
@@ -437,7 +443,7 @@ def run_user_admin_batch(spark, base_dir: str) -> DataFrame:
     run.write("user_roles", user_roles.unionByName(default_role_grants(reg, roles)))
     next_tokens, _ = revoke_for_users(t.refresh_tokens, rotated)
     run.write("refresh_tokens", next_tokens)
-    verdicts = run.write("verdicts", user_admin_batch(changes, users, user_roles, roles))
+    verdicts = run.write("verdicts", combine_verdicts(changes, users, user_roles, roles, reg, pat, dele, rot))
     run.publish()
     return verdicts
 

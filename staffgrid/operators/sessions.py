@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffgrid.functions.text import folded, sha256_hex
-from staffgrid.functions.tokens import decode_signed_token
+from staffgrid.functions.tokens import with_decoded_token
 from staffgrid.operators.changes import next_users_snapshot
 from staffgrid.operators.directory import is_true, role_names_per_user, user_with_role
 from staffgrid.plans.lake import Run
@@ -178,44 +178,58 @@ def token_verdict(tok: Column, ts: Column) -> Column:
             .otherwise("valid"))
 
 
+def with_token_audit(reqs: DataFrame, key: str) -> DataFrame:
+    """Add ``token_verdict`` ('none' without a token) and ``subject`` (valid tokens only).
+
+    The token is decoded once per row; verdict and subject read the same struct.
+    """
+    tok = with_decoded_token(reqs, "bearer_token", key, "__t")
+    verdict = F.when(F.col("bearer_token").isNull(), "none").otherwise(token_verdict(F.col("__t"), F.col("ts")))
+    return (tok.withColumn("token_verdict", verdict)
+            .withColumn("subject", F.when(F.col("token_verdict") == "valid", F.col("__t.sub_text")))
+            .drop("__t"))
+
+
 def audit_local_tokens(log: DataFrame, key: str) -> DataFrame:
     """Verdict and subject of every presented bearer token."""
-    reqs = distinct_requests(log.filter(F.col("bearer_token").isNotNull()))
-    tok = reqs.select("request_id", "ts", decode_signed_token(F.col("bearer_token"), key).alias("t"))
-    verdict = token_verdict(F.col("t"), F.col("ts"))
-    return tok.select("request_id", verdict.alias("verdict"),
-                      F.when(verdict == "valid", F.col("t.sub_text")).alias("subject"))
+    reqs = distinct_requests(log.filter(F.col("bearer_token").isNotNull())
+                             .select("request_id", "ts", "bearer_token"))
+    return with_token_audit(reqs, key).select("request_id", F.col("token_verdict").alias("verdict"), "subject")
 
 
-def resolve_principals(log, users, user_roles, roles, key: str) -> DataFrame:
-    """Requests with a valid local token map to the token's user when that user is known."""
-    audited = audit_local_tokens(log, key)
+def with_principals(audited: DataFrame, users, user_roles, roles) -> DataFrame:
+    """Add ``principal_verdict`` and ``users_id`` to rows carrying token_verdict and subject."""
     known = user_with_role(users, user_roles, roles).select(F.col("users_id").alias("subject"),
-                                                            F.lit(True).alias("known"))
+                                                            F.lit(True).alias("__known"))
     j = audited.join(known, "subject", "left")
-    verdict = (F.when(F.col("verdict") != "valid", "invalid_token")
-               .when(~is_true("known"), "unknown_user").otherwise("ok"))
-    return j.select("request_id", F.when(verdict == "ok", F.col("subject")).alias("users_id"),
-                    verdict.alias("verdict"))
+    verdict = (F.when(F.col("token_verdict") == "none", "anonymous")
+               .when(F.col("token_verdict") != "valid", "invalid_token")
+               .when(~is_true("__known"), "unknown_user").otherwise("ok"))
+    return (j.withColumn("principal_verdict", verdict)
+            .withColumn("users_id", F.when(F.col("principal_verdict") == "ok", F.col("subject")))
+            .drop("__known"))
+
+
+def resolve_principals(log, users, user_roles, roles, key: str) -> DataFrame:
+    """Requests with a valid local token map to the token's user when that user is known."""
+    reqs = distinct_requests(log.filter(F.col("bearer_token").isNotNull())
+                             .select("request_id", "ts", "bearer_token"))
+    return (with_principals(with_token_audit(reqs, key), users, user_roles, roles)
+            .select("request_id", "users_id", F.col("principal_verdict").alias("verdict")))
 
 
 def request_auth_audit(log, users, user_roles, roles, key: str) -> DataFrame:
     """Token verdict and resolved user of every request; no token material is kept."""
-    reqs = distinct_requests(log).select("request_id", "ts", "client_addr", "path")
-    tokens = audit_local_tokens(log, key).select("request_id", F.col("verdict").alias("token_verdict"))
-    principals = resolve_principals(log, users, user_roles, roles, key) \
-        .select("request_id", "users_id", F.col("verdict").alias("principal_verdict"))
-    return (reqs.join(tokens, "request_id", "left").join(principals, "request_id", "left")
-            .select("request_id", "ts", "client_addr", "path",
-                    F.coalesce("token_verdict", F.lit("none")).alias("token_verdict"),
-                    F.coalesce("principal_verdict", F.lit("anonymous")).alias("principal_verdict"),
-                    "users_id"))
+    reqs = distinct_requests(log.select("request_id", "ts", "client_addr", "path", "bearer_token"))
+    return (with_principals(with_token_audit(reqs, key), users, user_roles, roles)
+            .select("request_id", "ts", "client_addr", "path", "token_verdict", "principal_verdict", "users_id"))
 
 
 def _refresh_requests(log: DataFrame, key: str) -> DataFrame:
     reqs = distinct_requests(log.filter((F.col("path") == REFRESH_PATH) & F.col("refresh_token").isNotNull()))
-    return reqs.select("request_id", "ts", sha256_hex("refresh_token").alias("token_hash"),
-                       decode_signed_token(F.col("refresh_token"), key).alias("t"))
+    return with_decoded_token(reqs.select("request_id", "ts", "refresh_token",
+                                          sha256_hex("refresh_token").alias("token_hash")),
+                              "refresh_token", key, "t").drop("refresh_token")
 
 
 def _refresh_claims_ok(t: Column, ts: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffgrid.functions.text import folded, user_id_for_email
-from staffgrid.functions.tokens import json_object, variant_number, variant_string
+from staffgrid.functions.tokens import variant_number, variant_string, with_json_object
 from staffgrid.operators.changes import next_users_snapshot
 from staffgrid.operators.directory import is_true
 from staffgrid.operators.sessions import ACCESS_DAYS, REFRESH_DAYS, claim_records, epoch_seconds, issued_refresh_tokens, last_logins, plus_days
@@ -62,8 +62,7 @@ def auth_code_identity(claims: Column) -> tuple[Column, Column, Column]:
 
 def extracted_identity(attempts: DataFrame) -> DataFrame:
     """SSO attempts with email, first_name, last_name by their channel's rule."""
-    rows = attempts.filter(F.col("channel").isin(*SSO_CHANNELS)) \
-        .withColumn("claims", json_object(F.col("id_claims")))
+    rows = with_json_object(attempts.filter(F.col("channel").isin(*SSO_CHANNELS)), "id_claims", "claims")
     e1, f1, l1 = id_token_identity(F.col("claims"))
     e2, f2, l2 = auth_code_identity(F.col("claims"))
     by_code = F.col("channel") == "sso_code"
@@ -100,9 +99,8 @@ def claims_verdict(claims: Column, ts: Column, known_kids, audience: str, issuer
 
 def audit_sso_claims(attempts: DataFrame, known_kids=SAMPLE_KNOWN_KIDS, audience: str = SAMPLE_AUDIENCE,
                      issuer: str = SAMPLE_ISSUER) -> DataFrame:
-    rows = attempts.filter(F.col("channel").isin(*SSO_CHANNELS))
-    claims = json_object(F.col("id_claims"))
-    return rows.select("attempt_id", claims_verdict(claims, F.col("ts"), known_kids, audience, issuer)
+    rows = with_json_object(attempts.filter(F.col("channel").isin(*SSO_CHANNELS)), "id_claims", "claims")
+    return rows.select("attempt_id", claims_verdict(F.col("claims"), F.col("ts"), known_kids, audience, issuer)
                        .alias("verdict"))
 
 

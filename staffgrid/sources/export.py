@@ -10,6 +10,7 @@ distributed shuffle rather than on the driver.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,14 +38,19 @@ def export_restore(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFA
     run = new_run_id()
     export_root = f"{lake_root(spark)}/exports/{export_name(as_of)}/{run}"
     restore_root = f"{lake_root(spark)}/restores/{export_name(as_of)}/{run}"
-    rows = []
-    for name in tables:
+
+    def one(name: str):
         source = read_table(spark, base_dir, name)
         source.write.mode("errorifexists").parquet(f"{export_root}/{name}")
         exported = spark.read.schema(source.schema).parquet(f"{export_root}/{name}")
         exported.write.mode("errorifexists").parquet(f"{restore_root}/{name}")
         restored = spark.read.schema(source.schema).parquet(f"{restore_root}/{name}")
-        rows.append((name, exported.count(), restored.count(), same_multiset(source, restored)))
+        return name, exported.count(), restored.count(), same_multiset(source, restored)
+
+    # Tables are independent, so their Spark jobs are submitted concurrently and
+    # share the cluster instead of running one table at a time.
+    with ThreadPoolExecutor(max_workers=min(len(tables), 8)) as pool:
+        rows = list(pool.map(one, tables))
     return spark.createDataFrame(
         rows, "table string, rows_exported bigint, rows_restored bigint, identical boolean")
 

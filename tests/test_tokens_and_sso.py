@@ -129,3 +129,104 @@ def test_provisioning_creates_once_per_email(spark, base):
     assert len(batch) == attempts.filter("channel in ('sso_id_token', 'sso_code')").count()
     for r in batch:
         assert (r.access_expires_at is not None) == (r.verdict in ("existing", "created"))
+
+
+def _tables(base):
+    def rows(name):
+        return pq.read_table(f"{base}/{name}.parquet").to_pylist()
+    return {n: rows(n) for n in ("request_log", "refresh_tokens", "users", "user_roles", "roles")}
+
+
+def _roles_by_user(t):
+    active_roles = {r["roles_id"]: r["name"] for r in t["roles"] if r["is_active"] is True}
+    names = {}
+    for g in t["user_roles"]:
+        if g["is_active"] is True and g["roles_id"] in active_roles:
+            names.setdefault(g["users_id"], []).append(active_roles[g["roles_id"]])
+    return {u: (",".join(sorted(v)), any("admin" in n.lower() for n in v)) for u, v in names.items()}
+
+
+def _refresh_ok(token, now, t, revoked=frozenset()):
+    payload, signed = sessions_rules_decode(token)
+    if payload is None or not signed or payload.get("type") != "refresh":
+        return None
+    exp, sub = payload.get("exp"), payload.get("sub")
+    if not (isinstance(exp, (int, float)) and not isinstance(exp, bool)) or exp < now or not isinstance(sub, str):
+        return None
+    h = hashlib.sha256(token.encode()).hexdigest()
+    if h in revoked:
+        return None
+    stored = any(r["token_hash"] == h and r["user_id"] == sub and r["is_revoked"] is False
+                 and r["expires_at"].timestamp() > now for r in t["refresh_tokens"])
+    active = any(u["users_id"] == sub and u["is_active"] is True for u in t["users"])
+    return sub if stored and active else None
+
+
+def sessions_rules_decode(token):
+    from tests.token_rules import decode
+    return decode(token, sessions.SAMPLE_SIGNING_KEY)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_refresh_rules_match_python(spark, scale):
+    base = data_dir(scale)
+    t = _tables(base)
+    roles = _roles_by_user(t)
+    reqs = {r["request_id"]: r for r in t["request_log"]
+            if r["path"] == "/api/v1/auth/refresh" and r["refresh_token"] is not None}
+    want = {}
+    for rid, r in reqs.items():
+        sub = _refresh_ok(r["refresh_token"], r["ts"].timestamp(), t)
+        role_names, admin = roles.get(sub, (None, False))
+        want[rid] = (True, sub, role_names, admin) if sub else (False, None, None, None)
+    tb = {n: spark.read.parquet(f"{base}/{n}.parquet") for n in t}
+    got = {r.request_id: (r.valid, r.users_id, r.roles, r.is_admin)
+           for r in sessions.valid_refresh_tokens(tb["request_log"], tb["refresh_tokens"], tb["users"],
+                                                  tb["user_roles"], tb["roles"], sessions.SAMPLE_SIGNING_KEY).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_refresh_and_logout_replay_matches_python(spark, scale):
+    base = data_dir(scale)
+    t = _tables(base)
+    reqs = {r["request_id"]: r for r in t["request_log"]
+            if r["path"] in ("/api/v1/auth/refresh", "/api/v1/auth/logout") and r["refresh_token"] is not None}
+    open_hashes = {r["token_hash"] for r in t["refresh_tokens"] if r["is_revoked"] is not True}
+    revoked, want = set(), {}
+    for rid, r in sorted(reqs.items(), key=lambda kv: (kv[1]["ts"], kv[0])):
+        h = hashlib.sha256(r["refresh_token"].encode()).hexdigest()
+        if r["path"].endswith("logout"):
+            want[rid] = ("logout", "revoked" if h in open_hashes and h not in revoked else "no_change", None)
+            revoked.add(h)
+        else:
+            sub = _refresh_ok(r["refresh_token"], r["ts"].timestamp(), t, frozenset(revoked))
+            want[rid] = ("refresh", "valid" if sub else "invalid", sub)
+    tb = {n: spark.read.parquet(f"{base}/{n}.parquet") for n in t}
+    got = {r.request_id: (r.kind, r.verdict, r.users_id)
+           for r in sessions.refresh_and_logout(tb["request_log"], tb["refresh_tokens"], tb["users"],
+                                                tb["user_roles"], tb["roles"], sessions.SAMPLE_SIGNING_KEY).collect()}
+    assert got == want
+
+
+def test_principals_match_python(spark, base):
+    t = _tables(base)
+    roles_ids = {r["roles_id"] for r in t["roles"]}
+    with_role = {g["users_id"] for g in t["user_roles"] if g["roles_id"] in roles_ids}
+    active = {u["users_id"] for u in t["users"] if u["is_active"] is True}
+    want = {}
+    for r in t["request_log"]:
+        if r["bearer_token"] is None:
+            continue
+        verdict, subject = local_verdict(r["bearer_token"], r["ts"].timestamp(), sessions.SAMPLE_SIGNING_KEY)
+        if verdict != "valid":
+            want[r["request_id"]] = (None, "invalid_token")
+        elif subject in with_role and subject in active:
+            want[r["request_id"]] = (subject, "ok")
+        else:
+            want[r["request_id"]] = (None, "unknown_user")
+    tb = {n: spark.read.parquet(f"{base}/{n}.parquet") for n in t}
+    got = {r.request_id: (r.users_id, r.verdict)
+           for r in sessions.resolve_principals(tb["request_log"], tb["users"], tb["user_roles"], tb["roles"],
+                                                sessions.SAMPLE_SIGNING_KEY).collect()}
+    assert got == want
