@@ -126,8 +126,13 @@ def password_digest(users_id: Column, password: Column) -> Column:
     return F.concat(F.lit("sha256$"), sha256_hex(F.concat_ws("|", F.lit("pw"), users_id, password)))
 
 
-def _registration_verdicts(changes, users, user_roles, roles) -> DataFrame:
-    reqs = authorize(lookups.creation_requests(changes), users, user_roles, roles)
+def _authorized(changes, users, user_roles, roles, auth: DataFrame | None) -> DataFrame:
+    """The authorised change log: ``auth`` when the caller computed it once for a batch."""
+    return auth if auth is not None else authorize(changes, users, user_roles, roles)
+
+
+def _registration_verdicts(changes, users, user_roles, roles, auth: DataFrame | None = None) -> DataFrame:
+    reqs = lookups.creation_requests(_authorized(changes, users, user_roles, roles, auth))
     valid = validate_user_records(changes).select("seq", "valid")
     unseen = lookups.unseen_registrations(changes, users).select("seq", F.lit(True).alias("unseen"))
     judged = (reqs.join(valid, "seq", "left").join(unseen, "seq", "left")
@@ -193,9 +198,9 @@ def assign_default_role(changes, users, user_roles, roles) -> DataFrame:
     return default_role_grants(judged, roles, user_roles)
 
 
-def _patch_verdicts(changes, users, user_roles, roles) -> DataFrame:
+def _patch_verdicts(changes, users, user_roles, roles, auth: DataFrame | None = None) -> DataFrame:
     """Update requests with masked fields and a verdict; accepted ones are 'applied'."""
-    ups = authorize(changes.filter(F.col("action") == "update"), users, user_roles, roles)
+    ups = _authorized(changes, users, user_roles, roles, auth).filter(F.col("action") == "update")
     admin = F.col("actor_admin")
     ups = (ups.withColumn("is_active", F.when(admin, F.col("is_active")))
            .withColumn("is_admin", F.when(admin, F.col("is_admin"))))
@@ -235,8 +240,8 @@ def patch_verdicts(changes, users, user_roles, roles) -> DataFrame:
     return _patch_verdicts(changes, users, user_roles, roles).select("seq", "target_id", "verdict")
 
 
-def _delete_verdicts(changes, users, user_roles, roles) -> DataFrame:
-    dels = authorize(changes.filter(F.col("action") == "delete"), users, user_roles, roles)
+def _delete_verdicts(changes, users, user_roles, roles, auth: DataFrame | None = None) -> DataFrame:
+    dels = _authorized(changes, users, user_roles, roles, auth).filter(F.col("action") == "delete")
     exists = users.select(F.col("users_id").alias("target_id"), F.lit(True).alias("target_exists"))
     return (dels.join(exists, "target_id", "left")
             .withColumn("verdict", F.when(F.col("auth_verdict") != "allowed", F.col("auth_verdict"))
@@ -401,17 +406,19 @@ def run_rotate_credentials(spark, base_dir: str) -> DataFrame:
 
 def user_admin_batch(changes, users, user_roles, roles) -> DataFrame:
     """One verdict per change of every kind, judged against the starting snapshot."""
+    auth = authorize(changes, users, user_roles, roles)
     return combine_verdicts(changes, users, user_roles, roles,
-                            _registration_verdicts(changes, users, user_roles, roles),
-                            _patch_verdicts(changes, users, user_roles, roles),
-                            _delete_verdicts(changes, users, user_roles, roles),
-                            _rotation_verdicts(changes, users, user_roles, roles))
+                            _registration_verdicts(changes, users, user_roles, roles, auth),
+                            _patch_verdicts(changes, users, user_roles, roles, auth),
+                            _delete_verdicts(changes, users, user_roles, roles, auth),
+                            _rotation_verdicts(changes, users, user_roles, roles), auth)
 
 
-def combine_verdicts(changes, users, user_roles, roles, reg, upd, dele, rot) -> DataFrame:
+def combine_verdicts(changes, users, user_roles, roles, reg, upd, dele, rot,
+                     auth: DataFrame | None = None) -> DataFrame:
     """Verdicts of the four change kinds plus view/list verdicts, one row per change."""
     reg, upd, dele, rot = (f.select("seq", "verdict") for f in (reg, upd, dele, rot))
-    others = authorize(changes.filter(F.col("action").isin("view", "list")), users, user_roles, roles)
+    others = _authorized(changes, users, user_roles, roles, auth).filter(F.col("action").isin("view", "list"))
     exists = users.select(F.col("users_id").alias("target_id"), F.lit(True).alias("target_exists"))
     others = others.join(exists, "target_id", "left").select(
         "seq", F.when((F.col("action") == "view") & (F.col("auth_verdict") == "allowed")
@@ -429,10 +436,13 @@ def run_user_admin_batch(spark, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     changes, users, user_roles, roles = t.user_changes, t.users, t.user_roles, t.roles
     run = Run(spark, "user_admin_batch")
-    reg = run.write("registrations", _registration_verdicts(changes, users, user_roles, roles))
-    pat = run.write("patches", _patch_verdicts(changes, users, user_roles, roles)
+    # Actor checks join the whole change log to the directory once; every kind of
+    # change then reads the stored result.
+    auth = run.write("authorized", authorize(changes, users, user_roles, roles))
+    reg = run.write("registrations", _registration_verdicts(changes, users, user_roles, roles, auth))
+    pat = run.write("patches", _patch_verdicts(changes, users, user_roles, roles, auth)
                     .select("seq", "ts", "target_id", "verdict", *PATCH_FIELDS))
-    dele = run.write("deletions", _delete_verdicts(changes, users, user_roles, roles)
+    dele = run.write("deletions", _delete_verdicts(changes, users, user_roles, roles, auth)
                      .select("seq", "ts", "target_id", "verdict"))
     rot = run.write("rotations", _rotation_verdicts(changes, users, user_roles, roles)
                     .select("seq", "ts", "target_id", "verdict", "new_password_hash"))
@@ -443,7 +453,8 @@ def run_user_admin_batch(spark, base_dir: str) -> DataFrame:
     run.write("user_roles", user_roles.unionByName(default_role_grants(reg, roles)))
     next_tokens, _ = revoke_for_users(t.refresh_tokens, rotated)
     run.write("refresh_tokens", next_tokens)
-    verdicts = run.write("verdicts", combine_verdicts(changes, users, user_roles, roles, reg, pat, dele, rot))
+    verdicts = run.write("verdicts", combine_verdicts(changes, users, user_roles, roles, reg, pat, dele, rot,
+                                                      auth))
     run.publish()
     return verdicts
 
