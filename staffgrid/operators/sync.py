@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -67,23 +68,48 @@ def row_key(cols) -> Column:
     return F.sha2(text, 256)
 
 
-def classify(sources: DataFrame, matches: DataFrame, targets: DataFrame, target_id: str,
-             value_cols) -> DataFrame:
-    """Attach ``target_id`` and ``action`` to every source record.
+def classify(sources: DataFrame, targets: DataFrame, target_id: str, keys, value_cols) -> DataFrame:
+    """Attach ``target_id`` and ``action`` to every source record (keyed by ``src_key``).
 
-    ``sources`` carries ``src_key``; ``matches`` holds (src_key, tid) pairs;
-    ``targets`` is the target table keyed by ``target_id``.
+    ``keys`` lists (source expression, target expression) pairs, one per unique
+    key. Each key is first aggregated on both sides, so a key value shared by a
+    huge number of rows never expands into pairs:
+
+    * a value held by one source and one target yields one (source, target) pair;
+    * a value held by several sources or several targets is *hot*: every source
+      carrying it is in conflict (several targets, or a target also claimed by
+      another source), and every target carrying it is contested.
+
+    A source is then in conflict when it carries a hot value, matches several
+    targets through its pairs, or matches a target claimed by another source or
+    contested. With no pair and no hot value it is an insert; otherwise its single
+    target decides between unchanged and update.
     """
-    m = matches.distinct()
-    claims = m.groupBy("tid").agg(F.count("*").alias("n_src"))
+    pairs, hot_sources, contested = [], [], []
+    for src_expr, tgt_expr in keys:
+        s = sources.select("src_key", src_expr.alias("k")).filter(F.col("k").isNotNull()).distinct()
+        t = targets.select(F.col(target_id).alias("tid"), tgt_expr.alias("k")).filter(F.col("k").isNotNull())
+        sk = s.groupBy("k").agg(F.count("*").alias("ns"), F.min("src_key").alias("one_src"))
+        tk = t.groupBy("k").agg(F.count("*").alias("nt"), F.min("tid").alias("one_tid"))
+        both = sk.join(tk, "k")
+        pairs.append(both.filter((F.col("ns") == 1) & (F.col("nt") == 1))
+                     .select(F.col("one_src").alias("src_key"), F.col("one_tid").alias("tid")))
+        hot = both.filter((F.col("ns") > 1) | (F.col("nt") > 1)).select("k")
+        hot_sources.append(s.join(hot, "k", "left_semi").select("src_key"))
+        contested.append(t.join(hot, "k", "left_semi").select("tid"))
+    m = reduce(lambda a, b: a.unionByName(b), pairs).distinct()
+    hot_src = reduce(lambda a, b: a.unionByName(b), hot_sources).distinct().withColumn("hot", F.lit(True))
+    hot_tid = reduce(lambda a, b: a.unionByName(b), contested).distinct().withColumn("contested", F.lit(True))
+    claims = m.groupBy("tid").agg(F.count("*").alias("n_src")).join(hot_tid, "tid", "left")
     per_src = (m.join(claims, "tid")
                .groupBy("src_key").agg(F.count("*").alias("n_tid"), F.max("n_src").alias("max_src"),
+                                      F.bool_or(is_true("contested")).alias("any_contested"),
                                       F.min("tid").alias("one_tid")))
-    j = sources.join(per_src, "src_key", "left")
-    conflict = (F.col("n_tid") > 1) | (F.col("max_src") > 1)
-    pre = j.withColumn("single", F.when(F.col("n_tid").isNotNull() & ~conflict, F.col("one_tid"))) \
-        .withColumn("pre_action", F.when(F.col("n_tid").isNull(), "insert")
-                    .when(conflict, "conflict"))
+    j = sources.join(per_src, "src_key", "left").join(hot_src, "src_key", "left")
+    conflict = (is_true("hot") | is_true(F.col("n_tid") > 1) | is_true(F.col("max_src") > 1)
+                | is_true("any_contested"))
+    pre = (j.withColumn("single", F.when(F.col("n_tid").isNotNull() & ~conflict, F.col("one_tid")))
+           .withColumn("pre_action", F.when(conflict, "conflict").when(F.col("n_tid").isNull(), "insert")))
     t = targets.select(F.col(target_id).alias("single"), *[F.col(c).alias(f"t_{c}") for c in value_cols])
     k = pre.join(t, "single", "left")
     # One struct comparison instead of a chain of column tests keeps the plan small;
@@ -91,14 +117,9 @@ def classify(sources: DataFrame, matches: DataFrame, targets: DataFrame, target_
     same = F.struct(*[F.col(c) for c in value_cols]).eqNullSafe(
         F.struct(*[F.col(f"t_{c}").alias(c) for c in value_cols]))
     action = F.coalesce(F.col("pre_action"), F.when(same, "unchanged").otherwise("update"))
-    return k.withColumn("action", action).withColumnRenamed("single", "target_id") \
-        .drop("pre_action", "n_tid", "max_src", "one_tid", *[f"t_{c}" for c in value_cols])
-
-
-def _key_pairs(src: DataFrame, tgt: DataFrame, src_col: Column, tgt_col: Column, tid: str) -> DataFrame:
-    left = src.select("src_key", src_col.alias("k")).filter(F.col("k").isNotNull())
-    right = tgt.select(F.col(tid).alias("tid"), tgt_col.alias("k")).filter(F.col("k").isNotNull())
-    return left.join(right, "k").select("src_key", "tid")
+    return (k.withColumn("action", action).withColumnRenamed("single", "target_id")
+            .drop("pre_action", "n_tid", "max_src", "one_tid", "any_contested", "hot",
+                  *[f"t_{c}" for c in value_cols]))
 
 
 def source_users(feed: DataFrame) -> DataFrame:
@@ -106,11 +127,9 @@ def source_users(feed: DataFrame) -> DataFrame:
 
 
 def classify_users(feed: DataFrame, users: DataFrame) -> DataFrame:
-    src = source_users(feed)
-    pairs = _key_pairs(src, users, F.col("users_id"), F.col("users_id"), "users_id")
-    for key in ("email", "username", "employee_id"):
-        pairs = pairs.unionByName(_key_pairs(src, users, folded(key), folded(key), "users_id"))
-    return classify(src, pairs, users, "users_id", USER_VALUE_COLUMNS)
+    keys = [(F.col("users_id"), F.col("users_id"))] + [(folded(c), folded(c))
+                                                       for c in ("email", "username", "employee_id")]
+    return classify(source_users(feed), users, "users_id", keys, USER_VALUE_COLUMNS)
 
 
 def upsert_users(feed: DataFrame, users: DataFrame) -> DataFrame:
@@ -123,10 +142,8 @@ def source_roles(feed: DataFrame) -> DataFrame:
 
 
 def classify_roles(feed: DataFrame, roles: DataFrame) -> DataFrame:
-    src = source_roles(feed)
-    pairs = _key_pairs(src, roles, F.col("roles_id"), F.col("roles_id"), "roles_id") \
-        .unionByName(_key_pairs(src, roles, folded("name"), folded("name"), "roles_id"))
-    return classify(src, pairs, roles, "roles_id", ROLE_VALUE_COLUMNS)
+    keys = [(F.col("roles_id"), F.col("roles_id")), (folded("name"), folded("name"))]
+    return classify(source_roles(feed), roles, "roles_id", keys, ROLE_VALUE_COLUMNS)
 
 
 def upsert_roles(feed: DataFrame, roles: DataFrame) -> DataFrame:
@@ -144,12 +161,10 @@ def source_grants(feed: DataFrame) -> DataFrame:
 
 
 def classify_grants(grants_src: DataFrame, user_roles: DataFrame) -> DataFrame:
-    by_id = _key_pairs(grants_src, user_roles, F.col("user_roles_id"), F.col("user_roles_id"), "user_roles_id")
-    left = grants_src.select("src_key", "users_id", "roles_id")
-    right = user_roles.select(F.col("user_roles_id").alias("tid"), "users_id", "roles_id")
-    by_pair = left.join(right, ["users_id", "roles_id"]).select("src_key", "tid")
-    return classify(grants_src, by_id.unionByName(by_pair), user_roles, "user_roles_id",
-                    ("assigned_at", "is_active"))
+    both = F.col("users_id").isNotNull() & F.col("roles_id").isNotNull()
+    pair = F.when(both, F.struct("users_id", "roles_id"))
+    keys = [(F.col("user_roles_id"), F.col("user_roles_id")), (pair, pair)]
+    return classify(grants_src, user_roles, "user_roles_id", keys, ("assigned_at", "is_active"))
 
 
 def upsert_user_roles(feed: DataFrame, user_roles: DataFrame) -> DataFrame:
@@ -415,29 +430,56 @@ def _fold_sql(x: str) -> str:
     return f"lower(strip_accents(rtrim({x})))"
 
 
-_USER_LIST = ", ".join(f'"{c}"' if c == "group" else c for c in USER_COLUMNS)
-_SAME_USER_SQL = " AND ".join(
-    f"s.{q} IS NOT DISTINCT FROM t.{q}" for q in (f'"{c}"' if c == "group" else c for c in USER_VALUE_COLUMNS))
+def _q(c: str) -> str:
+    return f'"{c}"' if c == "group" else c
 
-UPSERT_USERS_SQL = f"""
+
+def _upsert_sql(source_select: str, cols, target: str, tid: str, key_conds, value_cols, out_select: str) -> str:
+    """Pairwise statement of the upsert rule: every (source, target) match, then counts."""
+    col_list = ", ".join(_q(c) for c in cols)
+    same = " AND ".join(f"s.{_q(c)} IS NOT DISTINCT FROM t.{_q(c)}" for c in value_cols)
+    unions = "\n    UNION ".join(
+        f"SELECT s.sk, t.{tid} AS tid FROM s JOIN {target} t ON {cond}" for cond in key_conds)
+    return f"""
 WITH s AS (
-    SELECT *, row_number() OVER (ORDER BY {_USER_LIST}) AS sk
-    FROM (SELECT DISTINCT {_USER_LIST} FROM directory_feed)
+    SELECT *, row_number() OVER (ORDER BY {col_list}) AS sk
+    FROM (SELECT DISTINCT {col_list} FROM ({source_select}))
 ), m AS (
-    SELECT s.sk, t.users_id AS tid FROM s JOIN users t ON t.users_id = s.users_id
-    UNION SELECT s.sk, t.users_id FROM s JOIN users t ON {_fold_sql("t.email")} = {_fold_sql("s.email")}
-    UNION SELECT s.sk, t.users_id FROM s JOIN users t ON {_fold_sql("t.username")} = {_fold_sql("s.username")}
-    UNION SELECT s.sk, t.users_id FROM s JOIN users t ON {_fold_sql("t.employee_id")} = {_fold_sql("s.employee_id")}
+    {unions}
 ), claims AS (SELECT tid, count(*) AS n_src FROM m GROUP BY tid),
 per AS (
     SELECT m.sk, count(*) AS n_tid, max(n_src) AS max_src, min(m.tid) AS one
     FROM m JOIN claims USING (tid) GROUP BY m.sk
+), c AS (
+    SELECT s.*,
+           CASE WHEN per.sk IS NULL OR n_tid > 1 OR max_src > 1 THEN NULL ELSE per.one END AS target_id,
+           CASE WHEN per.sk IS NULL THEN 'insert'
+                WHEN n_tid > 1 OR max_src > 1 THEN 'conflict'
+                WHEN {same} THEN 'unchanged'
+                ELSE 'update' END AS action
+    FROM s LEFT JOIN per USING (sk) LEFT JOIN {target} t ON t.{tid} = per.one
 )
-SELECT s.users_id,
-       CASE WHEN per.sk IS NULL OR n_tid > 1 OR max_src > 1 THEN NULL ELSE per.one END AS target_users_id,
-       CASE WHEN per.sk IS NULL THEN 'insert'
-            WHEN n_tid > 1 OR max_src > 1 THEN 'conflict'
-            WHEN {_SAME_USER_SQL} THEN 'unchanged'
-            ELSE 'update' END AS action
-FROM s LEFT JOIN per USING (sk) LEFT JOIN users t ON t.users_id = per.one
+SELECT {out_select} FROM c
 """
+
+
+UPSERT_USERS_SQL = _upsert_sql(
+    "SELECT * FROM directory_feed", USER_COLUMNS, "users", "users_id",
+    ["t.users_id = s.users_id"] + [f"{_fold_sql('t.' + c)} = {_fold_sql('s.' + c)}"
+                                   for c in ("email", "username", "employee_id")],
+    USER_VALUE_COLUMNS, "users_id, target_id AS target_users_id, action")
+
+UPSERT_ROLES_SQL = _upsert_sql(
+    "SELECT " + ", ".join(f"g.role.{c} AS {c}" for c in ROLE_COLUMNS)
+    + " FROM (SELECT unnest(grants) AS g FROM directory_feed)", ROLE_COLUMNS, "roles", "roles_id",
+    ["t.roles_id = s.roles_id", f"{_fold_sql('t.name')} = {_fold_sql('s.name')}"],
+    ROLE_VALUE_COLUMNS,
+    "roles_id, name, description, permissions, is_active, target_id AS target_roles_id, action")
+
+UPSERT_USER_ROLES_SQL = _upsert_sql(
+    "SELECT g.user_roles_id, users_id, g.role.roles_id AS roles_id, g.assigned_at, g.is_active "
+    "FROM (SELECT users_id, unnest(grants) AS g FROM directory_feed)",
+    GRANT_COLUMNS, "user_roles", "user_roles_id",
+    ["t.user_roles_id = s.user_roles_id", "t.users_id = s.users_id AND t.roles_id = s.roles_id"],
+    ("assigned_at", "is_active"),
+    "user_roles_id, users_id, roles_id, assigned_at, is_active, target_id AS target_user_roles_id, action")
