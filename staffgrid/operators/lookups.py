@@ -52,17 +52,33 @@ def users_by_email_or_username(changes: DataFrame, users: DataFrame,
                  F.bool_or("matched_username").alias("matched_username")))
 
 
+def smallest_id_per_key(users: DataFrame, key: str) -> DataFrame:
+    """(k, users_id): the smallest users_id for each folded value of ``key``."""
+    return (users.select(folded(key).alias("k"), "users_id").filter(F.col("k").isNotNull())
+            .groupBy("k").agg(F.min("users_id").alias("users_id")))
+
+
 def first_match(changes: DataFrame, users: DataFrame) -> DataFrame:
-    """For each creation request with a match, the matched user with the smallest id."""
-    return (users_by_email_or_username(changes, users)
-            .groupBy("seq").agg(F.min("users_id").alias("users_id")))
+    """For each creation request with a match, the matched user with the smallest id.
+
+    Users are reduced to one row per folded email and per folded username before
+    the joins, so a value shared by many users never multiplies request rows.
+    """
+    requests = creation_requests(changes).select("seq", "email", "username")
+    by_email = smallest_id_per_key(users, "email").withColumnsRenamed({"k": "ke", "users_id": "ide"})
+    by_name = smallest_id_per_key(users, "username").withColumnsRenamed({"k": "ku", "users_id": "idu"})
+    j = (requests.join(by_email, folded(requests["email"]) == by_email["ke"], "left")
+         .join(by_name, folded(requests["username"]) == by_name["ku"], "left"))
+    return (j.select("seq", F.least("ide", "idu").alias("users_id"))
+            .filter(F.col("users_id").isNotNull()))
 
 
 def unseen_registrations(changes: DataFrame, users: DataFrame) -> DataFrame:
     """Creation requests whose email and username both match no user, active or not."""
     requests = creation_requests(changes).select("seq", "email", "username")
-    emails = users.select(folded("email").alias("k")).filter(F.col("k").isNotNull())
-    names = users.select(folded("username").alias("k")).filter(F.col("k").isNotNull())
+    # Distinct keys first: the anti-joins then see each value once, however many users share it.
+    emails = users.select(folded("email").alias("k")).filter(F.col("k").isNotNull()).distinct()
+    names = users.select(folded("username").alias("k")).filter(F.col("k").isNotNull()).distinct()
     return (requests
             .join(emails, folded(requests["email"]) == emails["k"], "left_anti")
             .join(names, folded(requests["username"]) == names["k"], "left_anti")
@@ -77,11 +93,15 @@ def identity_conflicts(changes: DataFrame, users: DataFrame) -> DataFrame:
     ).select("seq", "target_id", "email", "username")
 
     def taken(key: str) -> DataFrame:
-        others = users.select(F.col("users_id").alias("owner"), folded(key).alias("k")) \
-            .filter(F.col("k").isNotNull())
+        # Per folded value: the smallest and largest owner id. Some owner differs
+        # from the target exactly when one of the two does, so one row per value
+        # is enough, however many users share it.
+        owners = (users.select(folded(key).alias("k"), "users_id").filter(F.col("k").isNotNull())
+                  .groupBy("k").agg(F.min("users_id").alias("lo"), F.max("users_id").alias("hi")))
         asked = updates.select("seq", "target_id", folded(key).alias("k")).filter(F.col("k").isNotNull())
-        cond = (asked["k"] == others["k"]) & (others["owner"] != asked["target_id"])
-        return asked.join(others, cond, "left_semi").select("seq", F.lit(True).alias(f"{key}_taken"))
+        j = asked.join(owners, "k")
+        other = (F.col("lo") != F.col("target_id")) | (F.col("hi") != F.col("target_id"))
+        return j.filter(other).select("seq", F.lit(True).alias(f"{key}_taken"))
 
     return (updates.select("seq", "target_id")
             .join(taken("email"), "seq", "left")
