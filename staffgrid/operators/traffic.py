@@ -41,10 +41,14 @@ def rate_limit_verdicts(log: DataFrame, path: str | None = HEALTH_PATH, limit: i
     large share of all requests spreads over many small partitions.
     """
     reqs = log if path is None else log.filter(F.col("path") == path)
-    reqs = distinct_requests(reqs.select("request_id", "ts", "client_addr", "path"))
+    # Copies of a request share its client and window, so one shuffle on
+    # (client, window) serves both the de-duplication and the ranking window.
+    keyed = (reqs.select("request_id", "ts", "client_addr")
+             .withColumn("window_start", window_start(F.col("ts"), seconds))
+             .repartition("client_addr", "window_start")
+             .dropDuplicates(["client_addr", "window_start", "request_id"]))
     w = Window.partitionBy("client_addr", "window_start").orderBy("ts", "request_id")
-    ranked = reqs.withColumn("window_start", window_start(F.col("ts"), seconds)) \
-        .withColumn("rank", F.row_number().over(w).cast("bigint"))
+    ranked = keyed.withColumn("rank", F.row_number().over(w).cast("bigint"))
     return ranked.select("request_id", "client_addr", "window_start", "rank",
                          F.when(F.col("rank") <= limit, "allowed").otherwise("throttled").alias("verdict"))
 
