@@ -525,3 +525,32 @@ SELECT c.seq, c.target_id,
        ELSE 'changed' END AS verdict
 FROM user_changes c WHERE c.action = 'change_password'
 """
+
+VALIDATE_USER_RECORDS_SQL = """
+WITH c AS (
+    SELECT seq, action, action <> 'update' AS creating, email, username, password, first_name, last_name
+    FROM user_changes WHERE action IN ('register', 'create', 'update')
+), e AS (
+    SELECT seq, action, list_filter([
+        CASE WHEN creating AND email IS NULL THEN 'email_missing' END,
+        CASE WHEN email IS NOT NULL AND NOT regexp_matches(email, '^[^@\\s]+@[^@\\s]+\\.[^@\\s]+$')
+             THEN 'email_invalid' END,
+        CASE WHEN creating AND username IS NULL THEN 'username_missing' END,
+        CASE WHEN username IS NOT NULL AND NOT (length(username) BETWEEN 3 AND 100) THEN 'username_length' END,
+        CASE WHEN creating AND password IS NULL THEN 'password_missing' END,
+        CASE WHEN password IS NOT NULL AND NOT (length(password) BETWEEN 8 AND 100) THEN 'password_length' END,
+        CASE WHEN length(first_name) > 100 THEN 'first_name_length' END,
+        CASE WHEN length(last_name) > 100 THEN 'last_name_length' END
+    ], lambda x: x IS NOT NULL) AS errors
+    FROM c
+)
+SELECT seq, action, len(errors) = 0 AS valid, errors FROM e
+"""
+
+SOFT_DELETE_USERS_SQL = _ACTORS_SQL + """
+SELECT c.seq, c.target_id,
+       CASE WHEN c.target_id IN (SELECT users_id FROM users) THEN 'deleted' ELSE 'unknown' END AS verdict
+FROM user_changes c
+WHERE c.action = 'delete' AND c.actor_id IN (SELECT users_id FROM known)
+  AND NOT coalesce(c.target_id = c.actor_id, false) AND c.actor_id IN (SELECT users_id FROM admins)
+"""

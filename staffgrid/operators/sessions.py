@@ -539,3 +539,41 @@ def run_bulk_append(spark, base_dir: str) -> DataFrame:
     batch = store_refresh_tokens(t.login_attempts, t.users, t.refresh_tokens).drop("attempt_id")
     append_batch(spark, table_dir, batch)
     return read_appended(spark, table_dir, TABLE_DDL["refresh_tokens"])
+
+_SUCCESSFUL_LOGINS_SQL = """
+WITH idx AS (
+    SELECT k, min(users_id) AS users_id FROM (
+        SELECT lower(strip_accents(rtrim(username))) AS k, users_id FROM users WHERE is_active
+        UNION ALL
+        SELECT lower(strip_accents(rtrim(email))) AS k, users_id FROM users WHERE is_active
+    ) GROUP BY k
+), ok AS (
+    SELECT a.attempt_id, a.ts, idx.users_id
+    FROM login_attempts a JOIN idx ON idx.k = lower(strip_accents(rtrim(a.identifier)))
+    WHERE a.channel = 'password' AND a.password_ok
+)
+"""
+
+SESSION_CLAIMS_SQL = _SUCCESSFUL_LOGINS_SQL + """, r AS (
+    SELECT ur.users_id, string_agg(r.name, ',' ORDER BY r.name) AS roles,
+           bool_or(lower(r.name) LIKE '%admin%') AS adm
+    FROM user_roles ur JOIN roles r ON r.roles_id = ur.roles_id
+    WHERE ur.is_active AND r.is_active GROUP BY ur.users_id
+)
+SELECT ok.attempt_id, 'access' AS kind, ok.users_id AS sub, u.username, u.email, r.roles,
+       coalesce(r.adm, false) AS is_admin, ok.ts AS issued_at, ok.ts + INTERVAL 1 DAY AS expires_at
+FROM ok LEFT JOIN users u ON u.users_id = ok.users_id LEFT JOIN r ON r.users_id = ok.users_id
+UNION ALL
+SELECT ok.attempt_id, 'refresh', ok.users_id, NULL, NULL, NULL, NULL, ok.ts, ok.ts + INTERVAL 7 DAY
+FROM ok
+"""
+
+STORE_REFRESH_TOKENS_SQL = _SUCCESSFUL_LOGINS_SQL + """
+SELECT ok.attempt_id,
+       (SELECT coalesce(max(id), 0) FROM refresh_tokens) + 1 + ok.attempt_id
+           - (SELECT min(attempt_id) FROM ok) AS id,
+       ok.users_id AS user_id,
+       sha256(sha256('refresh||' || CAST(ok.attempt_id AS VARCHAR) || '|' || ok.users_id)) AS token_hash,
+       ok.ts + INTERVAL 7 DAY AS expires_at, false AS is_revoked, ok.ts AS created_at
+FROM ok
+"""
