@@ -358,8 +358,8 @@ def run_register_users(spark, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     run = Run(spark, "register_users")
     judged = run.write("judged", _registration_verdicts(t.user_changes, t.users, t.user_roles, t.roles))
-    run.write("users", next_users_snapshot(t.users, appended=new_user_rows(judged)))
-    run.write("user_roles", t.user_roles.unionByName(default_role_grants(judged, t.roles)))
+    run.write_all({"users": next_users_snapshot(t.users, appended=new_user_rows(judged)),
+                   "user_roles": t.user_roles.unionByName(default_role_grants(judged, t.roles))})
     run.publish()
     return judged.select("seq", "verdict", "users_id")
 
@@ -439,22 +439,24 @@ def run_user_admin_batch(spark, base_dir: str) -> DataFrame:
     # Actor checks join the whole change log to the directory once; every kind of
     # change then reads the stored result.
     auth = run.write("authorized", authorize(changes, users, user_roles, roles))
-    reg = run.write("registrations", _registration_verdicts(changes, users, user_roles, roles, auth))
-    pat = run.write("patches", _patch_verdicts(changes, users, user_roles, roles, auth)
-                    .select("seq", "ts", "target_id", "verdict", *PATCH_FIELDS))
-    dele = run.write("deletions", _delete_verdicts(changes, users, user_roles, roles, auth)
-                     .select("seq", "ts", "target_id", "verdict"))
-    rot = run.write("rotations", _rotation_verdicts(changes, users, user_roles, roles)
-                    .select("seq", "ts", "target_id", "verdict", "new_password_hash"))
+    v = run.write_all({
+        "registrations": _registration_verdicts(changes, users, user_roles, roles, auth),
+        "patches": _patch_verdicts(changes, users, user_roles, roles, auth)
+        .select("seq", "ts", "target_id", "verdict", *PATCH_FIELDS),
+        "deletions": _delete_verdicts(changes, users, user_roles, roles, auth)
+        .select("seq", "ts", "target_id", "verdict"),
+        "rotations": _rotation_verdicts(changes, users, user_roles, roles)
+        .select("seq", "ts", "target_id", "verdict", "new_password_hash")})
+    reg, pat, dele, rot = v["registrations"], v["patches"], v["deletions"], v["rotations"]
     rotated = rotated_users(rot)
-    run.write("users", next_users_snapshot(users, patched=patched_users(pat, users),
-                                           deleted=deleted_users(dele, users), rotated=rotated,
-                                           appended=new_user_rows(reg)))
-    run.write("user_roles", user_roles.unionByName(default_role_grants(reg, roles)))
     next_tokens, _ = revoke_for_users(t.refresh_tokens, rotated)
-    run.write("refresh_tokens", next_tokens)
-    verdicts = run.write("verdicts", combine_verdicts(changes, users, user_roles, roles, reg, pat, dele, rot,
-                                                      auth))
+    out = run.write_all({
+        "users": next_users_snapshot(users, patched=patched_users(pat, users), deleted=deleted_users(dele, users),
+                                     rotated=rotated, appended=new_user_rows(reg)),
+        "user_roles": user_roles.unionByName(default_role_grants(reg, roles)),
+        "refresh_tokens": next_tokens,
+        "verdicts": combine_verdicts(changes, users, user_roles, roles, reg, pat, dele, rot, auth)})
+    verdicts = out["verdicts"]
     run.publish()
     return verdicts
 

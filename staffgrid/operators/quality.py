@@ -234,9 +234,7 @@ def run_cascade_delete(spark, base_dir: str) -> DataFrame:
                                        "refresh_tokens", "timesheet_entries"))
     removed, nxt = cascade_delete(tables)
     run = Run(spark, "cascade_delete")
-    out = run.write("removed", removed)
-    for name, df in nxt.items():
-        run.write(name, df)
+    out = run.write_all({"removed": removed, **nxt})["removed"]
     run.publish()
     return out
 
@@ -270,16 +268,16 @@ def run_quality_audit(spark, base_dir: str) -> DataFrame:
     tables = _tables(spark, base_dir, AUDIT_TABLES)
     run = Run(spark, "quality_audit")
     failures = run.write("failures", quality_report(tables))
+    outputs = {"report": quality_counts(failures).withColumn("run_at", F.current_timestamp())}
     for name in AUDIT_TABLES:
-        df = tables[name]
         bad = failures.filter(F.col("table") == name).groupBy("row_id").agg(
             F.array_sort(F.collect_set("check")).alias("checks"))
-        keyed = df.withColumn("__row_id", row_id(name))
-        run.write(f"quarantine/{name}", keyed.join(bad, keyed["__row_id"] == bad["row_id"])
-                  .drop("row_id", "__row_id"))
-        run.write(f"clean/{name}", keyed.join(bad, keyed["__row_id"] == bad["row_id"], "left_anti")
-                  .drop("__row_id"))
-    report = run.write("report", quality_counts(failures).withColumn("run_at", F.current_timestamp()))
+        keyed = tables[name].withColumn("__row_id", row_id(name))
+        outputs[f"quarantine/{name}"] = keyed.join(bad, keyed["__row_id"] == bad["row_id"]) \
+            .drop("row_id", "__row_id")
+        outputs[f"clean/{name}"] = keyed.join(bad, keyed["__row_id"] == bad["row_id"], "left_anti") \
+            .drop("__row_id")
+    report = run.write_all(outputs)["report"]
     run.publish()
     return report.select("table", "check", "violations")
 

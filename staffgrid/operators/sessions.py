@@ -370,10 +370,11 @@ def run_login_sessions(spark, base_dir: str) -> DataFrame:
     verdicts = run.write("verdicts", login_sessions(t.login_attempts, t.users))
     ok = verdicts.filter(F.col("verdict") == "ok").join(
         t.login_attempts.select("attempt_id", "ts"), "attempt_id")
-    run.write("claims", claim_records(ok.select("attempt_id", "users_id", "ts"), t.users, t.user_roles, t.roles))
-    run.write("users", next_users_snapshot(t.users, patched=last_logins(ok, t.users)))
     issued = issued_refresh_tokens(ok.select("attempt_id", "users_id", "ts"), t.refresh_tokens)
-    run.write("refresh_tokens", t.refresh_tokens.unionByName(issued.drop("attempt_id")))
+    run.write_all({
+        "claims": claim_records(ok.select("attempt_id", "users_id", "ts"), t.users, t.user_roles, t.roles),
+        "users": next_users_snapshot(t.users, patched=last_logins(ok, t.users)),
+        "refresh_tokens": t.refresh_tokens.unionByName(issued.drop("attempt_id"))})
     run.publish()
     return verdicts
 
@@ -411,8 +412,8 @@ def run_valid_refresh_tokens(spark, base_dir: str) -> DataFrame:
 def run_revoke_tokens(spark, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     run = Run(spark, "revoke_tokens")
-    out = run.write("logouts", revoke_tokens(t.request_log, t.refresh_tokens))
-    run.write("refresh_tokens", tokens_after_logouts(t.request_log, t.refresh_tokens))
+    out = run.write_all({"logouts": revoke_tokens(t.request_log, t.refresh_tokens),
+                         "refresh_tokens": tokens_after_logouts(t.request_log, t.refresh_tokens)})["logouts"]
     run.publish()
     return out
 
@@ -430,9 +431,10 @@ def run_revoke_user_tokens(spark, base_dir: str) -> DataFrame:
 def run_refresh_and_logout(spark, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     run = Run(spark, "refresh_and_logout")
-    out = run.write("verdicts", refresh_and_logout(t.request_log, t.refresh_tokens, t.users,
-                                                   t.user_roles, t.roles, signing_key(spark)))
-    run.write("refresh_tokens", tokens_after_logouts(t.request_log, t.refresh_tokens))
+    out = run.write_all({
+        "verdicts": refresh_and_logout(t.request_log, t.refresh_tokens, t.users, t.user_roles, t.roles,
+                                       signing_key(spark)),
+        "refresh_tokens": tokens_after_logouts(t.request_log, t.refresh_tokens)})["verdicts"]
     run.publish()
     return out
 

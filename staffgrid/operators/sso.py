@@ -208,10 +208,11 @@ def run_sso_login_batch(spark, base_dir: str) -> DataFrame:
     sessions = verdicts.filter(F.col("users_id").isNotNull()) \
         .join(t.login_attempts.select("attempt_id", "ts"), "attempt_id").select("attempt_id", "users_id", "ts")
     grown = next_users_snapshot(t.users, appended=provisioned_user_rows(prov))
-    run.write("users", next_users_snapshot(grown, patched=last_logins(sessions, grown)))
-    run.write("claims", claim_records(sessions, grown, t.user_roles, t.roles))
     issued = issued_refresh_tokens(sessions, t.refresh_tokens, issuer_secret="sso")
-    run.write("refresh_tokens", t.refresh_tokens.unionByName(issued.drop("attempt_id")))
+    run.write_all({
+        "users": next_users_snapshot(grown, patched=last_logins(sessions, grown)),
+        "claims": claim_records(sessions, grown, t.user_roles, t.roles),
+        "refresh_tokens": t.refresh_tokens.unionByName(issued.drop("attempt_id"))})
     run.publish()
     return verdicts
 

@@ -349,11 +349,12 @@ def directory_sync(spark, feed, users, user_roles, roles, app_name: str = DEFAUL
     cu, cr, cg = classify_all(feed, users, user_roles, roles, remap_ids)
     # Classified records are written first; the snapshots are built from the stored
     # copies, which keeps each plan short and never recomputes the matching.
-    cu = run.write("classified_users", cu.drop("src_key"))
-    cr = run.write("classified_roles", cr.drop("src_key"))
-    cg = run.write("classified_user_roles", cg.drop("src_key"))
+    c = run.write_all({"classified_users": cu.drop("src_key"), "classified_roles": cr.drop("src_key"),
+                       "classified_user_roles": cg.drop("src_key")})
+    cu, cr, cg = c["classified_users"], c["classified_roles"], c["classified_user_roles"]
     nu, nr, ng = merge_snapshots(users, user_roles, roles, cu, cr, cg)
-    nu, nr, ng = run.write("users", nu), run.write("roles", nr), run.write("user_roles", ng)
+    n = run.write_all({"users": nu, "roles": nr, "user_roles": ng})
+    nu, nr, ng = n["users"], n["roles"], n["user_roles"]
     ok = publishable(cu, cr, cg, nu, nr, ng).first()["ok"]
     summary = (action_counts(cu, "users").unionByName(action_counts(cr, "roles"))
                .unionByName(action_counts(cg, "user_roles")).withColumn("published", F.lit(bool(ok))))

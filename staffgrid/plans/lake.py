@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +54,19 @@ class Run:
         self.tables.append(name)
         return self.spark.read.parquet(self.table_path(name))
 
+    def write_all(self, tables: dict[str, DataFrame],
+                  partition_by: dict[str, list[str]] | None = None) -> dict[str, DataFrame]:
+        """Write independent output tables concurrently; returns them read back.
+
+        Each write is its own Spark job; submitting them from several threads lets
+        the scheduler run their stages side by side instead of one after another.
+        """
+        partition_by = partition_by or {}
+        with ThreadPoolExecutor(max_workers=max(1, min(len(tables), 8))) as pool:
+            futures = {name: pool.submit(self.write, name, df, partition_by.get(name))
+                       for name, df in tables.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def publish(self) -> None:
         """Record the run as complete; written last, after every table."""
         row = [(self.job, self.run_id, self.path, ",".join(self.tables))]
