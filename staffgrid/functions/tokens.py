@@ -99,11 +99,16 @@ def with_decoded_token(df: DataFrame, token: str, key: str, out: str = "tok") ->
                              & F.col("__seg.s").isNotNull(), F.lit(False))
     well_signed = F.coalesce(well_formed & (F.lower(F.hex(F.col("__seg.s")))
                                             == hmac_sha256_hex(F.col("__seg.signed"), key)), F.lit(False))
-    return staged.withColumn(out, F.struct(
+    decoded = F.struct(
         well_formed.alias("well_formed"),
         well_signed.alias("well_signed"),
         variant_string(pv, "$.type").alias("type"),
         variant_string(pv, "$.sub").alias("sub"),
         F.try_variant_get(pv, "$.sub", "string").alias("sub_text"),
         variant_number(pv, "$.exp").alias("exp"),
-    )).drop("__seg", "__h_txt", "__p_txt", "__hv", "__pv")
+    )
+    # The struct is produced by a one-element explode: filters on its fields then
+    # stay above it instead of being rewritten into (and re-evaluating) the
+    # decoding expressions below.
+    return (staged.select("*", F.explode(F.array(decoded)).alias(out))
+            .drop("__seg", "__h_txt", "__p_txt", "__hv", "__pv"))
