@@ -34,12 +34,19 @@ def role_names_per_user(user_roles: DataFrame, roles: DataFrame) -> DataFrame:
     ``roles`` joins the names in binary order with ','; a role granted twice is
     listed twice.
     """
-    names = active_grant_names(user_roles, roles)
-    return names.groupBy("users_id").agg(
-        F.array_join(F.array_sort(F.collect_list("name")), ",").alias("roles"),
+    # Grants are first counted per (user, role name), so a user's group holds at
+    # most one entry per distinct role name however many grants the user has;
+    # repeated grants are expanded again only when the text is built.
+    counted = active_grant_names(user_roles, roles).groupBy("users_id", "name").agg(
+        F.count("*").cast("int").alias("n"))
+    per_user = counted.groupBy("users_id").agg(
+        F.array_sort(F.collect_list(F.struct("name", "n"))).alias("pairs"),
         F.bool_or(F.lower("name").contains("admin")).alias("is_admin_any_case"),
         F.bool_or(F.col("name") == ADMIN_ROLE).alias("is_admin_exact"),
     )
+    names = F.flatten(F.transform("pairs", lambda p: F.array_repeat(p["name"], p["n"])))
+    return per_user.select("users_id", F.array_join(names, ",").alias("roles"),
+                           "is_admin_any_case", "is_admin_exact")
 
 
 def user_details_with_roles(users: DataFrame, user_roles: DataFrame, roles: DataFrame) -> DataFrame:

@@ -124,7 +124,12 @@ def request_log_ingest(spark: SparkSession, source_dir: str, table_dir: str, che
         except AnalysisException:
             landed = None
         if landed is not None:
-            fresh = fresh.join(landed.select("event_date", "request_id"), ["event_date", "request_id"], "left_anti")
+            # Only the partitions of the dates present in this batch can hold copies;
+            # the set of dates in one batch is small, so it is read on the driver
+            # and used as a partition filter on the landed table.
+            dates = [r["event_date"] for r in fresh.select("event_date").distinct().collect()]
+            seen = landed.filter(F.col("event_date").isin(dates)).select("event_date", "request_id")
+            fresh = fresh.join(seen, ["event_date", "request_id"], "left_anti")
         fresh.select(*cols, "event_date").write.mode("append").partitionBy("event_date").parquet(table_dir)
 
     _run(log.writeStream.foreachBatch(sink), checkpoint, stop_after_batches)
