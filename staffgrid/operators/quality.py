@@ -173,40 +173,102 @@ def restrict_delete(bill_codes: DataFrame, assignments: DataFrame) -> DataFrame:
 
 # Reporting lines ----------------------------------------------------------------------------
 
-def manager_chains(spark, users: DataFrame, max_steps: int | None = None) -> DataFrame:
-    """Walk each user's manager links to the top, detecting loops and dangling links.
-
-    The walk advances every unfinished row by one link per round with a join
-    against the (users_id, manager_id) table; each row carries the ids visited on
-    its walk, bounded by the length of its reporting line. Frontiers are
-    checkpointed every round, so lineage stays short however deep the lines go.
+def _jump_once(state: DataFrame) -> DataFrame:
+    """One pointer-jumping round: unfinished rows take their partner's pointer and distance."""
+    open_rows = state.filter(~F.col("done"))
+    partner = state.select(F.col("u").alias("pu"), F.col("p").alias("pp"), F.col("d").alias("pd"),
+                           F.col("done").alias("pdone"))
+    moved = open_rows.join(partner, open_rows["p"] == partner["pu"]).select(
+        "u", F.col("pp").alias("p"), (F.col("d") + F.col("pd")).alias("d"), F.col("pdone").alias("done"))
+    return state.filter(F.col("done")).unionByName(moved).checkpoint(eager=True)
+
+
+def _first_step(nodes: DataFrame) -> DataFrame:
+    """(u, p, d, done) after one step along (u, nxt, stop); stopping nodes stay put."""
+    return nodes.alias("a").join(nodes.alias("b"), F.col("a.nxt") == F.col("b.u"), "left").select(
+        F.col("a.u").alias("u"),
+        F.when(F.col("a.stop"), F.col("a.u")).otherwise(F.col("a.nxt")).alias("p"),
+        F.when(F.col("a.stop"), F.lit(0)).otherwise(F.lit(1)).cast("long").alias("d"),
+        (F.col("a.stop") | is_true("b.stop")).alias("done")).checkpoint(eager=True)
+
+
+def _is_union_of_loops(candidates: DataFrame, edges: DataFrame) -> bool:
+    """True when ``candidates`` (column u) is closed under the edges and each member has
+    a predecessor inside it; in a functional graph that makes it a union of loops."""
+    inside = edges.join(candidates, "u").select("u", "nxt")
+    leaves = inside.join(candidates.select(F.col("u").alias("nxt")), "nxt", "left_anti")
+    orphans = candidates.join(inside.select(F.col("nxt").alias("u")), "u", "left_anti")
+    return leaves.isEmpty() and orphans.isEmpty()
+
+
+def manager_chains(spark, users: DataFrame) -> DataFrame:
+    """Walk each user's manager links to the top of the reporting line, detecting loops.
+
+    The walk from u stops at a user without a manager, at a manager id naming
+    nobody (dangling), or when the next manager was already visited (a loop).
+    It is computed by pointer jumping (each round doubles every unfinished jump
+    with one self-join), so rounds grow with the log of the longest line and no
+    row carries a list of visited ids:
+
+    1. Terminals are users whose manager is null or names nobody. Jumping towards
+       terminals leaves every other walk's pointer on a loop after enough rounds;
+       the rounds stop as soon as those pointers form a set closed under the
+       manager link in which every member has a predecessor, i.e. whole loops.
+    2. A loop's length is the number of its users sharing the smallest id found by
+       jumping around it; each loop user's predecessor on the loop is the loop
+       user that points to it.
+    3. Jumping again with terminals and loop users as stops gives, per user, the
+       first stop e and the distance d. A terminal e ends the walk there (depth d).
+       A loop entry e makes the walk go round once more: depth d + len - 1,
+       ending on e's predecessor on the loop.
     """
     checkpoint_dir(spark)
-    links = users.select("users_id", "manager_id")
+    base = users.select("users_id", "manager_id")
     ids = users.select(F.col("users_id").alias("m"), F.lit(True).alias("m_exists"))
-    frontier = users.select(F.col("users_id").alias("start"), F.col("users_id").alias("cur"),
-                            F.lit(0).alias("depth"), F.array(F.col("users_id")).alias("seen"))
-    finished = []
-    step = 0
+    edges = (base.join(ids, base["manager_id"] == ids["m"], "left")
+             .select(F.col("users_id").alias("u"), F.col("manager_id").alias("nxt"),
+                     (~is_true("m_exists")).alias("terminal"))).checkpoint(eager=True)
+    state = _first_step(edges.select("u", "nxt", F.col("terminal").alias("stop")))
+    on_loop = edges.limit(0).select("u")
+    while True:
+        pending = state.filter(~F.col("done"))
+        if pending.isEmpty():
+            break
+        candidates = pending.select(F.col("p").alias("u")).distinct().checkpoint(eager=True)
+        if _is_union_of_loops(candidates, edges):
+            on_loop = candidates
+            break
+        state = _jump_once(state)
+    on_loop = on_loop.withColumn("loop", F.lit(True))
+    loop_edges = edges.join(on_loop, "u").select("u", "nxt")
+    # Smallest id on each loop: jump around it carrying the smallest id seen.
+    label = loop_edges.select("u", F.col("nxt").alias("p"), F.least("u", "nxt").alias("m")).checkpoint(eager=True)
     while True:
-        step_df = (frontier.join(links, frontier["cur"] == links["users_id"])
-                   .select("start", "cur", "depth", "seen", F.col("manager_id").alias("m"))
-                   .join(ids, "m", "left"))
-        stop = (F.when(F.col("m").isNull(), "top")
-                .when(~is_true("m_exists"), "dangling")
-                .when(F.array_contains("seen", F.col("m")), "cycle"))
-        step_df = step_df.withColumn("stop", stop).checkpoint(eager=True)
-        finished.append(step_df.filter(F.col("stop").isNotNull()).select(
-            F.col("start").alias("users_id"), F.col("depth").cast("int").alias("depth"),
-            F.col("cur").alias("top_users_id"), (F.col("stop") == "cycle").alias("in_cycle"),
-            (F.col("stop") == "dangling").alias("dangling")))
-        frontier = step_df.filter(F.col("stop").isNull()).select(
-            "start", F.col("m").alias("cur"), (F.col("depth") + 1).alias("depth"),
-            F.concat("seen", F.array(F.col("m"))).alias("seen"))
-        step += 1
-        if frontier.isEmpty() or (max_steps is not None and step >= max_steps):
+        partner = label.select(F.col("u").alias("pu"), F.col("p").alias("pp"), F.col("m").alias("pm"))
+        stepped = label.join(partner, label["p"] == partner["pu"]).select(
+            "u", F.col("pp").alias("p"), F.least("m", "pm").alias("m"),
+            (F.col("pm") < F.col("m")).alias("changed")).checkpoint(eager=True)
+        label = stepped.drop("changed")
+        if stepped.filter("changed").isEmpty():
             break
-    return _union_all(finished)
+    sizes = label.groupBy("m").agg(F.count("*").alias("loop_len"))
+    loop_info = (label.join(sizes, "m")
+                 .join(loop_edges.select(F.col("u").alias("pred"), F.col("nxt").alias("u")), "u")
+                 .select(F.col("u").alias("e"), "loop_len", "pred"))
+    stops = edges.join(on_loop, "u", "left").select(
+        "u", "nxt", (F.col("terminal") | is_true("loop")).alias("stop"))
+    reach = _first_step(stops)
+    while not reach.filter(~F.col("done")).isEmpty():
+        reach = _jump_once(reach)
+    tails = edges.select(F.col("u").alias("e"), F.col("nxt").alias("e_next"))
+    j = reach.select("u", F.col("p").alias("e"), "d").join(tails, "e").join(loop_info, "e", "left")
+    loop_end = F.col("loop_len").isNotNull()
+    return j.select(
+        F.col("u").alias("users_id"),
+        F.when(loop_end, F.col("d") + F.col("loop_len") - 1).otherwise(F.col("d")).cast("int").alias("depth"),
+        F.when(loop_end, F.col("pred")).otherwise(F.col("e")).alias("top_users_id"),
+        loop_end.alias("in_cycle"),
+        (~loop_end & F.col("e_next").isNotNull()).alias("dangling"))
 
 
 # Jobs over a folder of tables -------------------------------------------------------------

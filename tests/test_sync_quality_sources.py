@@ -159,3 +159,16 @@ def test_table_scan_binds_parameters(spark):
     base = data_dir("sf0.001")
     assert table_scan(spark, base, "x' OR '1'='1").count() == 0
     assert table_scan(spark, base).columns == list(USER_COLUMNS)
+
+
+def test_manager_chains_long_lines_and_loops(spark):
+    managers = {f"c{i:02d}": (f"c{i + 1:02d}" if i < 39 else None) for i in range(40)}   # line of 40
+    managers.update({"t0": "t1", "t1": "t2", "t2": "r0"})                                 # tail into a loop
+    managers.update({"r0": "r1", "r1": "r2", "r2": "r0"})                                 # loop of 3
+    managers.update({"s": "s", "x": "ghost", "y": "x"})                                   # self, dangling
+    users = spark.createDataFrame([_user(u, f"{u}@x.io", u) for u in managers], TABLE_DDL["users"])
+    users = users.join(spark.createDataFrame(list(managers.items()), "users_id string, m string"), "users_id") \
+        .withColumn("manager_id", F.col("m")).drop("m").select(*USER_COLUMNS)
+    got = {r.users_id: (r.depth, r.top_users_id, r.in_cycle, r.dangling)
+           for r in quality.manager_chains(spark, users).collect()}
+    assert got == {u: _walk(managers, u) for u in managers}
