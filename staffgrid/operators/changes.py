@@ -556,3 +556,69 @@ FROM user_changes c
 WHERE c.action = 'delete' AND c.actor_id IN (SELECT users_id FROM known)
   AND NOT coalesce(c.target_id = c.actor_id, false) AND c.actor_id IN (SELECT users_id FROM admins)
 """
+
+_FOLD = "lower(strip_accents(rtrim({})))"
+
+REGISTER_USERS_SQL = """
+WITH auth AS (""" + AUTHORIZE_ACTIONS_SQL + """),
+valid AS (""" + VALIDATE_USER_RECORDS_SQL + """),
+j AS (
+    SELECT c.seq, c.email, c.username,
+           CASE WHEN a.verdict <> 'allowed' THEN 'forbidden'
+                WHEN NOT v.valid THEN 'invalid'
+                WHEN c.first_name IS NULL OR c.last_name IS NULL THEN 'missing_name'
+                WHEN EXISTS (SELECT 1 FROM users u
+                             WHERE """ + _FOLD.format("u.email") + " = " + _FOLD.format("c.email") + """
+                                OR """ + _FOLD.format("u.username") + " = " + _FOLD.format("c.username") + """)
+                     THEN 'duplicate_existing' END AS pre
+    FROM user_changes c JOIN auth a USING (seq) JOIN valid v USING (seq)
+    WHERE c.action IN ('register', 'create')
+), d AS (
+    SELECT j.seq, j.email,
+           coalesce(j.pre, CASE WHEN EXISTS (
+               SELECT 1 FROM j j2 WHERE j2.pre IS NULL AND j2.seq < j.seq
+                 AND (""" + _FOLD.format("j2.email") + " = " + _FOLD.format("j.email") + """
+                      OR """ + _FOLD.format("j2.username") + " = " + _FOLD.format("j.username") + """))
+               THEN 'duplicate_in_batch' ELSE 'created' END) AS verdict
+    FROM j
+)
+SELECT seq, verdict,
+       CASE WHEN verdict = 'created' THEN
+           substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-' || substr(h, 13, 4) || '-' ||
+           substr(h, 17, 4) || '-' || substr(h, 21, 12) END AS users_id
+FROM (SELECT *, sha256('users|' || lower(trim(email))) AS h FROM d)
+"""
+
+PATCH_USERS_SQL = """
+WITH auth AS (""" + AUTHORIZE_ACTIONS_SQL + """),
+adm AS (""" + _ACTORS_SQL + """ SELECT users_id FROM admins),
+valid AS (""" + VALIDATE_USER_RECORDS_SQL + """),
+conf AS (""" + lookups.IDENTITY_CONFLICTS_SQL + """),
+p AS (
+    SELECT c.seq, c.ts, c.target_id AS users_id, c.email, c.username, c.first_name, c.last_name,
+           CASE WHEN c.actor_id IN (SELECT users_id FROM adm) THEN c.is_active END AS is_active,
+           CASE WHEN c.actor_id IN (SELECT users_id FROM adm) THEN c.is_admin END AS is_admin
+    FROM user_changes c JOIN auth a USING (seq) JOIN valid v USING (seq) LEFT JOIN conf f USING (seq)
+    WHERE c.action = 'update' AND a.verdict = 'allowed' AND c.target_id IN (SELECT users_id FROM users)
+      AND v.valid AND NOT coalesce(f.email_taken OR f.username_taken, false)
+), ne AS (
+    SELECT * FROM p
+    WHERE coalesce(email, username, first_name, last_name) IS NOT NULL
+       OR is_active IS NOT NULL OR is_admin IS NOT NULL
+)
+SELECT ne.users_id,
+       coalesce(arg_max(ne.email, ne.seq) FILTER (WHERE ne.email IS NOT NULL), any_value(u.email)) AS email,
+       coalesce(arg_max(ne.username, ne.seq) FILTER (WHERE ne.username IS NOT NULL), any_value(u.username))
+           AS username,
+       coalesce(arg_max(ne.first_name, ne.seq) FILTER (WHERE ne.first_name IS NOT NULL), any_value(u.first_name))
+           AS first_name,
+       coalesce(arg_max(ne.last_name, ne.seq) FILTER (WHERE ne.last_name IS NOT NULL), any_value(u.last_name))
+           AS last_name,
+       coalesce(arg_max(ne.is_active, ne.seq) FILTER (WHERE ne.is_active IS NOT NULL), any_value(u.is_active))
+           AS is_active,
+       coalesce(arg_max(ne.is_admin, ne.seq) FILTER (WHERE ne.is_admin IS NOT NULL), any_value(u.is_admin))
+           AS is_admin,
+       arg_max(ne.ts, ne.seq) AS updated_at
+FROM ne JOIN users u ON u.users_id = ne.users_id
+GROUP BY ne.users_id
+"""
