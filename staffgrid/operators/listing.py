@@ -181,6 +181,16 @@ def list_time_entries(entries: DataFrame, users: DataFrame, projects: DataFrame,
             .select("position", *DETAILED_ENTRY_COLUMNS, "total"))
 
 
+def time_entries_summary(entries: DataFrame, users: DataFrame, projects: DataFrame,
+                         user_id: str | None = None, project_id: str | None = None,
+                         start_date: dt.date | None = DEFAULT_START, end_date: dt.date | None = DEFAULT_END,
+                         page: int = 1, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """One-row summary (total, page, page_size, total_pages) of a time-entry listing."""
+    page_size = min(page_size, MAX_PAGE_SIZE)
+    rows = _filtered_detailed(entries, users, projects, user_id, project_id, start_date, end_date)
+    return page_summary(count_rows(rows), page, page_size)
+
+
 def total_pages(total: int, page_size: int) -> int:
     return math.ceil(total / page_size) if total else 0
 

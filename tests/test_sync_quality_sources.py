@@ -172,3 +172,29 @@ def test_manager_chains_long_lines_and_loops(spark):
     got = {r.users_id: (r.depth, r.top_users_id, r.in_cycle, r.dangling)
            for r in quality.manager_chains(spark, users).collect()}
     assert got == {u: _walk(managers, u) for u in managers}
+
+
+def test_declared_schema_rejects_other_types(spark, tmp_path):
+    from staffgrid.sources.tables import read_table
+    folder = tmp_path / "bad"
+    folder.mkdir()
+    spark.createDataFrame([(1, "a")], "users_id int, email string").write.parquet(str(folder / "users.parquet"))
+    with pytest.raises(Exception):
+        read_table(spark, str(folder), "users").collect()
+
+
+def test_listing_summaries(spark):
+    from staffgrid.operators import listing
+    t = Tables(spark, data_dir("sf0.01"))
+    page = listing.list_time_entries(t.timesheet_entries, t.users, t.projects, page=2, page_size=7).collect()
+    summary = listing.time_entries_summary(t.timesheet_entries, t.users, t.projects, page=2, page_size=7).first()
+    assert [r.position for r in page] == list(range(8, 15))
+    assert all(r.total == summary.total for r in page)
+    assert summary.total_pages == -(-summary.total // 7)
+    with pytest.raises(listing.PagingError):
+        listing.list_users(t.users, page=0)
+    with pytest.raises(listing.PagingError):
+        listing.user_search_summary(t.users, page_size=101)
+    assert listing.paginate(t.users, page_size=500).count() == 100
+    past = listing.list_users(t.users, page=1000)
+    assert past.count() == 0
