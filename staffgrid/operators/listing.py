@@ -232,6 +232,37 @@ def weekly_timesheet_rollup(entries: DataFrame) -> DataFrame:
                     F.date_add("start_date", 6).alias("end_date"), *WEEKDAYS, "total_hours_worked"))
 
 
+def project_weekly_hours(entries: DataFrame, projects: DataFrame) -> DataFrame:
+    """Hours per project and Monday-to-Sunday week, split by approval state, for billing review.
+
+    Repeated deliveries of an entry (same id) count once; entries without a work
+    date or hours are left out. Statuses are compared after trimming and lower-
+    casing ('Approved ' is approved); anything but approved or rejected is pending.
+    Entries of projects missing from the project table keep a null name.
+    """
+    status = F.lower(F.trim(F.col("status")))
+    hours = F.col("hours_worked").cast("decimal(15,2)")
+    day_index = (F.dayofweek("work_date") + 5) % 7
+    rows = (entries.dropDuplicates(["id"])
+            .filter(F.col("work_date").isNotNull() & F.col("hours_worked").isNotNull())
+            .select("project_id", "user_id", hours.alias("h"), status.alias("s"),
+                    F.date_sub("work_date", day_index).alias("week_start")))
+    weekly = rows.groupBy("project_id", "week_start").agg(
+        F.count("*").alias("entries"),
+        F.countDistinct("user_id").alias("users"),
+        F.sum("h").cast("decimal(15,2)").alias("hours_total"),
+        F.coalesce(F.sum(F.when(F.col("s") == "approved", F.col("h"))), F.lit(0)).cast("decimal(15,2)")
+        .alias("hours_approved"),
+        F.coalesce(F.sum(F.when(F.col("s") == "rejected", F.col("h"))), F.lit(0)).cast("decimal(15,2)")
+        .alias("hours_rejected"))
+    names = projects.select(F.col("projects_id").alias("project_id"), F.col("name").alias("project_name"))
+    return (weekly.join(names, "project_id", "left")
+            .select("project_id", "project_name", "week_start", "entries", "users", "hours_total",
+                    "hours_approved", "hours_rejected",
+                    (F.col("hours_total") - F.col("hours_approved") - F.col("hours_rejected"))
+                    .cast("decimal(15,2)").alias("hours_pending")))
+
+
 # Jobs over a folder of tables -------------------------------------------------------------
 
 def run_user_search(spark, base_dir: str, term: str | None = DEFAULT_TERM,
@@ -280,6 +311,11 @@ def run_project_assignments_detailed(spark, base_dir: str) -> DataFrame:
     return project_assignments_detailed(t.project_assignments, t.users, t.projects, t.project_bill_code)
 
 
+def run_project_weekly_hours(spark, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return project_weekly_hours(t.timesheet_entries, t.projects)
+
+
 def run_weekly_timesheet_rollup(spark, base_dir: str) -> DataFrame:
     return weekly_timesheet_rollup(Tables(spark, base_dir).timesheet_entries)
 
@@ -382,3 +418,23 @@ SELECT user_id, project_id, start_date, CAST(start_date + INTERVAL 6 DAY AS DATE
        CAST(sum(h) AS DECIMAL(15,2)) AS total_hours_worked
 FROM d GROUP BY user_id, project_id, start_date
 """
+
+PROJECT_WEEKLY_HOURS_SQL = """
+WITH e AS (
+    SELECT DISTINCT * FROM timesheet_entries WHERE work_date IS NOT NULL AND hours_worked IS NOT NULL
+), d AS (
+    SELECT project_id, user_id, CAST(hours_worked AS DECIMAL(15,2)) AS h, lower(trim(status)) AS s,
+           CAST(work_date - (isodow(work_date) - 1) * INTERVAL 1 DAY AS DATE) AS week_start
+    FROM e
+), w AS (
+    SELECT project_id, week_start, count(*) AS entries, count(DISTINCT user_id) AS users,
+           CAST(sum(h) AS DECIMAL(15,2)) AS hours_total,
+           CAST(coalesce(sum(h) FILTER (WHERE s = 'approved'), 0) AS DECIMAL(15,2)) AS hours_approved,
+           CAST(coalesce(sum(h) FILTER (WHERE s = 'rejected'), 0) AS DECIMAL(15,2)) AS hours_rejected
+    FROM d GROUP BY project_id, week_start
+)
+SELECT w.project_id, p.name AS project_name, w.week_start, w.entries, w.users, w.hours_total,
+       w.hours_approved, w.hours_rejected,
+       CAST(w.hours_total - w.hours_approved - w.hours_rejected AS DECIMAL(15,2)) AS hours_pending
+FROM w LEFT JOIN projects p ON p.projects_id = w.project_id
+"""
