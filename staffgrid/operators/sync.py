@@ -87,7 +87,8 @@ def classify(sources: DataFrame, targets: DataFrame, target_id: str, keys, value
     """
     pairs, hot_sources, contested = [], [], []
     for src_expr, tgt_expr in keys:
-        s = sources.select("src_key", src_expr.alias("k")).filter(F.col("k").isNotNull()).distinct()
+        # Sources are distinct records with one value per key, so (src_key, k) rows are unique.
+        s = sources.select("src_key", src_expr.alias("k")).filter(F.col("k").isNotNull())
         t = targets.select(F.col(target_id).alias("tid"), tgt_expr.alias("k")).filter(F.col("k").isNotNull())
         sk = s.groupBy("k").agg(F.count("*").alias("ns"), F.min("src_key").alias("one_src"))
         tk = t.groupBy("k").agg(F.count("*").alias("nt"), F.min("tid").alias("one_tid"))
