@@ -622,3 +622,25 @@ SELECT ne.users_id,
 FROM ne JOIN users u ON u.users_id = ne.users_id
 GROUP BY ne.users_id
 """
+
+USER_ADMIN_BATCH_SQL = """
+WITH auth AS (""" + AUTHORIZE_ACTIONS_SQL + """),
+valid AS (""" + VALIDATE_USER_RECORDS_SQL + """),
+conf AS (""" + lookups.IDENTITY_CONFLICTS_SQL + """),
+reg AS (""" + REGISTER_USERS_SQL + """),
+rot AS (""" + ROTATE_CREDENTIALS_SQL + """)
+SELECT c.seq, c.action,
+  CASE WHEN c.action IN ('register', 'create') THEN (SELECT verdict FROM reg WHERE reg.seq = c.seq)
+       WHEN c.action = 'change_password' THEN (SELECT verdict FROM rot WHERE rot.seq = c.seq)
+       WHEN a.verdict <> 'allowed' THEN a.verdict
+       WHEN c.action = 'update' THEN
+            CASE WHEN c.target_id IS NULL OR c.target_id NOT IN (SELECT users_id FROM users) THEN 'unknown'
+                 WHEN NOT v.valid OR coalesce(f.email_taken OR f.username_taken, false) THEN 'rejected'
+                 ELSE 'applied' END
+       WHEN c.action = 'delete' THEN
+            CASE WHEN c.target_id IN (SELECT users_id FROM users) THEN 'deleted' ELSE 'unknown' END
+       WHEN c.action = 'view' AND (c.target_id IS NULL OR c.target_id NOT IN (SELECT users_id FROM users))
+            THEN 'unknown'
+       ELSE a.verdict END AS verdict
+FROM user_changes c JOIN auth a USING (seq) LEFT JOIN valid v USING (seq) LEFT JOIN conf f USING (seq)
+"""

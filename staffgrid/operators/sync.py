@@ -485,3 +485,32 @@ UPSERT_USER_ROLES_SQL = _upsert_sql(
     ["t.user_roles_id = s.user_roles_id", "t.users_id = s.users_id AND t.roles_id = s.roles_id"],
     ("assigned_at", "is_active"),
     "user_roles_id, users_id, roles_id, assigned_at, is_active, target_id AS target_user_roles_id, action")
+
+SYNC_SUMMARY_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS "table", count(*) FILTER (WHERE action = 'insert') AS inserted,
+           count(*) FILTER (WHERE action = 'update') AS updated,
+           count(*) FILTER (WHERE action = 'unchanged') AS unchanged,
+           count(*) FILTER (WHERE action = 'conflict') AS conflicts,
+           count(*) FILTER (WHERE action = 'insert') + 2 * count(*) FILTER (WHERE action = 'update')
+               AS rows_affected
+    FROM ({sql})"""
+    for name, sql in (("users", UPSERT_USERS_SQL), ("roles", UPSERT_ROLES_SQL),
+                      ("user_roles", UPSERT_USER_ROLES_SQL)))
+
+_CLASSIFIED_USERS_SQL = _upsert_sql(
+    "SELECT * FROM directory_feed", USER_COLUMNS, "users", "users_id",
+    ["t.users_id = s.users_id"] + [f"{_fold_sql('t.' + c)} = {_fold_sql('s.' + c)}"
+                                   for c in ("email", "username", "employee_id")],
+    USER_VALUE_COLUMNS, "*")
+
+SYNC_COLUMN_DIFF_SQL = f"""
+SELECT x.users_id, x.target_id AS target_users_id,
+       list_filter([{", ".join(f"CASE WHEN x.{_q(c)} IS DISTINCT FROM t.{_q(c)} THEN '{c}' END"
+                               for c in USER_VALUE_COLUMNS)}], lambda v: v IS NOT NULL) AS changed,
+       list_filter([{", ".join(f"CASE WHEN x.{_q(c)} IS NULL AND t.{_q(c)} IS NOT NULL THEN '{c}' END"
+                               for c in USER_VALUE_COLUMNS)}], lambda v: v IS NOT NULL) AS nulled
+FROM ({_CLASSIFIED_USERS_SQL}) x JOIN users t ON t.users_id = x.target_id
+WHERE x.action = 'update'
+"""
+
+ROUTE_BY_APP_SQL = "SELECT DISTINCT users_id, 'timesheet_database' AS target_db FROM directory_feed"
