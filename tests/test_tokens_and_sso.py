@@ -230,3 +230,70 @@ def test_principals_match_python(spark, base):
            for r in sessions.resolve_principals(tb["request_log"], tb["users"], tb["user_roles"], tb["roles"],
                                                 sessions.SAMPLE_SIGNING_KEY).collect()}
     assert got == want
+
+
+def _fold(text):
+    import unicodedata
+    if text is None:
+        return None
+    decomposed = unicodedata.normalize("NFD", text.rstrip(" "))
+    return "".join(ch for ch in decomposed if not unicodedata.combining(ch)).casefold()
+
+
+def _claims_verdict(claims_text, ts):
+    try:
+        claims = json.loads(claims_text) if claims_text is not None else None
+    except ValueError:
+        claims = None
+    if not isinstance(claims, dict):
+        return "bad_header"
+    if claims.get("kid") not in sso.SAMPLE_KNOWN_KIDS or not isinstance(claims.get("kid"), str):
+        return "unknown_kid"
+    exp = claims.get("exp")
+    if isinstance(exp, (int, float)) and not isinstance(exp, bool) and ts.timestamp() > exp:
+        return "expired"
+    if claims.get("aud") != sso.SAMPLE_AUDIENCE:
+        return "wrong_audience"
+    if claims.get("iss") != sso.SAMPLE_ISSUER:
+        return "wrong_issuer"
+    return "claims_ok"
+
+
+def _uuid(text):
+    h = hashlib.sha256(text.encode()).hexdigest()
+    return f"{h[:8]}-{h[8:12]}-{h[12:16]}-{h[16:20]}-{h[20:32]}"
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_provisioning_matches_python(spark, scale):
+    base = data_dir(scale)
+    attempts = pq.read_table(f"{base}/login_attempts.parquet").to_pylist()
+    users = pq.read_table(f"{base}/users.parquet").to_pylist()
+    keys = {}
+    for u in users:
+        for k in {_fold(u["email"]), _fold(u["username"])} - {None}:
+            keys.setdefault(k, []).append(u)
+    want, created = {}, {}
+    sso_rows = [a for a in attempts if a["channel"] in ("sso_id_token", "sso_code")]
+    for a in sorted(sso_rows, key=lambda a: (a["ts"], a["attempt_id"])):
+        if _claims_verdict(a["id_claims"], a["ts"]) != "claims_ok":
+            continue
+        email = _python_identity(a["channel"], a["id_claims"])[0]
+        if email is None:
+            continue
+        k = _fold(email)
+        matches = keys.get(k, [])
+        active = sorted(u["users_id"] for u in matches if u["is_active"] is True)
+        if active:
+            want[a["attempt_id"]] = ("existing", active[0])
+        elif matches:
+            want[a["attempt_id"]] = ("blocked_inactive", None)
+        elif k in created:
+            want[a["attempt_id"]] = ("existing", created[k])
+        else:
+            created[k] = _uuid("users|" + email.strip().lower())
+            want[a["attempt_id"]] = ("created", created[k])
+    got = {r.attempt_id: (r.verdict, r.users_id)
+           for r in sso.provision_sso_users(spark.read.parquet(f"{base}/login_attempts.parquet"),
+                                            spark.read.parquet(f"{base}/users.parquet")).collect()}
+    assert got == want
