@@ -2,9 +2,10 @@
 
 Sources are folders of Parquet files read with a declared schema, one file per
 micro-batch in arrival (file) order. Every job keeps its state and progress in
-a checkpoint folder and writes through ``foreachBatch`` with writes keyed by
+a checkpoint folder and writes through ``foreachBatch`` into folders keyed by
 the batch id (or de-duplicated against what has already landed), so a restart
-after a stop replays unfinished batches without losing or doubling rows.
+after a stop replays unfinished batches without losing or doubling rows, and
+no job ever removes files.
 """
 
 from __future__ import annotations
@@ -71,8 +72,9 @@ def rate_limit_stream(spark: SparkSession, source_dir: str, out_dir: str, checkp
 
     Repeated deliveries are dropped with watermark-bounded state on (request_id,
     ts); rows later than ``lateness`` behind the newest event time are ignored.
-    Every batch writes the windows it updated that exceed the limit into its own
-    ``batch_id=N`` folder (overwritten on replay, so exactly once).
+    Every batch appends the windows it updated that exceed the limit to its own
+    ``batch_id=N`` folder; a replayed batch appends the same counts again, and
+    readers keep the largest count per window, so the result is exactly once.
     """
     log = read_log_stream(spark, source_dir, "request_log")
     if path is not None:
@@ -86,7 +88,7 @@ def rate_limit_stream(spark: SparkSession, source_dir: str, out_dir: str, checkp
         (batch.filter(F.col("requests") > limit)
          .select("client_addr", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                  "requests")
-         .write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}"))
+         .write.mode("append").parquet(f"{out_dir}/batch_id={batch_id}"))
 
     _run(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint, stop_after_batches)
 
@@ -148,7 +150,8 @@ def last_login_stream(spark: SparkSession, source_dir: str, users: DataFrame, ou
 
     The login stream joins the (static) index of active users' folded usernames
     and emails; the per-user aggregate lives in the checkpointed state store.
-    Each batch writes the users it updated into its own ``batch_id=N`` folder.
+    Each batch appends the users it updated to its own ``batch_id=N`` folder; a
+    replayed batch appends identical rows, which readers collapse.
     """
     attempts = read_log_stream(spark, source_dir, "login_attempts")
     ok = attempts.filter((F.col("channel") == "password") & (F.col("password_ok") == F.lit(True)))
@@ -157,7 +160,7 @@ def last_login_stream(spark: SparkSession, source_dir: str, users: DataFrame, ou
     agg = resolved.groupBy("users_id").agg(F.max("ts").alias("last_login"), F.count("*").alias("logins"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        batch.withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(f"{out_dir}/batch_id={batch_id}")
 
     _run(agg.writeStream.outputMode("update").foreachBatch(sink), checkpoint, stop_after_batches)
 
@@ -167,7 +170,7 @@ def latest_logins(spark: SparkSession, out_dir: str) -> DataFrame:
     if written is None:
         return spark.createDataFrame([], "users_id string, last_login timestamp, logins bigint")
     latest = written.groupBy("users_id").agg(F.max("batch").alias("batch"))
-    return written.join(latest, ["users_id", "batch"]).select("users_id", "last_login", "logins")
+    return written.join(latest, ["users_id", "batch"]).select("users_id", "last_login", "logins").distinct()
 
 
 # Jobs over a folder of tables -------------------------------------------------------------
