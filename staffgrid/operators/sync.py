@@ -68,11 +68,13 @@ def row_key(cols) -> Column:
     return F.sha2(text, 256)
 
 
-def classify(sources: DataFrame, targets: DataFrame, target_id: str, keys, value_cols) -> DataFrame:
+def classify(sources: DataFrame, targets: DataFrame, target_id: str, key_groups, value_cols) -> DataFrame:
     """Attach ``target_id`` and ``action`` to every source record (keyed by ``src_key``).
 
-    ``keys`` lists (source expression, target expression) pairs, one per unique
-    key. Each key is first aggregated on both sides, so a key value shared by a
+    ``key_groups`` lists groups of unique keys whose values share one type (exact
+    text, folded text, ...); each key is a (source expression, target
+    expression) pair. The keys of a group are stacked into one (key, value)
+    column pair and aggregated together on both sides, so a key value shared by a
     huge number of rows never expands into pairs:
 
     * a value held by one source and one target yields one (source, target) pair;
@@ -86,18 +88,21 @@ def classify(sources: DataFrame, targets: DataFrame, target_id: str, keys, value
     target decides between unchanged and update.
     """
     pairs, hot_sources, contested = [], [], []
-    for src_expr, tgt_expr in keys:
-        # Sources are distinct records with one value per key, so (src_key, k) rows are unique.
-        s = sources.select("src_key", src_expr.alias("k")).filter(F.col("k").isNotNull())
-        t = targets.select(F.col(target_id).alias("tid"), tgt_expr.alias("k")).filter(F.col("k").isNotNull())
-        sk = s.groupBy("k").agg(F.count("*").alias("ns"), F.min("src_key").alias("one_src"))
-        tk = t.groupBy("k").agg(F.count("*").alias("nt"), F.min("tid").alias("one_tid"))
-        both = sk.join(tk, "k")
+    for group in key_groups:
+        s = reduce(lambda a, b: a.unionByName(b), [
+            sources.select("src_key", F.lit(i).alias("ki"), src_expr.alias("k"))
+            for i, (src_expr, _) in enumerate(group)]).filter(F.col("k").isNotNull())
+        t = reduce(lambda a, b: a.unionByName(b), [
+            targets.select(F.col(target_id).alias("tid"), F.lit(i).alias("ki"), tgt_expr.alias("k"))
+            for i, (_, tgt_expr) in enumerate(group)]).filter(F.col("k").isNotNull())
+        sk = s.groupBy("ki", "k").agg(F.count("*").alias("ns"), F.min("src_key").alias("one_src"))
+        tk = t.groupBy("ki", "k").agg(F.count("*").alias("nt"), F.min("tid").alias("one_tid"))
+        both = sk.join(tk, ["ki", "k"])
         pairs.append(both.filter((F.col("ns") == 1) & (F.col("nt") == 1))
                      .select(F.col("one_src").alias("src_key"), F.col("one_tid").alias("tid")))
-        hot = both.filter((F.col("ns") > 1) | (F.col("nt") > 1)).select("k")
-        hot_sources.append(s.join(hot, "k", "left_semi").select("src_key"))
-        contested.append(t.join(hot, "k", "left_semi").select("tid"))
+        hot = both.filter((F.col("ns") > 1) | (F.col("nt") > 1)).select("ki", "k")
+        hot_sources.append(s.join(hot, ["ki", "k"], "left_semi").select("src_key"))
+        contested.append(t.join(hot, ["ki", "k"], "left_semi").select("tid"))
     m = reduce(lambda a, b: a.unionByName(b), pairs).distinct()
     hot_src = reduce(lambda a, b: a.unionByName(b), hot_sources).distinct().withColumn("hot", F.lit(True))
     hot_tid = reduce(lambda a, b: a.unionByName(b), contested).distinct().withColumn("contested", F.lit(True))
@@ -128,9 +133,9 @@ def source_users(feed: DataFrame) -> DataFrame:
 
 
 def classify_users(feed: DataFrame, users: DataFrame) -> DataFrame:
-    keys = [(F.col("users_id"), F.col("users_id"))] + [(folded(c), folded(c))
-                                                       for c in ("email", "username", "employee_id")]
-    return classify(source_users(feed), users, "users_id", keys, USER_VALUE_COLUMNS)
+    exact = [(F.col("users_id"), F.col("users_id"))]
+    natural = [(folded(c), folded(c)) for c in ("email", "username", "employee_id")]
+    return classify(source_users(feed), users, "users_id", [exact, natural], USER_VALUE_COLUMNS)
 
 
 def upsert_users(feed: DataFrame, users: DataFrame) -> DataFrame:
@@ -143,8 +148,8 @@ def source_roles(feed: DataFrame) -> DataFrame:
 
 
 def classify_roles(feed: DataFrame, roles: DataFrame) -> DataFrame:
-    keys = [(F.col("roles_id"), F.col("roles_id")), (folded("name"), folded("name"))]
-    return classify(source_roles(feed), roles, "roles_id", keys, ROLE_VALUE_COLUMNS)
+    groups = [[(F.col("roles_id"), F.col("roles_id"))], [(folded("name"), folded("name"))]]
+    return classify(source_roles(feed), roles, "roles_id", groups, ROLE_VALUE_COLUMNS)
 
 
 def upsert_roles(feed: DataFrame, roles: DataFrame) -> DataFrame:
@@ -162,10 +167,11 @@ def source_grants(feed: DataFrame) -> DataFrame:
 
 
 def classify_grants(grants_src: DataFrame, user_roles: DataFrame) -> DataFrame:
+    # The (user, role) pair is written as JSON text so that it stacks with the id key.
     both = F.col("users_id").isNotNull() & F.col("roles_id").isNotNull()
-    pair = F.when(both, F.struct("users_id", "roles_id"))
+    pair = F.when(both, F.to_json(F.array("users_id", "roles_id")))
     keys = [(F.col("user_roles_id"), F.col("user_roles_id")), (pair, pair)]
-    return classify(grants_src, user_roles, "user_roles_id", keys, ("assigned_at", "is_active"))
+    return classify(grants_src, user_roles, "user_roles_id", [keys], ("assigned_at", "is_active"))
 
 
 def upsert_user_roles(feed: DataFrame, user_roles: DataFrame) -> DataFrame:
