@@ -147,3 +147,30 @@ def test_lookup_ignores_case_accents_and_trailing_spaces(spark, world):
     got = {(r.seq, r.users_id, r.matched_email, r.matched_username)
            for r in lookups.users_by_email_or_username(df, users).collect()}
     assert got == {(1, "u1", True, False), (2, "u1", False, True)}
+
+
+def test_rotation_updates_hash_and_revokes_tokens(spark, world):
+    users, grants, roles = world
+    # u1 needs a grant to an existing role to be eligible.
+    grants = grants.unionByName(spark.createDataFrame([("g3", "u1", EMP_ROLE, T0, False)], TABLE_DDL["user_roles"]))
+    rows = [_change(1, "u1", "change_password", target="u1", new_hash="h-1", ok=True),
+            _change(2, "u1", "change_password", target="u1", new_hash="h-2", ok=True),
+            _change(3, "u1", "change_password", target="u1", new_hash="h-3", ok=False),
+            _change(4, "admin", "change_password", target="u1", new_hash="h-4", ok=True),
+            _change(5, "u2", "change_password", target="u2", new_hash="h-5", ok=True)]
+    df = spark.createDataFrame(rows, TABLE_DDL["user_changes"])
+    verdicts = {r.seq: r.verdict for r in changes.rotate_credentials(df, users, grants, roles).collect()}
+    assert verdicts == {1: "changed", 2: "changed", 3: "wrong_password", 4: "forbidden", 5: "not_found"}
+    judged = changes._rotation_verdicts(df, users, grants, roles)
+    rotated = changes.rotated_users(judged)
+    nxt = {r.users_id: r for r in changes.next_users_snapshot(users, rotated=rotated).collect()}
+    assert nxt["u1"].password_hash == "h-2"
+    assert nxt["u1"].updated_at == T0.replace(tzinfo=None) + dt.timedelta(minutes=2)
+    assert nxt["u2"].password_hash == "h"
+    later = T0 + dt.timedelta(days=30)
+    tokens = spark.createDataFrame([(1, "u1", "a" * 64, later, False, T0), (2, "u1", "b" * 64, T0, None, T0),
+                                    (3, "u1", "c" * 64, later, True, T0), (4, "u2", "d" * 64, later, False, T0)],
+                                   TABLE_DDL["refresh_tokens"])
+    next_tokens, changed = changes.revoke_for_users(tokens, rotated)
+    assert sorted(r.id for r in changed.collect()) == [1, 2]
+    assert {r.id: r.is_revoked for r in next_tokens.collect()} == {1: True, 2: True, 3: True, 4: False}
