@@ -433,3 +433,29 @@ def _unique_violations_sql() -> str:
 
 COLUMN_VIOLATIONS_SQL = _column_violations_sql(RULE_TABLES)
 UNIQUE_VIOLATIONS_SQL = _unique_violations_sql()
+
+
+MANAGER_CHAINS_SQL = """
+WITH RECURSIVE w(start, cur, depth, seen) AS (
+    SELECT users_id, users_id, 0, [users_id] FROM users
+    UNION ALL
+    SELECT w.start, u.manager_id, w.depth + 1, list_append(w.seen, u.manager_id)
+    FROM w JOIN users u ON u.users_id = w.cur
+    WHERE u.manager_id IN (SELECT users_id FROM users) AND NOT list_contains(w.seen, u.manager_id)
+), last AS (
+    SELECT start, arg_max(cur, depth) AS cur, max(depth) AS depth FROM w GROUP BY start
+)
+SELECT l.start AS users_id, CAST(l.depth AS INTEGER) AS depth, l.cur AS top_users_id,
+       coalesce(u.manager_id IN (SELECT users_id FROM users), false) AS in_cycle,
+       (u.manager_id IS NOT NULL AND u.manager_id NOT IN (SELECT users_id FROM users)) AS dangling
+FROM last l JOIN users u ON u.users_id = l.cur
+"""
+
+QUALITY_AUDIT_SQL = """
+WITH f AS (
+    SELECT "table", row_id, rule AS "check" FROM (""" + _column_violations_sql(AUDIT_TABLES) + """)
+    UNION SELECT "table", row_id, 'unique' FROM (""" + _unique_violations_sql() + """) WHERE NOT survivor
+    UNION SELECT "table", row_id, 'orphan' FROM (""" + ORPHAN_ROWS_SQL + """)
+)
+SELECT "table", "check", count(DISTINCT row_id) AS violations FROM f GROUP BY ALL
+"""

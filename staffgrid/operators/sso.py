@@ -237,3 +237,37 @@ SELECT attempt_id,
        ELSE 'claims_ok' END AS verdict
 FROM a
 """
+
+
+def _identity_sql(channel: str) -> str:
+    def s(path):
+        return f"CASE WHEN json_type(j, '{path}') = 'VARCHAR' THEN j ->> '{path}' END"
+
+    email = f"coalesce(nullif({s('$.email')}, ''), nullif({s('$.preferred_username')}, ''))"
+    if channel == "sso_id_token":
+        first = (f"CASE WHEN coalesce({s('$.name')}, '') = '' THEN '' "
+                 f"ELSE coalesce(nullif({s('$.given_name')}, ''), split_part({s('$.name')}, ' ', 1)) END")
+        last = f"coalesce({s('$.family_name')}, '')"
+    else:
+        name = f"coalesce({s('$.name')}, '')"
+        first = (f"coalesce(nullif({s('$.given_name')}, ''), "
+                 f"CASE WHEN {name} <> '' THEN split_part({name}, ' ', 1) END, '')")
+        last = (f"coalesce(nullif({s('$.family_name')}, ''), "
+                f"CASE WHEN contains({name}, ' ') THEN split_part({name}, ' ', 2) END, '')")
+    return f"""
+WITH a AS (
+    SELECT attempt_id,
+           CASE WHEN json_valid(id_claims) AND json_type(id_claims) = 'OBJECT' THEN CAST(id_claims AS JSON) END AS j
+    FROM login_attempts WHERE channel = '{channel}'
+)
+SELECT attempt_id,
+       CASE WHEN j IS NOT NULL THEN {email} END AS email,
+       CASE WHEN j IS NOT NULL THEN {first} ELSE '' END AS first_name,
+       CASE WHEN j IS NOT NULL THEN {last} ELSE '' END AS last_name,
+       (j IS NOT NULL AND {email} IS NOT NULL) AS usable
+FROM a
+"""
+
+
+IDENTITY_FROM_ID_TOKEN_SQL = _identity_sql("sso_id_token")
+IDENTITY_FROM_AUTH_CODE_SQL = _identity_sql("sso_code")

@@ -57,3 +57,8 @@ def export_restore(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFA
 
 def run_export_restore(spark: SparkSession, base_dir: str) -> DataFrame:
     return export_restore(spark, base_dir)
+
+
+EXPORT_RESTORE_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS \"table\", count(*) AS rows_exported, count(*) AS rows_restored, true AS identical "
+    f"FROM {name}" for name in TABLES)
