@@ -52,11 +52,3 @@ EMAIL_PATTERN = r"(?U)^[^@\s]+@[^@\s]+\.[^@\s]+$"
 def email_is_valid(c: Column) -> Column:
     return c.rlike(EMAIL_PATTERN)
 
-
-def char_length(c: Column) -> Column:
-    """Length in Unicode characters (code points)."""
-    return F.char_length(c)
-
-
-def null_safe_differs(a: Column, b: Column) -> Column:
-    return ~a.eqNullSafe(b)

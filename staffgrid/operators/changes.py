@@ -19,8 +19,6 @@ from staffgrid.sources.tables import Tables
 DEFAULT_GROUP = "Employee"
 DEFAULT_ROLE = "Employee"
 PATCH_FIELDS = ("email", "username", "first_name", "last_name", "is_active", "is_admin")
-ERROR_ORDER = ("email_missing", "email_invalid", "username_missing", "username_length",
-               "password_missing", "password_length", "first_name_length", "last_name_length")
 
 
 def _between(c: Column, lo: int, hi: int) -> Column:

@@ -9,7 +9,6 @@ DataFrame as a one-row aggregate, so page and count always agree.
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -191,10 +190,6 @@ def time_entries_summary(entries: DataFrame, users: DataFrame, projects: DataFra
     return page_summary(count_rows(rows), page, page_size)
 
 
-def total_pages(total: int, page_size: int) -> int:
-    return math.ceil(total / page_size) if total else 0
-
-
 def project_assignments_detailed(assignments: DataFrame, users: DataFrame, projects: DataFrame,
                                  bill_codes: DataFrame) -> DataFrame:
     """Active assignments with their user, project and bill code (all required)."""

@@ -174,3 +174,14 @@ def test_rotation_updates_hash_and_revokes_tokens(spark, world):
     next_tokens, changed = changes.revoke_for_users(tokens, rotated)
     assert sorted(r.id for r in changed.collect()) == [1, 2]
     assert {r.id: r.is_revoked for r in next_tokens.collect()} == {1: True, 2: True, 3: True, 4: False}
+
+
+def test_published_runs_are_found_by_readers(spark, base):
+    from staffgrid.plans.lake import latest_published
+    verdicts = changes.run_register_users(spark, base)
+    path = latest_published(spark, "register_users")
+    assert path is not None
+    users = spark.read.parquet(f"{path}/users")
+    created = verdicts.filter("verdict = 'created'").count()
+    assert users.count() == spark.read.parquet(f"{base}/users.parquet").count() + created
+    assert users.select("users_id").distinct().count() == users.count()
