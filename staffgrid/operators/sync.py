@@ -520,3 +520,21 @@ WHERE x.action = 'update'
 """
 
 ROUTE_BY_APP_SQL = "SELECT DISTINCT users_id, 'timesheet_database' AS target_db FROM directory_feed"
+
+DIRECTORY_SYNC_SQL = f"""
+WITH cu AS ({UPSERT_USERS_SQL}), cr AS ({UPSERT_ROLES_SQL}), cg AS ({UPSERT_USER_ROLES_SQL}),
+summary AS ({SYNC_SUMMARY_SQL}),
+next_users AS (SELECT users_id FROM users UNION SELECT users_id FROM cu WHERE action = 'insert'),
+next_roles AS (SELECT roles_id FROM roles UNION SELECT roles_id FROM cr WHERE action = 'insert'),
+next_grants AS (
+    SELECT users_id, roles_id FROM user_roles
+    UNION ALL SELECT users_id, roles_id FROM cg WHERE action = 'insert'
+),
+ok AS (
+    SELECT (SELECT sum(conflicts) FROM summary) = 0
+       AND NOT EXISTS (SELECT 1 FROM next_grants g
+                       WHERE g.users_id NOT IN (SELECT users_id FROM next_users)
+                          OR g.roles_id NOT IN (SELECT roles_id FROM next_roles)) AS published
+)
+SELECT summary.*, ok.published FROM summary, ok
+"""
