@@ -198,3 +198,23 @@ def test_listing_summaries(spark):
     assert listing.paginate(t.users, page_size=500).count() == 100
     past = listing.list_users(t.users, page=1000)
     assert past.count() == 0
+
+
+def test_clean_sync_publishes_and_conflicting_sync_does_not(spark):
+    from staffgrid.plans.lake import latest_published
+    role = ("r1", "Employee", None, "{}", True, T0, T0)
+    grant = ("g1", T0, True, dict(zip(("roles_id", "name", "description", "permissions", "is_active",
+                                       "created_at", "updated_at"), role)))
+    users = spark.createDataFrame([_user("t1", "a@x.io", "alpha")], TABLE_DDL["users"])
+    roles = spark.createDataFrame([role], TABLE_DDL["roles"])
+    grants = spark.createDataFrame([], TABLE_DDL["user_roles"])
+    feed = spark.createDataFrame([_feed_row(_user("s1", "new@x.io", "newbie"), [grant])], TABLE_DDL["directory_feed"])
+    summary, run = sync.directory_sync(spark, feed, users, grants, roles, app_name="organization_setup")
+    got = {r.table: (r.inserted, r.updated, r.unchanged, r.conflicts, r.published) for r in summary.collect()}
+    assert got == {"users": (1, 0, 0, 0, True), "roles": (0, 0, 1, 0, True), "user_roles": (1, 0, 0, 0, True)}
+    assert latest_published(spark, "directory_sync/organization_setup_database") == run.path
+    clash = spark.createDataFrame([_feed_row(_user("s1", "a@x.io", "x1")), _feed_row(_user("s2", "A@x.io", "x2"))],
+                                  TABLE_DDL["directory_feed"])
+    summary2, run2 = sync.directory_sync(spark, clash, users, grants, roles, app_name="organization_setup")
+    assert {r.published for r in summary2.collect()} == {False}
+    assert latest_published(spark, "directory_sync/organization_setup_database") == run.path
