@@ -18,7 +18,7 @@ _BLOCK = 64
 _SEGMENT = r"^[A-Za-z0-9_-]*$"
 
 
-def _key_blocks(key: str) -> tuple[bytes, bytes]:
+def hmac_key_blocks(key: str) -> tuple[bytes, bytes]:
     raw = key.encode("utf-8")
     if len(raw) > _BLOCK:
         raw = hashlib.sha256(raw).digest()
@@ -34,7 +34,7 @@ def hmac_sha256_hex(message: Column, key: str) -> Column:
     The padded key blocks become binary literals in the plan, so plans and event
     logs of jobs using a real key must be protected like the key itself.
     """
-    inner, outer = _key_blocks(key)
+    inner, outer = hmac_key_blocks(key)
     inner_digest = F.unhex(F.sha2(F.concat(F.lit(inner), F.encode(message, "UTF-8")), 256))
     return F.sha2(F.concat(F.lit(outer), inner_digest), 256)
 

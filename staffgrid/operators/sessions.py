@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffgrid.functions.text import folded, sha256_hex
-from staffgrid.functions.tokens import with_decoded_token
+from staffgrid.functions.tokens import hmac_key_blocks, with_decoded_token
 from staffgrid.operators.changes import next_users_snapshot
 from staffgrid.operators.directory import is_true, role_names_per_user, user_with_role
 from staffgrid.plans.lake import Run
@@ -579,3 +579,133 @@ SELECT ok.attempt_id,
        ok.ts + INTERVAL 7 DAY AS expires_at, false AS is_revoked, ok.ts AS created_at
 FROM ok
 """
+
+
+def _b64_sql(seg: str) -> str:
+    """DuckDB: bytes of a base64url segment without padding, else null."""
+    std = f"replace(replace({seg}, '-', '+'), '_', '/')"
+    return (f"CASE WHEN regexp_full_match({seg}, '[A-Za-z0-9_-]*') AND length({seg}) % 4 <> 1 "
+            f"THEN try(from_base64(rpad({std}, CAST(ceil(length({seg}) / 4.0) * 4 AS INTEGER), '='))) END")
+
+
+def _decoded_tokens_sql(requests_sql: str, token: str, key: str) -> str:
+    """DuckDB: request_id, ts plus token fields (well_formed, well_signed, typ, sub, sub_text, exp)."""
+    inner, outer = hmac_key_blocks(key)
+    return f"""
+    SELECT request_id, ts, tok,
+           coalesce(three AND hj IS NOT NULL AND pj IS NOT NULL AND sb IS NOT NULL, false) AS well_formed,
+           coalesce(three AND hj IS NOT NULL AND pj IS NOT NULL AND sb IS NOT NULL
+                    AND lower(hex(sb)) = sha256(unhex('{outer.hex()}') || unhex(sha256(
+                        unhex('{inner.hex()}') || CAST(h64 || '.' || p64 AS BLOB)))), false) AS well_signed,
+           CASE WHEN json_type(pj, '$.type') = 'VARCHAR' THEN pj ->> '$.type' END AS typ,
+           CASE WHEN json_type(pj, '$.sub') = 'VARCHAR' THEN pj ->> '$.sub' END AS sub,
+           pj ->> '$.sub' AS sub_text,
+           CASE WHEN json_type(pj, '$.exp') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                THEN CAST(pj ->> '$.exp' AS DOUBLE) END AS exp
+    FROM (
+        SELECT *,
+               CASE WHEN try(json_type(ht)) = 'OBJECT' THEN try(CAST(ht AS JSON)) END AS hj,
+               CASE WHEN try(json_type(pt)) = 'OBJECT' THEN try(CAST(pt AS JSON)) END AS pj
+        FROM (SELECT *, try(decode(hb)) AS ht, try(decode(pb)) AS pt FROM (
+            SELECT *, {_b64_sql('h64')} AS hb, {_b64_sql('p64')} AS pb, {_b64_sql('s64')} AS sb
+            FROM (
+                SELECT request_id, ts, {token} AS tok, len(string_split({token}, '.')) = 3 AS three,
+                       string_split({token}, '.')[1] AS h64, string_split({token}, '.')[2] AS p64,
+                       string_split({token}, '.')[3] AS s64
+                FROM ({requests_sql})
+            )
+        ))
+    )"""
+
+
+def _local_verdicts_sql(key: str) -> str:
+    decoded = _decoded_tokens_sql(
+        "SELECT DISTINCT request_id, ts, bearer_token FROM request_log WHERE bearer_token IS NOT NULL",
+        "bearer_token", key)
+    return f"""
+    SELECT request_id,
+           CASE WHEN NOT well_formed THEN 'malformed'
+                WHEN NOT well_signed THEN 'bad_signature'
+                WHEN typ IS DISTINCT FROM 'access' THEN 'wrong_type'
+                WHEN exp IS NULL THEN 'no_exp'
+                WHEN epoch_us(ts) / 1000000.0 > exp THEN 'expired'
+                ELSE 'valid' END AS verdict,
+           sub_text
+    FROM ({decoded})"""
+
+
+AUDIT_LOCAL_TOKENS_SQL = f"""
+SELECT request_id, verdict, CASE WHEN verdict = 'valid' THEN sub_text END AS subject
+FROM ({_local_verdicts_sql(SAMPLE_SIGNING_KEY)})
+"""
+
+_USERS_WITH_ROLE_SQL = """
+    SELECT DISTINCT u.users_id FROM users u JOIN user_roles ur ON ur.users_id = u.users_id
+    JOIN roles r ON r.roles_id = ur.roles_id WHERE u.is_active"""
+
+RESOLVE_PRINCIPALS_SQL = f"""
+SELECT request_id,
+       CASE WHEN verdict = 'valid' AND sub_text IN ({_USERS_WITH_ROLE_SQL}) THEN sub_text END AS users_id,
+       CASE WHEN verdict <> 'valid' THEN 'invalid_token'
+            WHEN sub_text IN ({_USERS_WITH_ROLE_SQL}) THEN 'ok' ELSE 'unknown_user' END AS verdict
+FROM ({_local_verdicts_sql(SAMPLE_SIGNING_KEY)})
+"""
+
+REQUEST_AUTH_AUDIT_SQL = f"""
+WITH r AS (SELECT DISTINCT request_id, ts, client_addr, path FROM request_log),
+p AS ({RESOLVE_PRINCIPALS_SQL}),
+a AS ({AUDIT_LOCAL_TOKENS_SQL})
+SELECT r.request_id, r.ts, r.client_addr, r.path, coalesce(a.verdict, 'none') AS token_verdict,
+       coalesce(p.verdict, 'anonymous') AS principal_verdict, p.users_id
+FROM r LEFT JOIN a USING (request_id) LEFT JOIN p USING (request_id)
+"""
+
+_REFRESH_DECODED_SQL = _decoded_tokens_sql(
+    "SELECT DISTINCT request_id, ts, refresh_token FROM request_log "
+    "WHERE path = '/api/v1/auth/refresh' AND refresh_token IS NOT NULL", "refresh_token", SAMPLE_SIGNING_KEY)
+
+_ROLES_SQL = """
+    SELECT ur.users_id, string_agg(r.name, ',' ORDER BY r.name) AS roles,
+           bool_or(lower(r.name) LIKE '%admin%') AS adm
+    FROM user_roles ur JOIN roles r ON r.roles_id = ur.roles_id
+    WHERE ur.is_active AND r.is_active GROUP BY ur.users_id"""
+
+
+def _refresh_valid_sql(extra: str = "") -> str:
+    return f"""
+    SELECT d.request_id, d.ts, sha256(d.tok) AS h,
+           coalesce(d.well_signed AND d.typ = 'refresh' AND d.sub IS NOT NULL AND d.exp >= epoch_us(d.ts) / 1000000.0
+               AND EXISTS (SELECT 1 FROM refresh_tokens t WHERE t.token_hash = sha256(d.tok) AND t.user_id = d.sub
+                           AND t.is_revoked = false AND t.expires_at > d.ts)
+               AND d.sub IN (SELECT users_id FROM users WHERE is_active) {extra}, false) AS valid,
+           d.sub
+    FROM ({_REFRESH_DECODED_SQL}) d"""
+
+
+VALID_REFRESH_TOKENS_SQL = f"""
+SELECT v.request_id, v.valid, CASE WHEN v.valid THEN v.sub END AS users_id,
+       CASE WHEN v.valid THEN g.roles END AS roles,
+       CASE WHEN v.valid THEN coalesce(g.adm, false) END AS is_admin
+FROM ({_refresh_valid_sql()}) v LEFT JOIN ({_ROLES_SQL}) g ON g.users_id = v.sub
+"""
+
+REFRESH_AND_LOGOUT_SQL = f"""
+WITH lo AS (
+    SELECT DISTINCT request_id, ts, sha256(refresh_token) AS h FROM request_log
+    WHERE path = '/api/v1/auth/logout' AND refresh_token IS NOT NULL
+), first_lo AS (SELECT h, min((ts, request_id)) AS f FROM lo GROUP BY h),
+rv AS ({_refresh_valid_sql()})
+SELECT rv.request_id, 'refresh' AS kind,
+       CASE WHEN rv.valid AND NOT EXISTS (SELECT 1 FROM first_lo WHERE first_lo.h = rv.h
+                                          AND first_lo.f < (rv.ts, rv.request_id)) THEN 'valid' ELSE 'invalid' END
+           AS verdict,
+       CASE WHEN rv.valid AND NOT EXISTS (SELECT 1 FROM first_lo WHERE first_lo.h = rv.h
+                                          AND first_lo.f < (rv.ts, rv.request_id)) THEN rv.sub END AS users_id
+FROM rv
+UNION ALL
+SELECT lo.request_id, 'logout',
+       CASE WHEN (lo.ts, lo.request_id) = f.f AND lo.h IN (SELECT token_hash FROM refresh_tokens
+                                                          WHERE NOT coalesce(is_revoked, false))
+            THEN 'revoked' ELSE 'no_change' END, NULL
+FROM lo JOIN first_lo f USING (h)
+"""
