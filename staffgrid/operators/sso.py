@@ -271,3 +271,67 @@ FROM a
 
 IDENTITY_FROM_ID_TOKEN_SQL = _identity_sql("sso_id_token")
 IDENTITY_FROM_AUTH_CODE_SQL = _identity_sql("sso_code")
+
+_FOLD_SQL = "lower(strip_accents(rtrim({})))"
+
+PROVISION_SSO_USERS_SQL = """
+WITH cv AS (""" + AUDIT_SSO_CLAIMS_SQL + """),
+ident AS (SELECT * FROM (""" + IDENTITY_FROM_ID_TOKEN_SQL + """) UNION ALL
+           SELECT * FROM (""" + IDENTITY_FROM_AUTH_CODE_SQL + """)),
+acc AS (
+    SELECT a.attempt_id, a.ts, i.email
+    FROM login_attempts a JOIN cv USING (attempt_id) JOIN ident i USING (attempt_id)
+    WHERE cv.verdict = 'claims_ok' AND i.email IS NOT NULL
+),
+idx AS (
+    SELECT """ + _FOLD_SQL.format("email") + """ AS k, users_id, is_active FROM users
+    UNION ALL SELECT """ + _FOLD_SQL.format("username") + """, users_id, is_active FROM users
+),
+m AS (
+    SELECT acc.attempt_id, min(idx.users_id) FILTER (WHERE idx.is_active) AS active_id, count(*) AS n
+    FROM acc JOIN idx ON idx.k = """ + _FOLD_SQL.format("acc.email") + """
+    GROUP BY acc.attempt_id
+),
+f AS (
+    SELECT """ + _FOLD_SQL.format("email") + """ AS k, min((ts, attempt_id)) AS first,
+           arg_min(email, (ts, attempt_id)) AS first_email
+    FROM acc WHERE attempt_id NOT IN (SELECT attempt_id FROM m) GROUP BY 1
+),
+v AS (
+    SELECT acc.attempt_id,
+           CASE WHEN m.active_id IS NOT NULL THEN 'existing'
+                WHEN m.n IS NOT NULL THEN 'blocked_inactive'
+                WHEN (acc.ts, acc.attempt_id) = f.first THEN 'created' ELSE 'existing' END AS verdict,
+           CASE WHEN m.active_id IS NOT NULL THEN m.active_id
+                WHEN m.n IS NOT NULL THEN NULL
+                ELSE sha256('users|' || lower(trim(f.first_email))) END AS id_or_hash,
+           m.active_id IS NULL AND m.n IS NULL AS fresh
+    FROM acc LEFT JOIN m USING (attempt_id) LEFT JOIN f ON f.k = """ + _FOLD_SQL.format("acc.email") + """
+)
+SELECT attempt_id, verdict,
+       CASE WHEN fresh THEN substr(id_or_hash, 1, 8) || '-' || substr(id_or_hash, 9, 4) || '-' ||
+                            substr(id_or_hash, 13, 4) || '-' || substr(id_or_hash, 17, 4) || '-' ||
+                            substr(id_or_hash, 21, 12)
+            ELSE id_or_hash END AS users_id
+FROM v
+"""
+
+SSO_LOGIN_BATCH_SQL = """
+WITH cv AS (""" + AUDIT_SSO_CLAIMS_SQL + """),
+ident AS (SELECT * FROM (""" + IDENTITY_FROM_ID_TOKEN_SQL + """) UNION ALL
+           SELECT * FROM (""" + IDENTITY_FROM_AUTH_CODE_SQL + """)),
+prov AS (""" + PROVISION_SSO_USERS_SQL + """),
+j AS (
+    SELECT a.attempt_id, a.ts, cv.verdict AS claims_verdict,
+           CASE WHEN cv.verdict <> 'claims_ok' THEN cv.verdict
+                WHEN i.email IS NULL THEN 'no_email' ELSE p.verdict END AS verdict,
+           p.users_id
+    FROM login_attempts a JOIN cv USING (attempt_id) JOIN ident i USING (attempt_id)
+    LEFT JOIN prov p USING (attempt_id)
+)
+SELECT attempt_id, claims_verdict, verdict,
+       CASE WHEN verdict IN ('existing', 'created') THEN users_id END AS users_id,
+       CASE WHEN verdict IN ('existing', 'created') THEN ts + INTERVAL 1 DAY END AS access_expires_at,
+       CASE WHEN verdict IN ('existing', 'created') THEN ts + INTERVAL 7 DAY END AS refresh_expires_at
+FROM j
+"""
