@@ -16,6 +16,9 @@ from staffgrid.sources.tables import Tables
 HEALTH_PATH = "/api/v1/health"
 LIMIT_PER_WINDOW = 10
 WINDOW_SECONDS = 60
+# Time slices per rate-limit window used to rank requests without sorting a whole
+# window in one task (60 ms slices for one-minute windows).
+SUB_BUCKETS = 1000
 TOP_CLIENTS = 20
 # DataSketches HLL with 2^14 registers: about 0.8% standard error, exact in its
 # list and set modes for small cardinalities.
@@ -34,21 +37,33 @@ def window_start(ts: Column, seconds: int = WINDOW_SECONDS) -> Column:
 
 
 def rate_limit_verdicts(log: DataFrame, path: str | None = HEALTH_PATH, limit: int = LIMIT_PER_WINDOW,
-                        seconds: int = WINDOW_SECONDS) -> DataFrame:
+                        seconds: int = WINDOW_SECONDS, sub_buckets: int = SUB_BUCKETS) -> DataFrame:
     """Rank requests per (client, window) by (ts, request_id); over the limit is throttled.
 
-    The window spec partitions by client and window, so even a client sending a
-    large share of all requests spreads over many small partitions.
+    Each window is cut into ``sub_buckets`` equal time slices. Rows are shuffled
+    once on (client, window, slice), which also serves the de-duplication
+    (copies of a request share its slice) and numbers rows inside each slice. A
+    running sum over the per-slice counts (at most ``sub_buckets`` rows per
+    window) gives each slice its offset, so the exact rank never needs one task
+    to sort a whole window, even for a client flooding a single minute.
     """
     reqs = log if path is None else log.filter(F.col("path") == path)
-    # Copies of a request share its client and window, so one shuffle on
-    # (client, window) serves both the de-duplication and the ranking window.
-    keyed = (reqs.select("request_id", "ts", "client_addr")
-             .withColumn("window_start", window_start(F.col("ts"), seconds))
-             .repartition("client_addr", "window_start")
-             .dropDuplicates(["client_addr", "window_start", "request_id"]))
-    w = Window.partitionBy("client_addr", "window_start").orderBy("ts", "request_id")
-    ranked = keyed.withColumn("rank", F.row_number().over(w).cast("bigint"))
+    micros = F.unix_micros("ts")
+    width = seconds * 1_000_000
+    start = micros - F.pmod(micros, F.lit(width))
+    keys = ["client_addr", "window_start", "slice"]
+    keyed = (reqs.select("request_id", "ts", "client_addr",
+                         F.timestamp_micros(start).alias("window_start"),
+                         F.floor((micros - start) * sub_buckets / width).cast("int").alias("slice"))
+             .repartition(*keys)
+             .dropDuplicates([*keys, "request_id"]))
+    local = keyed.withColumn("local_rank", F.row_number().over(
+        Window.partitionBy(*keys).orderBy("ts", "request_id")))
+    counts = keyed.groupBy(*keys).agg(F.count("*").alias("n"))
+    running = Window.partitionBy("client_addr", "window_start").orderBy("slice") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = counts.select(*keys, (F.sum("n").over(running) - F.col("n")).alias("offset"))
+    ranked = local.join(offsets, keys).withColumn("rank", (F.col("offset") + F.col("local_rank")).cast("bigint"))
     return ranked.select("request_id", "client_addr", "window_start", "rank",
                          F.when(F.col("rank") <= limit, "allowed").otherwise("throttled").alias("verdict"))
 

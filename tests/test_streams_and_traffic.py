@@ -106,3 +106,25 @@ def test_latency_quantiles_rank_rule(spark):
             else:
                 lo, hi = lat[max(0, math.floor(q * n - 0.01 * n) - 1)], lat[min(n - 1, math.ceil(q * n + 0.01 * n) - 1)]
                 assert lo * 0.95 <= value <= hi * 1.05
+
+
+def test_rate_limit_ranks_a_flooded_minute_exactly(spark):
+    import datetime as dt
+    import random
+    from staffgrid.schemas import TABLE_DDL
+    # Made-up log: one client floods a single minute, with timestamp ties and repeated deliveries.
+    rng = random.Random(7)
+    t0 = dt.datetime(2024, 1, 3, 10, 15, tzinfo=dt.timezone.utc)
+    rows = []
+    for rid in range(3000):
+        ts = t0 + dt.timedelta(microseconds=rng.randrange(0, 60_000_000, 1000))
+        rows.append((rid, ts, ts, "203.0.113.9", "GET", "/api/v1/health", 200, 3, None, None, None))
+    rows += rows[:50]
+    rows.append((99999, t0 + dt.timedelta(seconds=61), t0, "203.0.113.9", "GET", "/api/v1/health", 200, 3,
+                 None, None, None))
+    log = spark.createDataFrame(rows, TABLE_DDL["request_log"])
+    got = {r.request_id: (r.rank, r.verdict) for r in traffic.rate_limit_verdicts(log).collect()}
+    first_minute = sorted({(r[1], r[0]) for r in rows if r[0] != 99999})
+    want = {rid: (i + 1, "allowed" if i < 10 else "throttled") for i, (_, rid) in enumerate(first_minute)}
+    want[99999] = (1, "allowed")
+    assert got == want
