@@ -8,6 +8,8 @@ multiply rows); logouts become a revocation list applied by hash.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -161,6 +163,26 @@ def login_sessions(attempts, users) -> DataFrame:
         F.when(ok, plus_days("ts", REFRESH_DAYS)).alias("refresh_expires_at"))
 
 
+def stale_sessions(users: DataFrame, tokens: DataFrame, as_of: dt.datetime, max_idle_days: int = 30) -> DataFrame:
+    """Live refresh tokens (not revoked, expiring after ``as_of``) that a clean-up should revoke.
+
+    reason, first that applies: 'unknown_user' (no users row), 'inactive_user'
+    (is_active not true), 'never_logged_in' (no last login), 'idle' (last login
+    more than ``max_idle_days`` days before ``as_of``). Other live tokens are kept
+    and not returned.
+    """
+    as_of_ts = F.lit(as_of).cast("timestamp")
+    live = tokens.filter(~is_true("is_revoked") & (F.col("expires_at") > as_of_ts))
+    who = users.select(F.col("users_id").alias("user_id"), "is_active", "last_login", F.lit(True).alias("known"))
+    j = live.join(who, "user_id", "left")
+    reason = (F.when(~is_true("known"), "unknown_user")
+              .when(~is_true("is_active"), "inactive_user")
+              .when(F.col("last_login").isNull(), "never_logged_in")
+              .when(F.col("last_login") < as_of_ts - F.make_dt_interval(F.lit(max_idle_days)), "idle"))
+    return (j.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+            .select("id", "user_id", "expires_at", "last_login", "reason"))
+
+
 # Presented tokens ----------------------------------------------------------------------------
 
 def token_fingerprints(log: DataFrame) -> DataFrame:
@@ -379,6 +401,11 @@ def run_login_sessions(spark, base_dir: str) -> DataFrame:
     return verdicts
 
 
+def run_stale_sessions(spark, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return stale_sessions(t.users, t.refresh_tokens, dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc))
+
+
 def run_token_fingerprints(spark, base_dir: str) -> DataFrame:
     return token_fingerprints(Tables(spark, base_dir).request_log)
 
@@ -709,3 +736,15 @@ SELECT lo.request_id, 'logout',
             THEN 'revoked' ELSE 'no_change' END, NULL
 FROM lo JOIN first_lo f USING (h)
 """
+
+STALE_SESSIONS_SQL = """
+SELECT t.id, t.user_id, t.expires_at, u.last_login,
+       CASE WHEN u.users_id IS NULL THEN 'unknown_user'
+            WHEN NOT coalesce(u.is_active, false) THEN 'inactive_user'
+            WHEN u.last_login IS NULL THEN 'never_logged_in'
+            ELSE 'idle' END AS reason
+FROM refresh_tokens t LEFT JOIN users u ON u.users_id = t.user_id
+WHERE NOT coalesce(t.is_revoked, false) AND t.expires_at > TIMESTAMPTZ '2024-03-01 00:00:00+00'
+  AND (u.users_id IS NULL OR NOT coalesce(u.is_active, false) OR u.last_login IS NULL
+       OR u.last_login < TIMESTAMPTZ '2024-03-01 00:00:00+00' - INTERVAL 30 DAY)
+"""
