@@ -258,6 +258,30 @@ def project_weekly_hours(entries: DataFrame, projects: DataFrame) -> DataFrame:
                     .cast("decimal(15,2)").alias("hours_pending")))
 
 
+def approval_latency(entries: DataFrame) -> DataFrame:
+    """Per approver and week of approval: how fast approved entries were approved.
+
+    Entries count once per id; only approved entries (status compared trimmed and
+    lower-cased) with an approver, a submission and an approval time are used.
+    Latency is approved_at - submitted_at in hours; approvals stamped before the
+    submission are counted as ``early_approvals`` and left out of the latency
+    figures.
+    """
+    approved = (entries.dropDuplicates(["id"])
+                .filter((F.lower(F.trim("status")) == "approved") & F.col("approved_by").isNotNull()
+                        & F.col("submitted_at").isNotNull() & F.col("approved_at").isNotNull()))
+    hours = (F.unix_micros("approved_at") - F.unix_micros("submitted_at")) / F.lit(3_600_000_000.0)
+    day = F.to_date("approved_at")
+    rows = approved.select("approved_by", F.date_sub(day, (F.dayofweek(day) + 5) % 7).alias("week_start"),
+                           hours.alias("h"))
+    on_time = F.col("h") >= 0
+    return rows.groupBy("approved_by", "week_start").agg(
+        F.count("*").alias("approvals"),
+        F.count_if(~on_time).alias("early_approvals"),
+        F.avg(F.when(on_time, F.col("h"))).alias("avg_hours"),
+        F.max(F.when(on_time, F.col("h"))).alias("max_hours"))
+
+
 # Jobs over a folder of tables -------------------------------------------------------------
 
 def run_user_search(spark, base_dir: str, term: str | None = DEFAULT_TERM,
@@ -311,6 +335,10 @@ def run_project_weekly_hours(spark, base_dir: str) -> DataFrame:
     return project_weekly_hours(t.timesheet_entries, t.projects)
 
 
+def run_approval_latency(spark, base_dir: str) -> DataFrame:
+    return approval_latency(Tables(spark, base_dir).timesheet_entries)
+
+
 def run_weekly_timesheet_rollup(spark, base_dir: str) -> DataFrame:
     return weekly_timesheet_rollup(Tables(spark, base_dir).timesheet_entries)
 
@@ -433,3 +461,20 @@ SELECT w.project_id, p.name AS project_name, w.week_start, w.entries, w.users, w
        CAST(w.hours_total - w.hours_approved - w.hours_rejected AS DECIMAL(15,2)) AS hours_pending
 FROM w LEFT JOIN projects p ON p.projects_id = w.project_id
 """
+
+APPROVAL_LATENCY_SQL = """
+WITH e AS (
+    SELECT DISTINCT * FROM timesheet_entries
+    WHERE lower(trim(status)) = 'approved' AND approved_by IS NOT NULL
+      AND submitted_at IS NOT NULL AND approved_at IS NOT NULL
+), d AS (
+    SELECT approved_by,
+           CAST(CAST(approved_at AS DATE) - (isodow(CAST(approved_at AS DATE)) - 1) * INTERVAL 1 DAY AS DATE)
+               AS week_start,
+           (epoch_us(approved_at) - epoch_us(submitted_at)) / 3600000000.0 AS h
+    FROM e
+)
+SELECT approved_by, week_start, count(*) AS approvals, count(*) FILTER (WHERE h < 0) AS early_approvals,
+       avg(h) FILTER (WHERE h >= 0) AS avg_hours, max(h) FILTER (WHERE h >= 0) AS max_hours
+FROM d GROUP BY ALL
+"""
