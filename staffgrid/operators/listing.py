@@ -282,6 +282,33 @@ def approval_latency(entries: DataFrame) -> DataFrame:
         F.max(F.when(on_time, F.col("h"))).alias("max_hours"))
 
 
+def assignment_hours_mismatch(entries: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Time entries booked without an active assignment of the user to the project on that day.
+
+    An assignment covers an entry when user and project match, its flag is true
+    and the work date lies within its start and end dates (a missing date leaves
+    that side open). reason: 'no_assignment' when the user has no assignment to
+    the project at all, 'inactive_assignment' when none of them is active,
+    otherwise 'outside_dates'. Entries count once per id; entries without a work
+    date are left out.
+    """
+    rows = entries.dropDuplicates(["id"]).filter(F.col("work_date").isNotNull()).select(
+        "id", "user_id", "project_id", "work_date", "hours_worked")
+    a = assignments.select(F.col("pa_users_id").alias("a_user"), F.col("projects_id").alias("a_project"),
+                           F.col("start_date").alias("a_start"), F.col("end_date").alias("a_end"),
+                           is_true("is_active").alias("a_active"))
+    covering = ((rows["user_id"] == a["a_user"]) & (rows["project_id"] == a["a_project"]) & a["a_active"]
+                & (a["a_start"].isNull() | (a["a_start"] <= rows["work_date"]))
+                & (a["a_end"].isNull() | (a["a_end"] >= rows["work_date"])))
+    uncovered = rows.join(a, covering, "left_anti")
+    per_pair = a.groupBy("a_user", "a_project").agg(F.bool_or("a_active").alias("any_active"))
+    j = uncovered.join(per_pair, (uncovered["user_id"] == per_pair["a_user"])
+                       & (uncovered["project_id"] == per_pair["a_project"]), "left")
+    reason = (F.when(F.col("any_active").isNull(), "no_assignment")
+              .when(~F.col("any_active"), "inactive_assignment").otherwise("outside_dates"))
+    return j.select("id", "user_id", "project_id", "work_date", "hours_worked", reason.alias("reason"))
+
+
 # Jobs over a folder of tables -------------------------------------------------------------
 
 def run_user_search(spark, base_dir: str, term: str | None = DEFAULT_TERM,
@@ -339,6 +366,11 @@ def run_approval_latency(spark, base_dir: str) -> DataFrame:
     return approval_latency(Tables(spark, base_dir).timesheet_entries)
 
 
+def run_assignment_hours_mismatch(spark, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return assignment_hours_mismatch(t.timesheet_entries, t.project_assignments)
+
+
 def run_weekly_timesheet_rollup(spark, base_dir: str) -> DataFrame:
     return weekly_timesheet_rollup(Tables(spark, base_dir).timesheet_entries)
 
@@ -478,3 +510,23 @@ SELECT approved_by, week_start, count(*) AS approvals, count(*) FILTER (WHERE h
        avg(h) FILTER (WHERE h >= 0) AS avg_hours, max(h) FILTER (WHERE h >= 0) AS max_hours
 FROM d GROUP BY ALL
 """
+
+ASSIGNMENT_HOURS_MISMATCH_SQL = """
+WITH e AS (
+    SELECT DISTINCT id, user_id, project_id, work_date, hours_worked FROM timesheet_entries
+    WHERE work_date IS NOT NULL
+)
+SELECT e.*,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM project_assignments a
+                             WHERE a.pa_users_id = e.user_id AND a.projects_id = e.project_id) THEN 'no_assignment'
+            WHEN NOT EXISTS (SELECT 1 FROM project_assignments a
+                             WHERE a.pa_users_id = e.user_id AND a.projects_id = e.project_id AND a.is_active)
+                 THEN 'inactive_assignment'
+            ELSE 'outside_dates' END AS reason
+FROM e
+WHERE NOT EXISTS (
+    SELECT 1 FROM project_assignments a
+    WHERE a.pa_users_id = e.user_id AND a.projects_id = e.project_id AND a.is_active
+      AND (a.start_date IS NULL OR a.start_date <= e.work_date)
+      AND (a.end_date IS NULL OR a.end_date >= e.work_date))
+"""
