@@ -218,3 +218,12 @@ def test_clean_sync_publishes_and_conflicting_sync_does_not(spark):
     summary2, run2 = sync.directory_sync(spark, clash, users, grants, roles, app_name="organization_setup")
     assert {r.published for r in summary2.collect()} == {False}
     assert latest_published(spark, "directory_sync/organization_setup_database") == run.path
+
+
+def test_routed_rows_land_under_their_database_folder(spark, tmp_path):
+    import os
+    from staffgrid.plans.lake import latest_published
+    out = sync.run_route_by_app(spark, data_dir("sf0.001"), app_name="organization_setup")
+    assert {r.target_db for r in out.select("target_db").distinct().collect()} == {"organization_setup_database"}
+    path = latest_published(spark, "route_by_app")
+    assert os.path.isdir(os.path.join(path, "routed", "target_db=organization_setup_database"))
