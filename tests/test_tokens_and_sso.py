@@ -297,3 +297,15 @@ def test_provisioning_matches_python(spark, scale):
            for r in sso.provision_sso_users(spark.read.parquet(f"{base}/login_attempts.parquet"),
                                             spark.read.parquet(f"{base}/users.parquet")).collect()}
     assert got == want
+
+
+def test_auth_audit_is_dated_and_free_of_token_material(spark):
+    import os
+    from staffgrid.plans.lake import latest_published
+    base = data_dir("sf0.001")
+    out = sessions.run_request_auth_audit(spark, base)
+    assert "bearer_token" not in out.columns and "refresh_token" not in out.columns
+    text = " ".join(str(v) for r in out.collect() for v in r)
+    assert sessions.SAMPLE_SIGNING_KEY not in text and "eyJ" not in text
+    path = latest_published(spark, "request_auth_audit")
+    assert any(name.startswith("event_date=") for name in os.listdir(os.path.join(path, "audit")))
