@@ -25,8 +25,9 @@ from staffgrid.llm.common import fold_of, read, sample_per_class, saved
 
 PER_CLASS = 5000  # labelled documents of each class that the lexicon is learned from
 MOST_ENTRIES = 5000
-LEAST_DOCS = 5  # toxic documents, and different words before it, that an entry needs
-LEAST_WEIGHT = 4.5  # log odds of a toxic against a clean document
+# Toxic documents, and different words before it, that an entry needs: a number and a share of all toxic ones.
+LEAST_DOCS, LEAST_SHARE = 3, 0.003
+CLEAR = 0.5  # least weight of an entry, as a share of the weight of one that no clean document has
 SHORTEST, LONGEST = 4, 12  # characters of a word beginning
 PIECE = 1 << 20
 
@@ -145,6 +146,9 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int
     if len(size) < 2:
         return Lexicon({})
 
+    least_docs = max(LEAST_DOCS, int(LEAST_SHARE * size[1]))
+    least_weight = CLEAR * log_odds(size[1], 0, size[1], size[0])
+
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         both = {0: Counter(), 1: Counter()}
         for b in batches:
@@ -156,7 +160,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int
     share = (F.col("toxic") + 0.5) / (size[1] + 1) / ((F.col("clean") + 0.5) / (size[0] + 1))
     marks = (known.mapInPandas(counted, "entry string, toxic long, clean long").groupBy("entry")
              .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-             .filter((F.col("toxic") >= LEAST_DOCS) & (F.log(share) >= LEAST_WEIGHT))
+             .filter((F.col("toxic") >= least_docs) & (F.log(share) >= least_weight))
              .orderBy(F.desc("toxic"), "entry").limit(20 * MOST_ENTRIES).collect())
     weights = {r.entry: log_odds(r.toxic, r.clean, size[1], size[0]) for r in marks}
     candidates = Lexicon({e: weights[e] for e in most_telling({r.entry: r.toxic for r in marks})})
@@ -174,7 +178,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int
             yield pd.DataFrame(sorted(pairs), columns=["entry", "before"])
 
     varied = (known.filter("y = 1").mapInPandas(preceded, "entry string, before string").distinct()
-              .groupBy("entry").count().filter(F.col("count") >= LEAST_DOCS)
+              .groupBy("entry").count().filter(F.col("count") >= least_docs)
               .orderBy(F.desc("count"), "entry").limit(MOST_ENTRIES).collect())
     return tuned(Lexicon({r.entry: weights[r.entry] for r in varied}), known)
 
