@@ -9,8 +9,8 @@ any block alone. Segments are rows of a Parquet table, so they live on any share
 from __future__ import annotations
 
 import os
-import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +26,7 @@ PACKED = 0.98  # share of a block's values that its width must hold
 SEGMENT = 1 << 18  # ids in a segment, unless a single document has more
 END = 1
 MOST_WORDS = 500_000  # whose ids a worker remembers
+TOGETHER = 100  # texts encoded at once
 HEAD = np.dtype([("least", "<u4"), ("values", "<u2"), ("exceptions", "<u2"), ("width", "u1")])
 
 
@@ -75,35 +76,39 @@ class Encoder:
     for a text as for its words one after another. They must also ignore case.
     """
 
-    TAIL = re.compile(r"(.*[a-z])([.,]+)", re.DOTALL)
-
     def __init__(self, specification: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
         from tokenizers import Tokenizer
         self.tokenizer, self.known = Tokenizer.from_str(specification), {"": b""}
 
-    def parts(self, word: str) -> list[str]:
-        """Closing commas and full stops are words of their own to the tokenizer, and case doesn't matter."""
-        parts = m.groups() if (m := self.TAIL.fullmatch(word)) else (word,)
-        return [p.lower() if p.isascii() and "<" not in p else p for p in parts]
+    @staticmethod
+    def stem(word: str) -> str:
+        """Without closing commas and full stops, which are words of their own to the tokenizer."""
+        stem = word.rstrip(".,")
+        stem = stem if "a" <= stem[-1:] <= "z" else word
+        return stem.lower() if stem.isascii() and "<" not in stem else stem
 
     def learn(self, words: set[str]) -> None:
-        parts = {w: self.parts(w) for w in words}
-        new = list({p for ps in parts.values() for p in ps} - self.known.keys())
+        known = self.known
+        stems = {w: self.stem(w) for w in words}
+        new = {s for s in stems.values() if s not in known}
+        new.update(e for w, s in stems.items() if (e := w[len(s):]) not in known)
+        new = list(new)
         for word, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(code.ids, "<u4").tobytes()
-        for word, ps in parts.items():
-            self.known[word] = b"".join(self.known[p] for p in ps)
-
-    def ids(self, text: str | None) -> bytes:
-        """Little-endian ids of a whole text; none for a null or empty one."""
-        words = (text or "").replace("\n", " ").split(" ")
-        new = set(words) - self.known.keys()
+            known[word] = array("I", code.ids).tobytes()
+        for word, stem in stems.items():
+            known[word] = known[stem] + known[word[len(stem):]]
+
+    def ids(self, texts: list[str | None]) -> list[bytes]:
+        """Little-endian ids of each whole text; none for a null or empty one."""
+        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        words = set().union(*split)
+        new = {w for w in words if w not in self.known}
         if new and len(self.known) > MOST_WORDS:
-            self.known, new = {"": b""}, set(words) - {""}
+            self.known, new = {"": b""}, words - {""}
         if new:
             self.learn(new)
-        return b"".join(map(self.known.__getitem__, words))
+        return [b"".join(map(self.known.__getitem__, w)) for w in split]
 
 
 def write_segments(docs: DataFrame, specification: str, folder: str, end: int = END) -> None:
@@ -125,8 +130,9 @@ def write_segments(docs: DataFrame, specification: str, folder: str, end: int =
             return pd.DataFrame({"part": [part], "start": [start], "ids": [sum(lengths)],
                                  "doc_ids": [[d for d, _ in held]], "lengths": [lengths], "data": [data]})
         for b in batches:
-            for doc_id, text in zip(b.doc_id, b.text):
-                code = encoder.ids(text) + stop
+            codes = (c for at in range(0, len(b), TOGETHER) for c in encoder.ids(list(b.text[at:at + TOGETHER])))
+            for doc_id, code in zip(b.doc_id, codes):
+                code += stop
                 if held and size + len(code) // 4 > SEGMENT:
                     yield row()
                     start, held, size = start + size, [], 0
