@@ -116,7 +116,8 @@ def judged(docs: DataFrame, host: str = "source") -> DataFrame:
 
 
 def keeps(base: Column, soft: Column, rate: Column, limit: Column) -> Column:
-    return ~base & (rate <= limit) & (~soft | (rate < TRUSTED))
+    """One condition that can't be split: its parts would be pushed down and measure each text again."""
+    return F.when(base | (rate > limit), False).otherwise(~soft | (rate < TRUSTED))
 
 
 def kept_documents(docs: DataFrame, host: str = "source") -> DataFrame:
@@ -126,8 +127,7 @@ def kept_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     rates = host_rates(flagged.select(F.col(f"doc.`{host}`").alias("host"),
                                       (F.col("base") | F.col("soft")).alias("failed")))
     limits = saved(rates.select(F.col("host").alias("of_host"), "host_rate", "host_limit"))
-    return (flagged.filter(~F.col("base"))
-            .join(limits, F.col(f"doc.`{host}`").eqNullSafe(F.col("of_host")), "left")
+    return (flagged.join(limits, F.col(f"doc.`{host}`").eqNullSafe(F.col("of_host")), "left")
             .filter(keeps(F.col("base"), F.col("soft"), F.col("host_rate"), F.col("host_limit"))).select("doc.*"))
 
 
