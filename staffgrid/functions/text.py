@@ -46,7 +46,12 @@ def user_id_for_email(email: Column) -> Column:
 
 # An email is local@domain with no '@' or white space in either part and a dot
 # inside the domain with text on both sides.
-EMAIL_PATTERN = r"(?U)^[^@\s]+@[^@\s]+\.[^@\s]+$"
+EMAIL_PATTERN = r"(?U)^[^@\s]+@[^@\s]+\.[^@\s]+\z"
+
+
+def utc_date(ts: Column | str) -> Column:
+    """Calendar date of an instant in UTC, whatever time zone the session displays."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
 def email_is_valid(c: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _BLOCK = 64
-_SEGMENT = r"^[A-Za-z0-9_-]*$"
+_SEGMENT = r"^[A-Za-z0-9_-]*\z"
 
 
 def hmac_key_blocks(key: str) -> tuple[bytes, bytes]:
@@ -47,10 +47,25 @@ def base64url_decode(segment: Column) -> Column:
     return F.when(ok, F.try_to_binary(padded, F.lit("base64")))
 
 
+def strict_json(text: Column) -> Column:
+    """The JSON value that is all of ``text``, as a variant; null when the text is anything else.
+
+    The parser stops at the end of the first value. Text that also parses as the element of
+    an array and as the value of an object has nothing after it.
+    """
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(in_array.isNotNull(), F.try_variant_get(in_object, "$.v", "variant"))
+
+
 def with_json_object(df: DataFrame, text: str, out: str) -> DataFrame:
-    """Add ``out``: the JSON object parsed from column ``text`` once per row, else null."""
+    """Add ``out``: the JSON object parsed from column ``text`` once per row, else null.
+
+    Of repeated keys the last one counts, which is a setting of the session.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     tmp = f"__{out}_raw"
-    return (df.withColumn(tmp, F.try_parse_json(F.col(text)))
+    return (df.withColumn(tmp, strict_json(F.col(text)))
             .withColumn(out, F.when(F.schema_of_variant(F.col(tmp)).startswith("OBJECT"), F.col(tmp)))
             .drop(tmp))
 

@@ -129,8 +129,16 @@ def _authorized(changes, users, user_roles, roles, auth: DataFrame | None) -> Da
     return auth if auth is not None else authorize(changes, users, user_roles, roles)
 
 
+def without_passwords(requests: DataFrame) -> DataFrame:
+    """Requests with the digest that a new account would store in place of the password."""
+    if "password" not in requests.columns:
+        return requests
+    digest = password_digest(user_id_for_email(F.col("email")), F.col("password"))
+    return requests.withColumn("password_hash", digest).drop("password")
+
+
 def _registration_verdicts(changes, users, user_roles, roles, auth: DataFrame | None = None) -> DataFrame:
-    reqs = lookups.creation_requests(_authorized(changes, users, user_roles, roles, auth))
+    reqs = without_passwords(lookups.creation_requests(_authorized(changes, users, user_roles, roles, auth)))
     valid = validate_user_records(changes).select("seq", "valid")
     unseen = lookups.unseen_registrations(changes, users).select("seq", F.lit(True).alias("unseen"))
     judged = (reqs.join(valid, "seq", "left").join(unseen, "seq", "left")
@@ -150,7 +158,7 @@ def _registration_verdicts(changes, users, user_roles, roles, auth: DataFrame |
                  .join(fu, folded(remaining["username"]) == fu["k"], "left").drop("k"))
     dup = is_true(F.col("first_email") < F.col("seq")) | is_true(F.col("first_username") < F.col("seq"))
     decided = remaining.withColumn("verdict", F.when(dup, "duplicate_in_batch").otherwise("created"))
-    cols = ["seq", "ts", "action", "email", "username", "password", "first_name", "last_name", "group"]
+    cols = ["seq", "ts", "action", "email", "username", "password_hash", "first_name", "last_name", "group"]
     return (judged.filter(F.col("pre").isNotNull()).select(*cols, F.col("pre").alias("verdict"))
             .unionByName(decided.select(*cols, "verdict"))
             .withColumn("users_id", F.when(F.col("verdict") == "created",
@@ -169,7 +177,7 @@ def new_user_rows(judged: DataFrame) -> DataFrame:
         F.lit(None).cast("decimal(10,2)").alias("hourly_rate"), group.alias("group"),
         F.lit(True).alias("is_active"), F.lit(None).cast("boolean").alias("is_admin"),
         F.lit(None).cast("string").alias("manager_id"),
-        password_digest(F.col("users_id"), F.col("password")).alias("password_hash"),
+        "password_hash",
         F.lit(None).cast("timestamp").alias("last_login"),
         F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"),
     )
@@ -436,7 +444,7 @@ def run_user_admin_batch(spark, base_dir: str) -> DataFrame:
     run = Run(spark, "user_admin_batch")
     # Actor checks join the whole change log to the directory once; every kind of
     # change then reads the stored result.
-    auth = run.write("authorized", authorize(changes, users, user_roles, roles))
+    auth = run.write("authorized", without_passwords(authorize(changes, users, user_roles, roles)))
     v = run.write_all({
         "registrations": _registration_verdicts(changes, users, user_roles, roles, auth),
         "patches": _patch_verdicts(changes, users, user_roles, roles, auth)

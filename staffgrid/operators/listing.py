@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staffgrid.functions.text import utc_date
 from staffgrid.operators.directory import is_true
 from staffgrid.schemas import USER_COLUMNS
 from staffgrid.sources.tables import Tables
@@ -271,7 +272,7 @@ def approval_latency(entries: DataFrame) -> DataFrame:
                 .filter((F.lower(F.trim("status")) == "approved") & F.col("approved_by").isNotNull()
                         & F.col("submitted_at").isNotNull() & F.col("approved_at").isNotNull()))
     hours = (F.unix_micros("approved_at") - F.unix_micros("submitted_at")) / F.lit(3_600_000_000.0)
-    day = F.to_date("approved_at")
+    day = utc_date("approved_at")
     rows = approved.select("approved_by", F.date_sub(day, (F.dayofweek(day) + 5) % 7).alias("week_start"),
                            hours.alias("h"))
     on_time = F.col("h") >= 0

@@ -17,6 +17,7 @@ from staffgrid.functions.text import folded
 from staffgrid.operators.directory import is_true
 from staffgrid.plans.lake import Run
 from staffgrid.schemas import COLUMN_RULES, FOREIGN_KEYS, ID_MAX_LENGTH, JSON_COLUMNS, PRIMARY_KEY, UNIQUE_KEYS
+from staffgrid.functions.tokens import strict_json
 from staffgrid.sources.tables import Tables
 from staffgrid.session import checkpoint_dir
 
@@ -53,11 +54,12 @@ def column_rules(df: DataFrame, table: str) -> list[tuple[str, int | None, bool,
 
 
 def _json_ok(c: Column) -> Column:
-    return F.try_parse_json(c).isNotNull() | F.get_json_object(c, "$").isNotNull()
+    return strict_json(c).isNotNull()
 
 
 def column_violations_of(df: DataFrame, table: str) -> DataFrame:
     """(table, row_id, column, rule) for one table, in a single scan."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # such text is valid JSON
     checks = []
     for c, max_len, required, is_json in column_rules(df, table):
         col = F.col(c)

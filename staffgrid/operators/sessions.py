@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffgrid.functions.text import folded, sha256_hex
+from staffgrid.functions.text import folded, sha256_hex, utc_date
 from staffgrid.functions.tokens import hmac_key_blocks, with_decoded_token
 from staffgrid.operators.changes import next_users_snapshot
 from staffgrid.operators.directory import is_true, role_names_per_user, user_with_role
@@ -424,7 +424,7 @@ def run_request_auth_audit(spark, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     run = Run(spark, "request_auth_audit")
     audit = request_auth_audit(t.request_log, t.users, t.user_roles, t.roles, signing_key(spark)) \
-        .withColumn("event_date", F.to_date("ts"))
+        .withColumn("event_date", utc_date("ts"))
     written = run.write("audit", audit, partition_by=["event_date"])
     run.publish()
     return written.drop("event_date")
@@ -552,17 +552,19 @@ WHERE a.channel = 'password'
 def run_bulk_append(spark, base_dir: str) -> DataFrame:
     """Append the refresh tokens issued for successful logins to a stored token table, once.
 
-    The stored table starts as a copy of the given tokens; each batch is
-    identified by its content, so rerunning the job appends nothing more.
+    The stored table starts as a copy of the given tokens and is named after their
+    content, so changed tokens start a new one; each batch is identified by its
+    content too, so rerunning the job appends nothing more.
     """
     import hashlib
 
     from staffgrid.schemas import TABLE_DDL
     from staffgrid.session import lake_root
-    from staffgrid.sources.append import append_batch, read_appended
+    from staffgrid.sources.append import append_batch, batch_fingerprint, read_appended
 
     t = Tables(spark, base_dir)
-    key = hashlib.sha256(base_dir.encode("utf-8")).hexdigest()[:16]
+    source = f"{base_dir}|{batch_fingerprint(t.refresh_tokens)}"
+    key = hashlib.sha256(source.encode("utf-8")).hexdigest()[:16]
     table_dir = f"{lake_root(spark)}/bulk_append/{key}/refresh_tokens"
     append_batch(spark, table_dir, t.refresh_tokens, batch_id="initial")
     batch = store_refresh_tokens(t.login_attempts, t.users, t.refresh_tokens).drop("attempt_id")

@@ -11,15 +11,13 @@ the winning side is chosen by the action, never by ``coalesce``.
 from __future__ import annotations
 
 import datetime as dt
-import json
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from staffgrid.functions.text import folded
+from staffgrid.functions.tokens import with_json_object
 from staffgrid.operators.directory import is_true
 from staffgrid.plans.lake import Run
 from staffgrid.schemas import USER_COLUMNS, USER_VALUE_COLUMNS
@@ -278,47 +276,23 @@ def route_by_app(feed: DataFrame, app_name: str, spark: SparkSession | None = No
     return feed.select("users_id").distinct().withColumn("target_db", F.lit(db))
 
 
-_PERMISSIONS_SCHEMA = T.StructType([
-    T.StructField("valid", T.BooleanType()), T.StructField("canonical", T.StringType()),
-    T.StructField("n_true", T.IntegerType()), T.StructField("n_false", T.IntegerType()),
-])
-
-
-def _canonical_permissions(texts: pd.Series) -> pd.DataFrame:
-    """Per JSON text: flat boolean object check and canonical compact form.
-
-    Python's JSON reader keeps the last of repeated keys, as the rule requires.
-    """
-    out = []
-    for text in texts:
-        parsed = None
-        if text is not None:
-            try:
-                parsed = json.loads(text)
-            except ValueError:
-                parsed = None
-        if not isinstance(parsed, dict) or not all(isinstance(v, bool) for v in parsed.values()):
-            out.append((False, None, None, None))
-            continue
-        canonical = json.dumps(dict(sorted(parsed.items())), separators=(",", ":"), ensure_ascii=False)
-        n_true = sum(1 for v in parsed.values() if v)
-        out.append((True, canonical, n_true, len(parsed) - n_true))
-    return pd.DataFrame(out, columns=["valid", "canonical", "n_true", "n_false"])
-
-
-canonical_permissions = F.pandas_udf(_canonical_permissions, _PERMISSIONS_SCHEMA)
-
-
 def role_permissions(roles: DataFrame) -> DataFrame:
     """Validate each role's permission object and rebuild it as canonical compact JSON.
 
-    Roles are a small catalogue; the JSON reading runs as an Arrow-batched pandas
-    UDF because repeated keys must resolve to the last value, which Spark's JSON
-    readers reject.
+    A valid object is flat and holds booleans only; of repeated keys the last one counts.
     """
-    p = canonical_permissions(F.col("permissions"))
-    return roles.select("roles_id", p.alias("p")).select(
-        "roles_id", "p.valid", "p.canonical", "p.n_true", "p.n_false")
+    parsed = with_json_object(roles.select("roles_id", "permissions"), "permissions", "object")
+    values = parsed.withColumn("values", F.try_variant_get("object", "$", "map<string,variant>"))
+    flags = F.transform_values("values", lambda _, v: F.when(
+        F.schema_of_variant(v) == "BOOLEAN", F.try_variant_get(v, "$", "boolean")))
+    checked = values.withColumn("flags", flags)
+    valid = F.coalesce(F.forall(F.map_values("flags"), lambda v: v.isNotNull()), F.lit(False))
+    held = F.map_values("flags")
+    return checked.withColumn("valid", valid).select(
+        "roles_id", "valid",
+        F.when(F.col("valid"), F.to_json(F.map_from_entries(F.array_sort(F.map_entries("flags"))))).alias("canonical"),
+        F.when(F.col("valid"), F.size(F.filter(held, lambda v: v))).alias("n_true"),
+        F.when(F.col("valid"), F.size(F.filter(held, lambda v: ~v))).alias("n_false"))
 
 
 # Jobs over a folder of tables -------------------------------------------------------------

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staffgrid.functions.text import utc_date
 from staffgrid.operators.sessions import distinct_requests
 from staffgrid.sources.tables import Tables
 
@@ -87,7 +88,7 @@ def approx_distinct_clients(log: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     set of addresses.
     """
     reqs = distinct_requests(log.select("request_id", "ts", "client_addr"))
-    return (reqs.groupBy(F.to_date("ts").alias("day"))
+    return (reqs.groupBy(utc_date("ts").alias("day"))
             .agg(F.count("*").alias("requests"),
                  F.hll_sketch_estimate(F.hll_sketch_agg("client_addr", lg_k)).cast("double").alias("clients")))
 

@@ -17,6 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from staffgrid.session import lake_root
 
@@ -81,7 +82,9 @@ def latest_published(spark: SparkSession, job: str) -> str | None:
     path = f"{lake_root(spark)}/{job}/{PUBLISHED}"
     try:
         marks = spark.read.parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     newest = marks.orderBy(F.col("published_at").desc(), F.col("run_id").desc()).select("path").first()
     return newest["path"] if newest else None

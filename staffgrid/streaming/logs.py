@@ -1,7 +1,7 @@
 """Structured Streaming jobs over the request and login logs.
 
-Sources are folders of Parquet files read with a declared schema, one file per
-micro-batch in arrival (file) order. Every job keeps its state and progress in
+Sources are folders of Parquet files read with a declared schema, taken in
+arrival (file) order in micro-batches of bounded size. Every job keeps its state and progress in
 a checkpoint folder and writes through ``foreachBatch`` into folders keyed by
 the batch id (or de-duplicated against what has already landed), so a restart
 after a stop replays unfinished batches without losing or doubling rows, and
@@ -15,25 +15,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from staffgrid.operators.sessions import login_index
-from staffgrid.functions.text import folded
+from staffgrid.functions.text import folded, utc_date
 from staffgrid.operators.traffic import HEALTH_PATH, LIMIT_PER_WINDOW, WINDOW_SECONDS
 from staffgrid.schemas import TABLE_DDL
 from staffgrid.session import lake_root
 from staffgrid.sources.tables import read_table
 
 LATENESS = "4 hours"
+BATCH_BYTES = 16 << 30  # of compressed files in a micro-batch
 
 
-def read_log_stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
+def read_log_stream(spark: SparkSession, source_dir: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Stream the Parquet files of ``table`` found in ``source_dir`` in file order.
 
-    Files are matched by the table's name (``<table>*.parquet``), so one folder
-    can hold several logs, and new files are picked up as they land.
+    ``<table>*.parquet`` may be single files or folders of part files; new files are
+    picked up as they land. A micro-batch takes files up to ``batch_bytes``, one at least.
     """
     return (spark.readStream.schema(TABLE_DDL[table])
-            .option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", f"{table}*.parquet")
-            .parquet(source_dir))
+            .option("maxBytesPerTrigger", batch_bytes)
+            .parquet(f"{source_dir.rstrip('/')}/{table}*.parquet"))
 
 
 def _existing(spark: SparkSession, path: str) -> DataFrame | None:
@@ -67,7 +67,7 @@ def _run(query_builder, checkpoint: str, stop_after_batches: int | None = None):
 def rate_limit_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                       path: str | None = HEALTH_PATH, limit: int = LIMIT_PER_WINDOW,
                       seconds: int = WINDOW_SECONDS, lateness: str = LATENESS,
-                      stop_after_batches: int | None = None) -> None:
+                      stop_after_batches: int | None = None, batch_bytes: int = BATCH_BYTES) -> None:
     """Count distinct requests per (client, window) from the request stream.
 
     Repeated deliveries are dropped with watermark-bounded state on (request_id,
@@ -76,7 +76,7 @@ def rate_limit_stream(spark: SparkSession, source_dir: str, out_dir: str, checkp
     ``batch_id=N`` folder; a replayed batch appends the same counts again, and
     readers keep the largest count per window, so the result is exactly once.
     """
-    log = read_log_stream(spark, source_dir, "request_log")
+    log = read_log_stream(spark, source_dir, "request_log", batch_bytes)
     if path is not None:
         log = log.filter(F.col("path") == path)
     counts = (log.withWatermark("ts", lateness)
@@ -108,7 +108,7 @@ def over_limit_windows(spark: SparkSession, out_dir: str, limit: int = LIMIT_PER
 # Landing the request log ------------------------------------------------------------------------
 
 def request_log_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
-                       stop_after_batches: int | None = None) -> None:
+                       stop_after_batches: int | None = None, batch_bytes: int = BATCH_BYTES) -> None:
     """Land the at-least-once request log as a de-duplicated table partitioned by event date.
 
     Each batch drops copies within itself, then anti-joins on (event_date,
@@ -117,10 +117,10 @@ def request_log_ingest(spark: SparkSession, source_dir: str, table_dir: str, che
     therefore adds nothing, and late rows still land in their event date.
     """
     cols = [c.split(" ")[0] for c in TABLE_DDL["request_log"].split(", ")]
-    log = read_log_stream(spark, source_dir, "request_log")
+    log = read_log_stream(spark, source_dir, "request_log", batch_bytes)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["request_id"]).withColumn("event_date", F.to_date("ts"))
+        fresh = batch.dropDuplicates(["request_id"]).withColumn("event_date", utc_date("ts"))
         try:
             landed = landed_requests(spark, table_dir)
         except AnalysisException:
@@ -145,7 +145,8 @@ def landed_requests(spark: SparkSession, table_dir: str) -> DataFrame:
 # Last logins ------------------------------------------------------------------------------------
 
 def last_login_stream(spark: SparkSession, source_dir: str, users: DataFrame, out_dir: str,
-                      checkpoint: str, stop_after_batches: int | None = None) -> None:
+                      checkpoint: str, stop_after_batches: int | None = None,
+                      batch_bytes: int = BATCH_BYTES) -> None:
     """Per user: latest successful password login and number of successes.
 
     The login stream joins the (static) index of active users' folded usernames
@@ -153,7 +154,7 @@ def last_login_stream(spark: SparkSession, source_dir: str, users: DataFrame, ou
     Each batch appends the users it updated to its own ``batch_id=N`` folder; a
     replayed batch appends identical rows, which readers collapse.
     """
-    attempts = read_log_stream(spark, source_dir, "login_attempts")
+    attempts = read_log_stream(spark, source_dir, "login_attempts", batch_bytes)
     ok = attempts.filter((F.col("channel") == "password") & (F.col("password_ok") == F.lit(True)))
     idx = login_index(users)
     resolved = ok.join(idx, folded(ok["identifier"]) == idx["k"]).select("users_id", "ts")

@@ -29,8 +29,8 @@ def test_rate_limit_stream_survives_restart(spark, scale):
     base = data_dir(scale)
     src = _split_log("request_log", base, 5)
     work = tempfile.mkdtemp(prefix="staffgrid-test-rl-")
-    logs.rate_limit_stream(spark, src, f"{work}/out", f"{work}/ck", stop_after_batches=2)
-    logs.rate_limit_stream(spark, src, f"{work}/out", f"{work}/ck")
+    logs.rate_limit_stream(spark, src, f"{work}/out", f"{work}/ck", stop_after_batches=2, batch_bytes=1)
+    logs.rate_limit_stream(spark, src, f"{work}/out", f"{work}/ck", batch_bytes=1)
     got = rows_of_spark(logs.over_limit_windows(spark, f"{work}/out").select("client_addr", "window_start", "requests"))
     verdicts = traffic.rate_limit_verdicts(spark.read.parquet(f"{base}/request_log.parquet"))
     want = rows_of_spark(verdicts.groupBy("client_addr", "window_start").count()
@@ -42,8 +42,8 @@ def test_request_log_ingest_survives_restart(spark):
     base = data_dir("odd")
     src = _split_log("request_log", base, 4)
     work = tempfile.mkdtemp(prefix="staffgrid-test-ingest-")
-    logs.request_log_ingest(spark, src, f"{work}/table", f"{work}/ck", stop_after_batches=1)
-    logs.request_log_ingest(spark, src, f"{work}/table", f"{work}/ck")
+    logs.request_log_ingest(spark, src, f"{work}/table", f"{work}/ck", stop_after_batches=1, batch_bytes=1)
+    logs.request_log_ingest(spark, src, f"{work}/table", f"{work}/ck", batch_bytes=1)
     landed = logs.landed_requests(spark, f"{work}/table")
     raw = spark.read.parquet(f"{base}/request_log.parquet")
     assert landed.count() == raw.select("request_id").distinct().count()
@@ -55,8 +55,8 @@ def test_last_login_stream_survives_restart(spark):
     src = _split_log("login_attempts", base, 4)
     work = tempfile.mkdtemp(prefix="staffgrid-test-logins-")
     users = spark.read.parquet(f"{base}/users.parquet")
-    logs.last_login_stream(spark, src, users, f"{work}/out", f"{work}/ck", stop_after_batches=2)
-    logs.last_login_stream(spark, src, users, f"{work}/out", f"{work}/ck")
+    logs.last_login_stream(spark, src, users, f"{work}/out", f"{work}/ck", stop_after_batches=2, batch_bytes=1)
+    logs.last_login_stream(spark, src, users, f"{work}/out", f"{work}/ck", batch_bytes=1)
     got = rows_of_spark(logs.latest_logins(spark, f"{work}/out"))
     from staffgrid.operators.sessions import successful_logins
     batch = successful_logins(spark.read.parquet(f"{base}/login_attempts.parquet"), users) \
