@@ -12,6 +12,7 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,7 @@ BLOCK = 4096
 PACKED = 0.98  # share of a block's values that its width must hold
 SEGMENT = 1 << 18  # ids in a segment, unless a single document has more
 END = 1
-MOST_WORDS = 500_000  # whose ids a worker remembers
+MOST_WORDS = 1_000_000  # whose ids a worker remembers
 TOGETHER = 100  # texts encoded at once
 HEAD = np.dtype([("least", "<u4"), ("values", "<u2"), ("exceptions", "<u2"), ("width", "u1")])
 
@@ -111,6 +112,12 @@ class Encoder:
         return [b"".join(map(self.known.__getitem__, w)) for w in split]
 
 
+@lru_cache(maxsize=1)
+def encoder_of(specification: str) -> Encoder:
+    """The worker's encoder: it and the words it knows outlive a task."""
+    return Encoder(specification)
+
+
 def write_segments(docs: DataFrame, specification: str, folder: str, end: int = END) -> None:
     """Write the ids of all texts, each followed by ``end``, to ``folder``.
 
@@ -121,7 +128,7 @@ def write_segments(docs: DataFrame, specification: str, folder: str, end: int =
     shared = spark.sparkContext.broadcast(specification)
 
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part = Encoder(shared.value), TaskContext.get().partitionId()
+        encoder, part = encoder_of(shared.value), TaskContext.get().partitionId()
         stop, start, held, size = np.array([end], "<u4").tobytes(), 0, [], 0
 
         def row() -> pd.DataFrame:
