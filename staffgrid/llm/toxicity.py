@@ -27,7 +27,7 @@ PER_CLASS = 5000  # labelled documents of each class that the lexicon is learned
 MOST_ENTRIES = 5000
 # Toxic documents, and different words before it, that an entry needs: a number and a share of all toxic ones.
 LEAST_DOCS, LEAST_SHARE = 3, 0.003
-CLEAR = 0.5  # least weight of an entry, as a share of the weight of one that no clean document has
+CLEAR = 0.33  # least weight of an entry, as a share of the weight of one that no clean document has
 SHORTEST, LONGEST = 4, 12  # characters of a word beginning
 PIECE = 1 << 20
 
