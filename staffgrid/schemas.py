@@ -73,6 +73,20 @@ TABLE_DDL = {
         "method string, path string, status_code int, latency_ms int, user_agent string, "
         "bearer_token string, refresh_token string"
     ),
+    "leave_types": (
+        "leave_type_id string, name string, description string, is_paid boolean, "
+        "created_at timestamp, updated_at timestamp"
+    ),
+    "leave_requests": (
+        "leave_requests_id string, leave_type_id string, users_id string, leave_type string, "
+        "start_date date, end_date date, total_days int, reason string, status string, "
+        "approved_at timestamp, rejection_reason string, emergency_contact string, "
+        "created_at timestamp, updated_at timestamp"
+    ),
+    "joiner_logins": (
+        "attempt_id bigint, ts timestamp, received_at timestamp, client_addr string, "
+        "channel string, id_claims string"
+    ),
 }
 
 TABLES = tuple(TABLE_DDL)
@@ -91,6 +105,9 @@ PRIMARY_KEY = {
     "login_attempts": "attempt_id",
     "request_log": "request_id",
     "directory_feed": "users_id",
+    "leave_types": "leave_type_id",
+    "leave_requests": "leave_requests_id",
+    "joiner_logins": "attempt_id",
 }
 
 # The 17 user columns other than the id, in table order.
