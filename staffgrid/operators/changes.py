@@ -222,8 +222,28 @@ def _patch_verdicts(changes, users, user_roles, roles, auth: DataFrame | None =
     return judged.withColumn("verdict", verdict)
 
 
-def patched_users(judged: DataFrame, users: DataFrame) -> DataFrame:
-    """Rows of users changed by applied, non-empty patches (six fields and updated_at)."""
+def lost_identities(judged: DataFrame, registrations: DataFrame) -> DataFrame:
+    """Patched users whose new email or username goes to somebody else in the same batch.
+
+    A created account keeps its values. Between patches the request with the lowest seq
+    gets the value. Returns users_id, lost_email and lost_username (true or null).
+    """
+    def lost(field: str) -> DataFrame:
+        asked = (judged.filter((F.col("verdict") == "applied") & F.col(field).isNotNull())
+                 .groupBy(F.col("target_id").alias("users_id")).agg(F.max("seq").alias("seq"), F.max_by(field, "seq").alias("value")))
+        created = registrations.filter(F.col("verdict") == "created")
+        claims = asked.select(folded("value").alias("k"), "users_id", "seq").unionByName(
+            created.select(folded(field).alias("k"), "users_id", F.lit(-1 << 63).alias("seq")))
+        first = claims.groupBy("k").agg(F.min("seq").alias("first"))
+        return claims.join(first, "k").filter("seq > first").select("users_id", F.lit(True).alias(f"lost_{field}"))
+    return lost("email").join(lost("username"), "users_id", "full")
+
+
+def patched_users(judged: DataFrame, users: DataFrame, lost: DataFrame | None = None) -> DataFrame:
+    """Rows of users changed by applied, non-empty patches (six fields and updated_at).
+
+    Users in ``lost`` (see ``lost_identities``) keep the old value of the fields it marks.
+    """
     applied = judged.filter(F.col("verdict") == "applied")
     any_field = F.greatest(*[F.col(c).isNotNull() for c in PATCH_FIELDS])
     applied = applied.filter(any_field)
@@ -231,6 +251,10 @@ def patched_users(judged: DataFrame, users: DataFrame) -> DataFrame:
                      for c in PATCH_FIELDS]
     per_user = applied.groupBy(F.col("target_id").alias("users_id")).agg(
         *folded_fields, F.max_by("ts", "seq").alias("patched_at"))
+    if lost is not None:
+        per_user = per_user.join(lost, "users_id", "left")
+        for c in ("email", "username"):
+            per_user = per_user.withColumn(c, F.when(F.col(f"lost_{c}").isNull(), F.col(c)))
     base = users.alias("b")
     p = per_user.alias("p")
     return base.join(p, "users_id").select(
@@ -457,8 +481,8 @@ def run_user_admin_batch(spark, base_dir: str) -> DataFrame:
     rotated = rotated_users(rot)
     next_tokens, _ = revoke_for_users(t.refresh_tokens, rotated)
     out = run.write_all({
-        "users": next_users_snapshot(users, patched=patched_users(pat, users), deleted=deleted_users(dele, users),
-                                     rotated=rotated, appended=new_user_rows(reg)),
+        "users": next_users_snapshot(users, patched=patched_users(pat, users, lost_identities(pat, reg)),
+                                     deleted=deleted_users(dele, users), rotated=rotated, appended=new_user_rows(reg)),
         "user_roles": user_roles.unionByName(default_role_grants(reg, roles)),
         "refresh_tokens": next_tokens,
         "verdicts": combine_verdicts(changes, users, user_roles, roles, reg, pat, dele, rot, auth)})

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from staffgrid.functions.text import folded, user_id_for_email
 from staffgrid.functions.tokens import variant_number, variant_string, with_json_object
-from staffgrid.operators.changes import next_users_snapshot
+from staffgrid.operators.changes import DEFAULT_GROUP, default_role_grants, next_users_snapshot
 from staffgrid.operators.directory import is_true
 from staffgrid.operators.sessions import ACCESS_DAYS, REFRESH_DAYS, claim_records, epoch_seconds, issued_refresh_tokens, last_logins, plus_days
 from staffgrid.plans.lake import Run
@@ -159,8 +159,12 @@ def provision_sso_users(attempts, users, known_kids=SAMPLE_KNOWN_KIDS, audience=
 def sso_login_batch(attempts, users, known_kids=SAMPLE_KNOWN_KIDS, audience=SAMPLE_AUDIENCE,
                     issuer=SAMPLE_ISSUER) -> DataFrame:
     judged = _judged_attempts(attempts, known_kids, audience, issuer)
-    prov = provision(judged, users).select("attempt_id", F.col("verdict").alias("pverdict"),
-                                           F.col("users_id").alias("pid"))
+    return batch_verdicts(judged, provision(judged, users))
+
+
+def batch_verdicts(judged: DataFrame, provisioned: DataFrame) -> DataFrame:
+    """Verdict and session expiries of every attempt, from what ``provision`` returned."""
+    prov = provisioned.select("attempt_id", F.col("verdict").alias("pverdict"), F.col("users_id").alias("pid"))
     j = judged.join(prov, "attempt_id", "left")
     verdict = (F.when(F.col("claims_verdict") != "claims_ok", F.col("claims_verdict"))
                .when(F.col("email").isNull(), "no_email").otherwise(F.col("pverdict")))
@@ -171,6 +175,22 @@ def sso_login_batch(attempts, users, known_kids=SAMPLE_KNOWN_KIDS, audience=SAMP
                     F.when(session, plus_days("ts", REFRESH_DAYS)).alias("refresh_expires_at"))
 
 
+def first_grants(prov: DataFrame, roles: DataFrame) -> DataFrame:
+    """The default role for every account that a login opened, as for self-registered ones."""
+    return default_role_grants(prov.withColumn("action", F.lit("register")), roles)
+
+
+def onboarded_accounts(prov: DataFrame, grants: DataFrame) -> DataFrame:
+    """One row per account that a login opened, with its role and its logins so far."""
+    opened = prov.filter(F.col("verdict") == "created").select(
+        "users_id", "email", F.col("email").alias("username"), "first_name", "last_name",
+        F.lit(DEFAULT_GROUP).alias("group"), F.col("ts").alias("created_at"))
+    logins = (prov.filter(F.col("users_id").isNotNull()).groupBy("users_id")
+              .agg(F.max("ts").alias("last_login"), F.count("*").alias("logins")))
+    return (opened.join(logins, "users_id").join(grants.select("users_id", "roles_id"), "users_id", "left")
+            .select("users_id", "email", "username", "first_name", "last_name", "group", "roles_id", "created_at", "last_login", "logins"))
+
+
 # Jobs over a folder of tables -------------------------------------------------------------
 
 def run_identity_from_id_token(spark, base_dir: str) -> DataFrame:
@@ -202,21 +222,45 @@ def run_sso_login_batch(spark, base_dir: str) -> DataFrame:
     """Single sign-on batch: verdicts, new users, last logins and sessions, published together."""
     t = Tables(spark, base_dir)
     run = Run(spark, "sso_login_batch")
-    judged = _judged_attempts(t.login_attempts, SAMPLE_KNOWN_KIDS, SAMPLE_AUDIENCE, SAMPLE_ISSUER)
+    # Claims are parsed once; everything after reads the stored result.
+    judged = run.write("judged", _judged_attempts(t.login_attempts, SAMPLE_KNOWN_KIDS, SAMPLE_AUDIENCE, SAMPLE_ISSUER)
+                       .select("attempt_id", "ts", "email", "first_name", "last_name", "claims_verdict"))
     prov = run.write("provisioned", provision(judged, t.users))
-    verdicts = run.write("verdicts", sso_login_batch(t.login_attempts, t.users))
+    verdicts = run.write("verdicts", batch_verdicts(judged, prov))
     sessions = verdicts.filter(F.col("users_id").isNotNull()) \
         .join(t.login_attempts.select("attempt_id", "ts"), "attempt_id").select("attempt_id", "users_id", "ts")
     grown = next_users_snapshot(t.users, appended=provisioned_user_rows(prov))
     issued = issued_refresh_tokens(sessions, t.refresh_tokens, issuer_secret="sso")
     run.write_all({
         "users": next_users_snapshot(grown, patched=last_logins(sessions, grown)),
+        "user_roles": t.user_roles.unionByName(first_grants(prov, t.roles)),
         "claims": claim_records(sessions, grown, t.user_roles, t.roles),
         "refresh_tokens": t.refresh_tokens.unionByName(issued.drop("attempt_id"))})
     run.publish()
     return verdicts
 
 
+def run_sso_onboarding(spark, base_dir: str) -> DataFrame:
+    """Open accounts for first-time arrivals, with role and tokens, and publish them together."""
+    t = Tables(spark, base_dir)
+    run = Run(spark, "sso_onboarding")
+    # Claims are parsed once; everything after reads the stored result.
+    judged = run.write("judged", _judged_attempts(t.joiner_logins, SAMPLE_KNOWN_KIDS, SAMPLE_AUDIENCE, SAMPLE_ISSUER)
+                       .select("attempt_id", "ts", "email", "first_name", "last_name", "claims_verdict"))
+    prov = run.write("provisioned", provision(judged, t.users))
+    grants = first_grants(prov, t.roles)
+    sessions = prov.filter(F.col("users_id").isNotNull()).select("attempt_id", "users_id", "ts")
+    grown = next_users_snapshot(t.users, appended=provisioned_user_rows(prov))
+    issued = issued_refresh_tokens(sessions, t.refresh_tokens, issuer_secret="sso")
+    out = run.write_all({
+        "users": next_users_snapshot(grown, patched=last_logins(sessions, grown)),
+        "user_roles": t.user_roles.unionByName(grants),
+        "refresh_tokens": t.refresh_tokens.unionByName(issued.drop("attempt_id")),
+        "accounts": onboarded_accounts(prov, grants)})
+    run.publish()
+    return out["accounts"]
+
+
 # DuckDB statements over the same tables, used by the tests as independent oracles.
 
 AUDIT_SSO_CLAIMS_SQL = """
@@ -335,3 +379,16 @@ SELECT attempt_id, claims_verdict, verdict,
        CASE WHEN verdict IN ('existing', 'created') THEN ts + INTERVAL 7 DAY END AS refresh_expires_at
 FROM j
 """
+
+_JOINERS_SQL = PROVISION_SSO_USERS_SQL.replace("login_attempts", "joiner_logins")
+
+SSO_ONBOARDING_SQL = """
+WITH p AS (SELECT * FROM (""" + _JOINERS_SQL + """) JOIN joiner_logins USING (attempt_id) WHERE verdict IN ('created', 'existing')),
+ident AS (SELECT * FROM (""" + IDENTITY_FROM_ID_TOKEN_SQL.replace("login_attempts", "joiner_logins") + """) UNION ALL
+          SELECT * FROM (""" + IDENTITY_FROM_AUTH_CODE_SQL.replace("login_attempts", "joiner_logins") + """))
+SELECT c.users_id, i.email, i.email AS username, i.first_name, i.last_name, 'Employee' AS "group",
+       (SELECT min(roles_id) FROM roles WHERE name = 'Employee' AND is_active) AS roles_id, c.ts AS created_at,
+       (SELECT max(ts) FROM p WHERE p.users_id = c.users_id) AS last_login,
+       (SELECT count(*) FROM p WHERE p.users_id = c.users_id) AS logins
+FROM p c JOIN ident i USING (attempt_id) WHERE c.verdict = 'created'
+"""

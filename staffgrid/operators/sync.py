@@ -66,12 +66,18 @@ def row_key(cols) -> Column:
     return F.sha2(text, 256)
 
 
+def stacked_keys(rows: DataFrame, group: list[Column], *columns: Column) -> DataFrame:
+    """``columns`` with the number ``ki`` and the value ``k`` of each key that a row has."""
+    return reduce(DataFrame.unionByName, [rows.select(*columns, F.lit(i).alias("ki"), key.alias("k"))
+                                          for i, key in enumerate(group)]).filter(F.col("k").isNotNull())
+
+
 def classify(sources: DataFrame, targets: DataFrame, target_id: str, key_groups, value_cols) -> DataFrame:
     """Attach ``target_id`` and ``action`` to every source record (keyed by ``src_key``).
 
     ``key_groups`` lists groups of unique keys whose values share one type (exact
-    text, folded text, ...); each key is a (source expression, target
-    expression) pair. The keys of a group are stacked into one (key, value)
+    text, folded text, ...); each key is an expression over either side's
+    columns. The keys of a group are stacked into one (key, value)
     column pair and aggregated together on both sides, so a key value shared by a
     huge number of rows never expands into pairs:
 
@@ -87,12 +93,8 @@ def classify(sources: DataFrame, targets: DataFrame, target_id: str, key_groups,
     """
     pairs, hot_sources, contested = [], [], []
     for group in key_groups:
-        s = reduce(lambda a, b: a.unionByName(b), [
-            sources.select("src_key", F.lit(i).alias("ki"), src_expr.alias("k"))
-            for i, (src_expr, _) in enumerate(group)]).filter(F.col("k").isNotNull())
-        t = reduce(lambda a, b: a.unionByName(b), [
-            targets.select(F.col(target_id).alias("tid"), F.lit(i).alias("ki"), tgt_expr.alias("k"))
-            for i, (_, tgt_expr) in enumerate(group)]).filter(F.col("k").isNotNull())
+        s = stacked_keys(sources, group, F.col("src_key"))
+        t = stacked_keys(targets, group, F.col(target_id).alias("tid"))
         sk = s.groupBy("ki", "k").agg(F.count("*").alias("ns"), F.min("src_key").alias("one_src"))
         tk = t.groupBy("ki", "k").agg(F.count("*").alias("nt"), F.min("tid").alias("one_tid"))
         both = sk.join(tk, ["ki", "k"])
@@ -130,10 +132,22 @@ def source_users(feed: DataFrame) -> DataFrame:
     return feed.select(*USER_COLUMNS).distinct().withColumn("src_key", row_key(USER_COLUMNS))
 
 
+def user_keys() -> list[list[Column]]:
+    return [[F.col("users_id")], [folded(c) for c in ("email", "username", "employee_id")]]
+
+
+def role_keys() -> list[list[Column]]:
+    return [[F.col("roles_id")], [folded("name")]]
+
+
+def grant_keys() -> list[list[Column]]:
+    # The (user, role) pair is written as JSON text so that it stacks with the id key.
+    both = F.col("users_id").isNotNull() & F.col("roles_id").isNotNull()
+    return [[F.col("user_roles_id"), F.when(both, F.to_json(F.array("users_id", "roles_id")))]]
+
+
 def classify_users(feed: DataFrame, users: DataFrame) -> DataFrame:
-    exact = [(F.col("users_id"), F.col("users_id"))]
-    natural = [(folded(c), folded(c)) for c in ("email", "username", "employee_id")]
-    return classify(source_users(feed), users, "users_id", [exact, natural], USER_VALUE_COLUMNS)
+    return classify(source_users(feed), users, "users_id", user_keys(), USER_VALUE_COLUMNS)
 
 
 def upsert_users(feed: DataFrame, users: DataFrame) -> DataFrame:
@@ -146,8 +160,7 @@ def source_roles(feed: DataFrame) -> DataFrame:
 
 
 def classify_roles(feed: DataFrame, roles: DataFrame) -> DataFrame:
-    groups = [[(F.col("roles_id"), F.col("roles_id"))], [(folded("name"), folded("name"))]]
-    return classify(source_roles(feed), roles, "roles_id", groups, ROLE_VALUE_COLUMNS)
+    return classify(source_roles(feed), roles, "roles_id", role_keys(), ROLE_VALUE_COLUMNS)
 
 
 def upsert_roles(feed: DataFrame, roles: DataFrame) -> DataFrame:
@@ -165,11 +178,7 @@ def source_grants(feed: DataFrame) -> DataFrame:
 
 
 def classify_grants(grants_src: DataFrame, user_roles: DataFrame) -> DataFrame:
-    # The (user, role) pair is written as JSON text so that it stacks with the id key.
-    both = F.col("users_id").isNotNull() & F.col("roles_id").isNotNull()
-    pair = F.when(both, F.to_json(F.array("users_id", "roles_id")))
-    keys = [(F.col("user_roles_id"), F.col("user_roles_id")), (pair, pair)]
-    return classify(grants_src, user_roles, "user_roles_id", [keys], ("assigned_at", "is_active"))
+    return classify(grants_src, user_roles, "user_roles_id", grant_keys(), ("assigned_at", "is_active"))
 
 
 def upsert_user_roles(feed: DataFrame, user_roles: DataFrame) -> DataFrame:
@@ -229,15 +238,19 @@ def merge_snapshots(users, user_roles, roles, cu, cr, cg):
             _merge(user_roles, cg, "user_roles_id", GRANT_COLUMNS, ("assigned_at", "is_active")))
 
 
-def publishable(cu, cr, cg, next_users, next_roles, next_grants) -> DataFrame:
-    """One-row frame: ``ok`` when nothing conflicts and every next grant has both parents."""
-    conflicts = (cu.select("action").unionByName(cr.select("action")).unionByName(cg.select("action"))
-                 .agg(F.count_if(F.col("action") == "conflict").alias("n")))
-    orphans_u = next_grants.join(next_users.select("users_id"), "users_id", "left_anti")
-    orphans_r = next_grants.join(next_roles.select("roles_id"), "roles_id", "left_anti")
-    n_orphans = orphans_u.select("user_roles_id").unionByName(orphans_r.select("user_roles_id")) \
-        .agg(F.count("*").alias("o"))
-    return conflicts.crossJoin(n_orphans).select(((F.col("n") == 0) & (F.col("o") == 0)).alias("ok"))
+def publishable(cu, cr, cg, next_users, next_roles) -> DataFrame:
+    """One-row frame: ``ok`` when the source records leave the target consistent.
+
+    None may be in conflict, no two of a table may share an id or unique key, and every
+    inserted grant needs its user and role. Faults that the target already has don't count.
+    """
+    faults = [c.filter(F.col("action") == "conflict") for c in (cu, cr, cg)]
+    for records, groups in ((cu, user_keys()), (cr, role_keys()), (cg, grant_keys())):
+        faults += [stacked_keys(records, group).groupBy("ki", "k").count().filter("count > 1") for group in groups]
+    inserted = cg.filter(F.col("action") == "insert")
+    faults += [inserted.join(next_users, "users_id", "left_anti"), inserted.join(next_roles, "roles_id", "left_anti")]
+    return (reduce(DataFrame.unionByName, [f.select(F.lit(1).alias("fault")) for f in faults])
+            .agg((F.count("*") == 0).alias("ok")))
 
 
 def touch_updated_at(users: DataFrame, feed: DataFrame,
@@ -322,7 +335,7 @@ def directory_sync(spark, feed, users, user_roles, roles, app_name: str = DEFAUL
     """Upsert users, roles and grants all or nothing into a new run of the target.
 
     Writes the three next snapshots to a fresh run folder, checks them, and
-    publishes the run only when nothing conflicts and no grant lacks a parent.
+    publishes the run only when ``publishable`` finds no fault.
     Returns the per-table summary (with ``published``) and the run.
     """
     db = target_database(app_name, spark)
@@ -335,8 +348,8 @@ def directory_sync(spark, feed, users, user_roles, roles, app_name: str = DEFAUL
     cu, cr, cg = c["classified_users"], c["classified_roles"], c["classified_user_roles"]
     nu, nr, ng = merge_snapshots(users, user_roles, roles, cu, cr, cg)
     n = run.write_all({"users": nu, "roles": nr, "user_roles": ng})
-    nu, nr, ng = n["users"], n["roles"], n["user_roles"]
-    ok = publishable(cu, cr, cg, nu, nr, ng).first()["ok"]
+    nu, nr = n["users"], n["roles"]
+    ok = publishable(cu, cr, cg, nu, nr).first()["ok"]
     summary = (action_counts(cu, "users").unionByName(action_counts(cr, "roles"))
                .unionByName(action_counts(cg, "user_roles")).withColumn("published", F.lit(bool(ok))))
     summary = run.write("summary", summary)
@@ -495,20 +508,25 @@ WHERE x.action = 'update'
 
 ROUTE_BY_APP_SQL = "SELECT DISTINCT users_id, 'timesheet_database' AS target_db FROM directory_feed"
 
+
+def _unshared_sql(*keys: str) -> str:
+    """True when no value of any key occurs in two source records."""
+    return " AND ".join(f"count({k}) = count(DISTINCT {k})" for k in keys)
+
+
 DIRECTORY_SYNC_SQL = f"""
-WITH cu AS ({UPSERT_USERS_SQL}), cr AS ({UPSERT_ROLES_SQL}), cg AS ({UPSERT_USER_ROLES_SQL}),
+WITH su AS ({_CLASSIFIED_USERS_SQL}), cr AS ({UPSERT_ROLES_SQL}), cg AS ({UPSERT_USER_ROLES_SQL}),
 summary AS ({SYNC_SUMMARY_SQL}),
-next_users AS (SELECT users_id FROM users UNION SELECT users_id FROM cu WHERE action = 'insert'),
+next_users AS (SELECT users_id FROM users UNION SELECT users_id FROM su WHERE action = 'insert'),
 next_roles AS (SELECT roles_id FROM roles UNION SELECT roles_id FROM cr WHERE action = 'insert'),
-next_grants AS (
-    SELECT users_id, roles_id FROM user_roles
-    UNION ALL SELECT users_id, roles_id FROM cg WHERE action = 'insert'
-),
 ok AS (
     SELECT (SELECT sum(conflicts) FROM summary) = 0
-       AND NOT EXISTS (SELECT 1 FROM next_grants g
-                       WHERE g.users_id NOT IN (SELECT users_id FROM next_users)
-                          OR g.roles_id NOT IN (SELECT roles_id FROM next_roles)) AS published
+       AND (SELECT {_unshared_sql("users_id", *map(_fold_sql, ("email", "username", "employee_id")))} FROM su)
+       AND (SELECT {_unshared_sql("roles_id", _fold_sql("name"))} FROM cr)
+       AND (SELECT {_unshared_sql("user_roles_id", "users_id || ' ' || roles_id")} FROM cg)
+       AND NOT EXISTS (SELECT 1 FROM cg WHERE action = 'insert'
+                       AND (users_id NOT IN (SELECT users_id FROM next_users)
+                            OR roles_id NOT IN (SELECT roles_id FROM next_roles))) AS published
 )
 SELECT summary.*, ok.published FROM summary, ok
 """

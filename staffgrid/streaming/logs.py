@@ -43,13 +43,16 @@ def _existing(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _run(query_builder, checkpoint: str, stop_after_batches: int | None = None):
-    """Start a query that drains what is available; optionally stop it early (for restarts)."""
+def _run(query_builder, checkpoint: str, stop_after_batches: int | None = None) -> str | None:
+    """Start a query that drains what is available; optionally stop it early (for restarts).
+
+    Returns the watermark of the last batch, or None if there was none.
+    """
     writer = query_builder.option("checkpointLocation", checkpoint)
     if stop_after_batches is None:
         q = writer.trigger(availableNow=True).start()
         q.awaitTermination()
-        return
+        return _watermark(q)
     q = writer.trigger(processingTime="0 seconds").start()
     try:
         while True:
@@ -60,6 +63,11 @@ def _run(query_builder, checkpoint: str, stop_after_batches: int | None = None):
             q.awaitTermination(0.2)
     finally:
         q.stop()
+    return _watermark(q)
+
+
+def _watermark(query) -> str | None:
+    return ((query.lastProgress or {}).get("eventTime") or {}).get("watermark")
 
 
 # Rate limits --------------------------------------------------------------------------------
@@ -67,7 +75,7 @@ def _run(query_builder, checkpoint: str, stop_after_batches: int | None = None):
 def rate_limit_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                       path: str | None = HEALTH_PATH, limit: int = LIMIT_PER_WINDOW,
                       seconds: int = WINDOW_SECONDS, lateness: str = LATENESS,
-                      stop_after_batches: int | None = None, batch_bytes: int = BATCH_BYTES) -> None:
+                      stop_after_batches: int | None = None, batch_bytes: int = BATCH_BYTES) -> str | None:
     """Count distinct requests per (client, window) from the request stream.
 
     Repeated deliveries are dropped with watermark-bounded state on (request_id,
@@ -75,6 +83,7 @@ def rate_limit_stream(spark: SparkSession, source_dir: str, out_dir: str, checkp
     Every batch appends the windows it updated that exceed the limit to its own
     ``batch_id=N`` folder; a replayed batch appends the same counts again, and
     readers keep the largest count per window, so the result is exactly once.
+    Returns the watermark: windows that end by then can no longer change.
     """
     log = read_log_stream(spark, source_dir, "request_log", batch_bytes)
     if path is not None:
@@ -90,7 +99,7 @@ def rate_limit_stream(spark: SparkSession, source_dir: str, out_dir: str, checkp
                  "requests")
          .write.mode("append").parquet(f"{out_dir}/batch_id={batch_id}"))
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint, stop_after_batches)
+    return _run(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint, stop_after_batches)
 
 
 def over_limit_windows(spark: SparkSession, out_dir: str, limit: int = LIMIT_PER_WINDOW) -> DataFrame:
@@ -105,6 +114,23 @@ def over_limit_windows(spark: SparkSession, out_dir: str, limit: int = LIMIT_PER
                     (F.col("requests") - limit).alias("excess")))
 
 
+def publish_windows(spark: SparkSession, out_dir: str, published_dir: str, watermark: str | None = None,
+                    limit: int = LIMIT_PER_WINDOW) -> None:
+    """Append the over-limit windows that can no longer change to ``published_dir``, each once.
+
+    Those are the windows that end by ``watermark``, or all when it is None because the log
+    is complete.
+    """
+    final = over_limit_windows(spark, out_dir, limit)
+    if watermark is not None:
+        final = final.filter(F.col("window_end") <= F.lit(watermark).cast("timestamp"))
+    known = _existing(spark, published_dir)
+    if known is not None:
+        same = final["client_addr"].eqNullSafe(known["client_addr"]) & (final["window_start"] == known["window_start"])
+        final = final.join(known, same, "left_anti")
+    final.write.mode("append").parquet(published_dir)
+
+
 # Landing the request log ------------------------------------------------------------------------
 
 def request_log_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
@@ -185,7 +211,8 @@ def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
 def run_rate_limit_stream(spark, base_dir: str) -> DataFrame:
     out, ck = _stream_dirs(spark, "rate_limit_stream")
     rate_limit_stream(spark, base_dir, out, ck)
-    return over_limit_windows(spark, out)
+    publish_windows(spark, out, f"{out}-published")
+    return spark.read.parquet(f"{out}-published")
 
 
 def run_request_log_ingest(spark, base_dir: str) -> DataFrame:

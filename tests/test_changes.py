@@ -185,3 +185,17 @@ def test_published_runs_are_found_by_readers(spark, base):
     created = verdicts.filter("verdict = 'created'").count()
     assert users.count() == spark.read.parquet(f"{base}/users.parquet").count() + created
     assert users.select("users_id").distinct().count() == users.count()
+
+
+def test_changes_of_one_batch_never_share_an_email_or_username(spark, world):
+    users, grants, roles = world
+    rows = [_change(1, "u1", "update", "u1", email="same@x.io", username="shared"),
+            _change(2, "admin", "update", "admin", email="SAME@x.io", username="boss2"),
+            _change(3, "admin", "update", "u2", username="Shared", email="fresh@x.io"),
+            _change(4, None, "register", email="fresh@x.io", username="newcomer", password="12345678")]
+    log = spark.createDataFrame(rows, TABLE_DDL["user_changes"])
+    reg = changes._registration_verdicts(log, users, grants, roles)
+    pat = changes._patch_verdicts(log, users, grants, roles)
+    assert {r.verdict for r in pat.collect()} == {"applied"}
+    got = {r.users_id: (r.email, r.username) for r in changes.patched_users(pat, users, changes.lost_identities(pat, reg)).collect()}
+    assert got == {"u1": ("same@x.io", "shared"), "admin": ("boss@example.com", "boss2"), "u2": ("old@example.com", "old")}

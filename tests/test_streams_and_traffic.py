@@ -38,6 +38,22 @@ def test_rate_limit_stream_survives_restart(spark, scale):
     assert got == want
 
 
+def test_over_limit_windows_are_published_once_when_final(spark, base):
+    src = _split_log("request_log", base, 5)
+    work = tempfile.mkdtemp(prefix="staffgrid-test-once-")
+    watermark = logs.rate_limit_stream(spark, src, f"{work}/out", f"{work}/ck", stop_after_batches=3, batch_bytes=1)
+    logs.publish_windows(spark, f"{work}/out", f"{work}/final", watermark)
+    early = spark.read.parquet(f"{work}/final")
+    early_rows = rows_of_spark(early)
+    assert early.filter(F.col("window_end") > F.lit(watermark).cast("timestamp")).count() == 0
+    watermark = logs.rate_limit_stream(spark, src, f"{work}/out", f"{work}/ck", batch_bytes=1)
+    logs.publish_windows(spark, f"{work}/out", f"{work}/final", watermark)
+    logs.publish_windows(spark, f"{work}/out", f"{work}/final")
+    rows = rows_of_spark(spark.read.parquet(f"{work}/final"))
+    assert rows == rows_of_spark(logs.over_limit_windows(spark, f"{work}/out"))
+    assert early_rows and set(early_rows) < set(rows)
+
+
 def test_request_log_ingest_survives_restart(spark):
     base = data_dir("odd")
     src = _split_log("request_log", base, 4)

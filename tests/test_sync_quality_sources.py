@@ -220,6 +220,23 @@ def test_clean_sync_publishes_and_conflicting_sync_does_not(spark):
     assert latest_published(spark, "directory_sync/organization_setup_database") == run.path
 
 
+def test_new_shared_keys_and_new_orphans_forbid_publication(spark):
+    def records(columns, *rows):
+        return spark.createDataFrame(list(rows), ", ".join(f"{c} string" for c in columns.split()))
+    users = "users_id email username employee_id action"
+    one = ("s1", "new@x.io", "x1", None, "insert")
+    roles = records("roles_id name action", ("r1", "Employee", "unchanged"))
+    held = records("users_id", ("s1",)), records("roles_id", ("r1",))
+
+    def ok(new_users, grant):
+        grants = records("user_roles_id users_id roles_id action", grant)
+        return sync.publishable(records(users, *new_users), roles, grants, *held).first()["ok"]
+    assert ok([one], ("g1", "s1", "r1", "insert"))
+    assert not ok([one, ("s2", "NEW@x.io ", "x2", None, "insert")], ("g1", "s1", "r1", "insert"))
+    assert not ok([one], ("g1", "nobody", "r1", "insert"))
+    assert ok([one], ("g1", "nobody", "r1", "unchanged"))
+
+
 def test_routed_rows_land_under_their_database_folder(spark, tmp_path):
     import os
     from staffgrid.plans.lake import latest_published
