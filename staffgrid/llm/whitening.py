@@ -192,7 +192,8 @@ def whitened(rows: DataFrame, vector: str = "embedding", key: str = "vec_id", co
     Columns: the key, component, n (distinct vectors the fit rests on), deviation, whitened,
     explained (the component's part of all variance) and identity_error (how far the covariance
     of the whitened distinct vectors is from the identity). Repeated rows stay. Vectors must have
-    the same length, and entries small enough for deviation to fit 64 bits. Components without variance are left out, so equal vectors alone give no row.
+    the same length, and entries small enough for deviation to fit 64 bits. Components without
+    variance are left out, so equal vectors alone give no row.
     """
     spark = rows.sparkSession
     usable = whole_numbers(rows.select(F.col(key), F.col(vector).alias("v")), "v")
