@@ -131,8 +131,8 @@ def ordered(turns: DataFrame) -> DataFrame:
     empty. A long conversation is spread over several tasks.
     """
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    key = ["conv_id", "turn", "role", F.xxhash64("text")]
-    return saved(rows.repartitionByRange(*key).sortWithinPartitions(*key, "text").withColumn("place", F.monotonically_increasing_id()))
+    key = ["conv_id", "turn", "role"]
+    return saved(rows.repartitionByRange(*key, F.substring("text", 1, 32)).sortWithinPartitions(*key, "text").withColumn("place", F.monotonically_increasing_id()))
 
 
 def state(text: Column, fresh: Column) -> Column:
