@@ -18,7 +18,6 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from operator import sub
-from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
@@ -29,7 +28,7 @@ from pyspark.sql import functions as F
 from staffgrid.llm.common import read
 
 LIMIT = 512
-MEMORY = 96 << 20  # bytes of words that a task remembers, about, and as many of token pairs
+MEMORY = 160 << 20  # bytes of words that a worker remembers, about, and at most half as many of token pairs
 PAIR = 250  # bytes that a remembered pair takes
 TOGETHER = 1 << 21  # characters of text handled at once, unless a single text has more
 CLITIC = "'(?:s|t|re|ve|m|ll|d)"
@@ -60,15 +59,15 @@ class Counter:
         tokens = {a + b for a, b in self.rank} | {bytes([b]) for b in range(256)}
         # Only tokens that their own bytes merge to can occur.
         self.tokens = {t for t in tokens if len(t) == 1 or self.merged(t) == [t]}
-        self.longest: dict[bytes, int] = {}  # of the tokens with the same last three bytes
-        for t in self.tokens:
-            self.longest[t[-3:]] = max(len(t), self.longest.get(t[-3:], 0))
+        self.sizes: dict[bytes, list[int]] = {}  # of the tokens that end with the same three bytes, and shorter ones
+        for n in sorted({len(t) for t in self.tokens if len(t) > 2}, reverse=True):
+            for ending in {t[-3:] for t in self.tokens if len(t) == n}:
+                self.sizes.setdefault(ending, []).append(n)
+        for sizes in self.sizes.values():
+            sizes += 2, 1
         special = [t["content"] for t in found["added_tokens"]]
         self.special = regex.compile("(%s)" % "|".join(map(regex.escape, sorted(special, key=len, reverse=True)))) if special else None
-        self.forget()
-
-    def forget(self) -> None:
-        self.words, self.stands, self.held = {}, {}, 0
+        self.words, self.older, self.stands, self.held = {}, {}, {}, 0
         self.recent = b"", [b""], [0]
 
     def merged(self, word: bytes) -> list[bytes]:
@@ -87,12 +86,18 @@ class Counter:
         What the word before began with too is not computed again, so words are best asked for in order.
         """
         known, last, count = self.recent
-        same = len(commonprefix((known, word)))
+        same = 0
+        for a, b in zip(known, word):
+            if a != b:
+                break
+            same += 1
         last, count = last[:same + 1], count[:same + 1]
-        tokens, stands, longest = self.tokens, self.stands, self.longest
+        tokens, stands, sizes = self.tokens, self.stands, self.sizes
         for end in range(same + 1, len(word) + 1):
-            most = longest.get(word[end - 3 if end > 3 else 0:end], 2)
-            for start in range(end - most if end > most else 0, end):
+            for size in sizes.get(word[end - 3:end], (2, 1)) if end > 2 else range(end, 0, -1):
+                if size > end:
+                    continue
+                start = end - size
                 token = word[start:end]
                 if token in tokens:
                     if not start:
@@ -100,7 +105,8 @@ class Counter:
                     pair = (last[start], token)
                     fits = stands.get(pair)
                     if fits is None:
-                        fits = stands[pair] = self.merged(pair[0] + token) == [*pair]
+                        whole = pair[0] + token
+                        fits = stands[pair] = whole not in tokens and self.merged(whole) == [*pair]
                     if fits:
                         break
             last.append(token)
@@ -135,19 +141,24 @@ class Counter:
 
     def learn(self, words: set[str]) -> None:
         """Remember the differences between the counts of neighbouring prefixes of each word."""
+        known, older, size = self.words, self.older, 0
         for word in sorted(words):
-            count = self.word_counts(word)
-            found = self.words[word] = array("h", map(sub, count[1:], count)).tobytes()
-            self.held += 150 + 3 * len(found)
+            found = older.get(word)
+            if found is None:
+                count = self.word_counts(word)
+                found = array("h", map(sub, count[1:], count)).tobytes()
+            known[word] = found
+            size += 150 + 3 * len(found)
+        self.held += size
 
     def plain(self, pieces: list[str]) -> bytes:
         return b"".join(map(self.words.__getitem__, pieces))
 
     def texts(self, texts: list[str | None]) -> list[bytes]:
         """For each whole text the differences between the counts of neighbouring prefixes."""
-        if self.held > MEMORY:
-            self.words, self.held = {}, 0
-        if PAIR * len(self.stands) > MEMORY:
+        if self.held > MEMORY / 2:  # words asked for again move on from the older half
+            self.words, self.older, self.held = {}, self.words, 0
+        if PAIR * len(self.stands) > MEMORY / 2:
             self.stands = {}
         texts = [text or "" for text in texts]
         split = [self.special.split(text) if self.special else [text] for text in texts]
@@ -196,11 +207,8 @@ def prefixes(spark: SparkSession, text: Column, tokenizer: str | None = None) ->
     @F.pandas_udf("binary")
     def counted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         counter = counter_of(shared.value)
-        try:
-            for texts in batches:
-                yield pd.Series([code for group in grouped(texts) for code in counter.texts(group)], dtype=object)
-        finally:
-            counter.forget()  # the worker lives on, and later tasks may need its memory
+        for texts in batches:
+            yield pd.Series([code for group in grouped(texts) for code in counter.texts(group)], dtype=object)
     return counted(text)
 
 
