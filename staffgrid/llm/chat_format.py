@@ -46,21 +46,15 @@ def examples(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
     grouped = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct(
         "turn", F.coalesce("role", F.lit("")).alias("role"), head.alias("head"), body.alias("body")))).alias("turns"))
 
-    def pieces(t: Column) -> Column:
-        last = F.size(t) - 1
-        ends_here = F.filter(F.transform(t, lambda x, i: F.struct(i.alias("i"), x["role"].alias("role"))),
-                             lambda x: (x["role"] == trained_role) | (x["i"] == last))
-
-        def one(x: Column) -> Column:
-            context = F.array_join(F.transform(F.slice(t, 1, x["i"]), lambda y: F.concat(y["head"], y["body"], F.lit(CLOSE))), "")
-            this = F.get(t, x["i"])
-            start = F.length(context) + F.length(this["head"])
-            end = F.when(x["role"] == trained_role, start + F.length(this["body"])).otherwise(start)
-            return F.struct(x["i"].alias("example"), F.concat(context, this["head"], this["body"], F.lit(CLOSE)).alias("text"),
-                            start.alias("loss_start"), end.alias("loss_end"), (x["i"] == last).alias("last"))
-        return F.transform(ends_here, one)
-
-    return grouped.select("conv_id", F.explode(let(F.col("turns"), pieces)).alias("e")).select("conv_id", "e.*")
+    # Split by reply before any text is built, so that a row never holds more than one example.
+    t, i = F.col("turns"), F.col("example")
+    ends_here = lambda t, last: F.filter(F.sequence(F.lit(0), last), lambda i: (F.get(t, i)["role"] == trained_role) | (i == last))
+    rows = (grouped.withColumn("example", F.explode(ends_here(t, F.size(t) - 1)))
+            .select("conv_id", "example", (i == F.size(t) - 1).alias("last"), F.get(t, i).alias("this"),
+                    F.array_join(F.transform(F.slice(t, F.lit(1), i), lambda y: F.concat(y["head"], y["body"], F.lit(CLOSE))), "").alias("context")))
+    start = F.length("context") + F.length("this.head")
+    return rows.select("conv_id", "example", F.concat("context", "this.head", "this.body", F.lit(CLOSE)).alias("text"), start.alias("loss_start"),
+                       (start + F.when(F.col("this.role") == trained_role, F.length("this.body")).otherwise(0)).alias("loss_end"), "last")
 
 
 def turns_of(text: Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from staffgrid.session import checkpoint_dir
 
 # White space that separates words: space and the five control characters TAB to CR.
+SMALL_TABLE = 100_000  # rows of a few numbers each that every task may hold
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -57,6 +58,11 @@ def sample_per_class(rows: DataFrame, label: str, key: str, per_class: int, seed
     return rows.filter(unit_hash(F.col(key), seed) < share[F.col(label)]), counts
 
 
+def attached(rows: DataFrame, table: DataFrame, count: int, on: Column) -> DataFrame:
+    """``rows`` left-joined with a small table of ``count`` rows, without moving ``rows`` unless it is a large one."""
+    return rows.join(F.broadcast(table) if count <= SMALL_TABLE else table, on, "left")
+
+
 def saved(df: DataFrame) -> DataFrame:
     """The rows of ``df`` written to the shared checkpoint folder, so nothing above is recomputed."""
     checkpoint_dir(df.sparkSession)

@@ -181,7 +181,7 @@ def leaked_items(text: Column, benchmark: DataFrame) -> Column:
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that contain no benchmark item, with all their columns."""
+    """The documents that contain no benchmark item, with all their columns; null and empty texts contain none."""
     return docs.filter(F.size(leaked_items(F.col("text"), benchmark)) == 0)
 
 

@@ -8,12 +8,12 @@ A text further from it than nearly all training texts of that language is marked
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +25,7 @@ CENTROIDS = 4
 REJECT_SHARE = 0.005  # of the training texts of a language that lie beyond its limit
 UNKNOWN = "und"
 PIECE = 1 << 20  # characters handled at once, so that very long texts need little memory
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+NOT_LETTERS = regex.compile(r"\P{L}+")
 
 
 def gram_counts(text: str | None) -> np.ndarray | None:

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffgrid.llm.common import WORD, read, saved, unit_hash
+from staffgrid.llm.common import WORD, attached, read, saved, unit_hash
 
 WEIGHTS = (5, 2, 1)  # of the sources in order, repeating
 TOTAL = 1.5  # of all words
@@ -88,7 +88,7 @@ def table(spark: SparkSession, sources: dict[str | None, Source]) -> DataFrame:
 
 
 def joined(docs: DataFrame, spark: SparkSession, sources: dict[str | None, Source], source: str = "source") -> DataFrame:
-    return docs.join(table(spark, sources), F.col(source).eqNullSafe(F.col("of_source"))).drop("of_source")
+    return attached(docs, table(spark, sources), len(sources), F.col(source).eqNullSafe(F.col("of_source"))).drop("of_source")
 
 
 def balance(sized: DataFrame) -> dict[str | None, Source]:
@@ -106,7 +106,7 @@ def balance(sized: DataFrame) -> dict[str | None, Source]:
         if not open_ones:
             break
         r, x = rate(F.col("size")), F.col("size") / F.col("scale")
-        got = joined(sized, spark, open_ones).groupBy("source").agg(
+        got = joined(sized, spark, open_ones).filter(F.col("target").isNotNull()).groupBy("source").agg(
             F.sum(r * F.col("size")).alias("words"), F.sum(F.when(r < MOST, r * x * F.col("size")).otherwise(0.0)).alias("slope")).collect()
         for row in got:
             s = open_ones[row.source]
@@ -154,7 +154,7 @@ def nearest_cuts(part: DataFrame, taken: dict[str | None, float], sources: dict[
             break
         edges = part.sparkSession.createDataFrame([(k, *r) for k, r in ranges.items()], "of_source string, low double, high double")
         at = F.floor((F.col("urge") - F.col("low")) / (F.col("high") - F.col("low")) * BINS)
-        counted = (part.join(edges, F.col("source").eqNullSafe(F.col("of_source"))).filter("urge >= low and urge < high")
+        counted = (attached(part, edges, len(ranges), F.col("source").eqNullSafe(F.col("of_source"))).filter("urge >= low and urge < high")
                    .groupBy("source", F.least(at, F.lit(BINS - 1)).alias("bin")).agg(F.sum("size").alias("words")).collect())
         crossing: dict[str | None, tuple[float, float]] = {}
         for r in sorted(counted, key=lambda r: r.bin):

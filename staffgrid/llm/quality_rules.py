@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffgrid.llm.common import let, read, saved, words
+from staffgrid.llm.common import attached, let, read, saved, words
 
 SYMBOLS = r"[#*$%&|<>]"
 MIN_WORDS = 50
@@ -121,13 +121,16 @@ def keeps(base: Column, soft: Column, rate: Column, limit: Column) -> Column:
 
 
 def kept_documents(docs: DataFrame, host: str = "source") -> DataFrame:
-    """The documents that pass, with all their columns; documents are read twice, not shuffled."""
+    """The documents that pass, with all their columns; null and empty texts are too short to pass.
+
+    Documents are read twice and only shuffled if there are more than SMALL_TABLE hosts.
+    """
     held = docs.select(F.struct("*").alias("doc"), measures(F.col("text")).alias("m"))
     flagged = held.select("doc", base_failed(F.col("m")).alias("base"), soft_failed(F.col("m")).alias("soft"))
     rates = host_rates(flagged.select(F.col(f"doc.`{host}`").alias("host"),
                                       (F.col("base") | F.col("soft")).alias("failed")))
     limits = saved(rates.select(F.col("host").alias("of_host"), "host_rate", "host_limit"))
-    return (flagged.join(limits, F.col(f"doc.`{host}`").eqNullSafe(F.col("of_host")), "left")
+    return (attached(flagged, limits, limits.count(), F.col(f"doc.`{host}`").eqNullSafe(F.col("of_host")))
             .filter(keeps(F.col("base"), F.col("soft"), F.col("host_rate"), F.col("host_limit"))).select("doc.*"))
 
 

@@ -26,7 +26,7 @@ BLOCK = 4096
 PACKED = 0.98  # share of a block's values that its width must hold
 SEGMENT = 1 << 18  # ids in a segment, unless a single document has more
 END = 1
-MOST_WORDS = 1_000_000  # whose ids a worker remembers
+MEMORY = 64 << 20  # bytes of words and their ids that a task remembers, about
 TOGETHER = 100  # texts encoded at once
 HEAD = np.dtype([("least", "<u4"), ("values", "<u2"), ("exceptions", "<u2"), ("width", "u1")])
 
@@ -80,7 +80,11 @@ class Encoder:
     def __init__(self, specification: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
         from tokenizers import Tokenizer
-        self.tokenizer, self.known = Tokenizer.from_str(specification), {"": b""}
+        self.tokenizer = Tokenizer.from_str(specification)
+        self.forget()
+
+    def forget(self) -> None:
+        self.known, self.held = {"": b""}, 0
 
     @staticmethod
     def stem(word: str) -> str:
@@ -99,14 +103,16 @@ class Encoder:
             known[word] = array("I", code.ids).tobytes()
         for word, stem in stems.items():
             known[word] = known[stem] + known[word[len(stem):]]
+        self.held += sum(230 + 2 * len(w) for w in (*new, *words))
 
     def ids(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian ids of each whole text; none for a null or empty one."""
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
         words = set().union(*split)
         new = {w for w in words if w not in self.known}
-        if new and len(self.known) > MOST_WORDS:
-            self.known, new = {"": b""}, words - {""}
+        if new and self.held > MEMORY:
+            self.forget()
+            new = words - {""}
         if new:
             self.learn(new)
         return [b"".join(map(self.known.__getitem__, w)) for w in split]
@@ -114,7 +120,7 @@ class Encoder:
 
 @lru_cache(maxsize=1)
 def encoder_of(specification: str) -> Encoder:
-    """The worker's encoder: it and the words it knows outlive a task."""
+    """The worker's encoder, which outlives a task; what it remembers doesn't."""
     return Encoder(specification)
 
 
@@ -147,6 +153,7 @@ def write_segments(docs: DataFrame, specification: str, folder: str, end: int =
                 size += len(code) // 4
         if held:
             yield row()
+        encoder.forget()
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
     ordered.mapInPandas(segments, "part int, start long, ids long, doc_ids array<long>, lengths array<long>, data binary").write.parquet(f"{folder}/segments")

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from staffgrid.llm.common import fold_of, read, sample_per_class, saved
 
 PER_CLASS = 5000  # labelled documents of each class that the lexicon is learned from
-MOST_ENTRIES = 5000
 # Toxic documents, and different words before it, that an entry needs: a number and a share of all toxic ones.
 LEAST_DOCS, LEAST_SHARE = 3, 0.003
 CLEAR = 0.33  # least weight of an entry, as a share of the weight of one that no clean document has
@@ -38,24 +37,25 @@ HOMOGLYPHS = dict(zip("авеѕіјкмнорстухԁɡһοαερτυκινχ
                       "abesijkmhopctyxdghoaeptukivxy"))
 
 
-def fold_table() -> dict[int, str]:
-    """Translation of every character of the alphabets concerned; what isn't a letter becomes a space."""
-    table = {}
-    for code in range(0x530):
-        char = chr(code).lower()
+class Folds(dict):
+    """What each character stands for, looked up by its number; filled as characters turn up.
+
+    Letters lose accents and fancy shapes, marks and characters without width vanish, and
+    what isn't a letter or used as one becomes a space.
+    """
+
+    def __missing__(self, code: int) -> str:
+        char = chr(code).lower()[0]
         base = unicodedata.normalize("NFKD", char)[0]
-        base = HOMOGLYPHS.get(char, HOMOGLYPHS.get(base, base))
-        table[code] = LOOKS.get(base, base if base.isalpha() else " ")
-    for code in [*range(0x300, 0x370), 0xAD]:  # combining accents, soft hyphen
-        table[code] = ""
-    for code in range(0xFF01, 0xFF5F):  # full-width forms
-        table[code] = table[code - 0xFEE0]
-    for code in (0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF):  # characters without width
-        table[code] = ""
-    return table
+        base = HOMOGLYPHS.get(char, HOMOGLYPHS.get(base, base)).lower()
+        if unicodedata.category(base) in ("Mn", "Me", "Cf"):
+            self[code] = ""
+        else:
+            self[code] = LOOKS.get(base, base if base.isalpha() else " ")
+        return self[code]
 
 
-FOLD = fold_table()
+FOLD = Folds()
 
 
 def folded(text: str | None) -> str:
@@ -160,9 +160,8 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int
     share = (F.col("toxic") + 0.5) / (size[1] + 1) / ((F.col("clean") + 0.5) / (size[0] + 1))
     marks = (known.mapInPandas(counted, "entry string, toxic long, clean long").groupBy("entry")
              .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-             .filter((F.col("toxic") >= least_docs) & (F.log(share) >= least_weight))
-             .orderBy(F.desc("toxic"), "entry").limit(20 * MOST_ENTRIES).collect())
-    weights = {r.entry: log_odds(r.toxic, r.clean, size[1], size[0]) for r in marks}
+             .filter((F.col("toxic") >= least_docs) & (F.log(share) >= least_weight)).collect())
+    weights = {r.entry: log_odds(r.toxic, r.clean, size[1], size[0]) for r in sorted(marks)}
     candidates = Lexicon({e: weights[e] for e in most_telling({r.entry: r.toxic for r in marks})})
     if not candidates.entries:
         return candidates
@@ -178,9 +177,8 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int
             yield pd.DataFrame(sorted(pairs), columns=["entry", "before"])
 
     varied = (known.filter("y = 1").mapInPandas(preceded, "entry string, before string").distinct()
-              .groupBy("entry").count().filter(F.col("count") >= least_docs)
-              .orderBy(F.desc("count"), "entry").limit(MOST_ENTRIES).collect())
-    return tuned(Lexicon({r.entry: weights[r.entry] for r in varied}), known)
+              .groupBy("entry").count().filter(F.col("count") >= least_docs).collect())
+    return tuned(Lexicon({r.entry: weights[r.entry] for r in sorted(varied)}), known)
 
 
 def tuned(lexicon: Lexicon, known: DataFrame) -> Lexicon:

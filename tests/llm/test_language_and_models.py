@@ -50,6 +50,12 @@ def test_pieces_of_a_long_text_count_as_the_whole(monkeypatch):
     assert (grams == language_id.gram_counts(text)).all()
 
 
+def test_signs_and_numbers_are_no_letters():
+    for text in (None, "", "½ ² ① 12 __", "🙂 !?"):
+        assert language_id.gram_counts(text) is None
+    assert language_id.gram_counts("①é") is not None
+
+
 def test_odd_rows_and_missing_labels(spark):
     docs = odd_documents(spark)
     labels = spark.createDataFrame([(1, 1, 0), (6, 0, 1), (7, None, None), (99, 1, 1)], "doc_id long, quality int, toxic int")
@@ -68,7 +74,8 @@ def test_odd_rows_and_missing_labels(spark):
 def test_disguises_are_seen_through_and_exceptions_spared():
     # Mild made-up insults for the test; the last letters are Cyrillic or full-width.
     found = toxicity.Lexicon({" idiot": 5.0, " ciown ": 4.0}, ["ciown fish"]).automaton()
-    for text in ("IDIOT", "1d10t", "!diot!", "ídiots", "іdіоt", "ｉｄｉｏｔ", "i​diot", "a cl0wn."):
+    for text in ("IDIOT", "1d10t", "!diot!", "ídiots", "іdіоt", "ｉｄｉｏｔ", "i​diot", "a cl0wn.",
+                 "“idiot”", "you—idiot", "…idiot", "ịdịot", "𝐢𝐝𝐢𝐨𝐭"):
         assert toxicity.hit_rate(text, found) > 0, text
     for text in ("clown fish", "anidiot", "clowns", "", None):
         assert toxicity.hit_rate(text, found) == 0, text
