@@ -47,6 +47,18 @@ def base64url_decode(segment: Column) -> Column:
     return F.when(ok, F.try_to_binary(padded, F.lit("base64")))
 
 
+def base64url(data: Column) -> Column:
+    """Base64url text of bytes, without padding and line breaks."""
+    return F.translate(F.base64(data), "+/=\r\n", "-_")
+
+
+def signed_token(claims: Column, key: str) -> Column:
+    """The local token that carries a struct of claims."""
+    json_part = lambda text: base64url(F.encode(text, "UTF-8"))
+    signed = F.concat(json_part(F.lit('{"alg":"HS256","typ":"JWT"}')), F.lit("."), json_part(F.to_json(claims)))
+    return F.concat(signed, F.lit("."), base64url(F.unhex(hmac_sha256_hex(signed, key))))
+
+
 def strict_json(text: Column) -> Column:
     """The JSON value that is all of ``text``, as a variant; null when the text is anything else.
 

@@ -294,7 +294,7 @@ def deleted_users(judged: DataFrame, users: DataFrame) -> DataFrame:
         .otherwise(F.col("deleted_at")).alias("updated_at"))
 
 
-def _rotation_verdicts(changes, users, user_roles, roles) -> DataFrame:
+def password_change_verdicts(changes, users, user_roles, roles) -> DataFrame:
     rot = changes.filter(F.col("action") == "change_password")
     eligible = user_with_role(users, user_roles, roles).select(
         F.col("users_id").alias("target_id"), F.lit(True).alias("eligible"))
@@ -306,7 +306,7 @@ def _rotation_verdicts(changes, users, user_roles, roles) -> DataFrame:
 
 
 def rotate_credentials(changes, users, user_roles, roles) -> DataFrame:
-    return _rotation_verdicts(changes, users, user_roles, roles).select("seq", "target_id", "verdict")
+    return password_change_verdicts(changes, users, user_roles, roles).select("seq", "target_id", "verdict")
 
 
 def rotated_users(judged: DataFrame) -> DataFrame:
@@ -424,7 +424,7 @@ def run_soft_delete_users(spark, base_dir: str) -> DataFrame:
 def run_rotate_credentials(spark, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     run = Run(spark, "rotate_credentials")
-    judged = run.write("verdicts", _rotation_verdicts(t.user_changes, t.users, t.user_roles, t.roles)
+    judged = run.write("verdicts", password_change_verdicts(t.user_changes, t.users, t.user_roles, t.roles)
                        .select("seq", "ts", "target_id", "verdict", "new_password_hash"))
     rotated = rotated_users(judged)
     run.write("users", next_users_snapshot(t.users, rotated=rotated))
@@ -441,7 +441,7 @@ def user_admin_batch(changes, users, user_roles, roles) -> DataFrame:
                             _registration_verdicts(changes, users, user_roles, roles, auth),
                             _patch_verdicts(changes, users, user_roles, roles, auth),
                             _delete_verdicts(changes, users, user_roles, roles, auth),
-                            _rotation_verdicts(changes, users, user_roles, roles), auth)
+                            password_change_verdicts(changes, users, user_roles, roles), auth)
 
 
 def combine_verdicts(changes, users, user_roles, roles, reg, upd, dele, rot,
@@ -475,7 +475,7 @@ def run_user_admin_batch(spark, base_dir: str) -> DataFrame:
         .select("seq", "ts", "target_id", "verdict", *PATCH_FIELDS),
         "deletions": _delete_verdicts(changes, users, user_roles, roles, auth)
         .select("seq", "ts", "target_id", "verdict"),
-        "rotations": _rotation_verdicts(changes, users, user_roles, roles)
+        "rotations": password_change_verdicts(changes, users, user_roles, roles)
         .select("seq", "ts", "target_id", "verdict", "new_password_hash")})
     reg, pat, dele, rot = v["registrations"], v["patches"], v["deletions"], v["rotations"]
     rotated = rotated_users(rot)

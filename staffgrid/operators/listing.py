@@ -138,24 +138,32 @@ DETAILED_ENTRY_COLUMNS = (
 )
 
 
-def time_entries_detailed(entries: DataFrame, users: DataFrame, projects: DataFrame) -> DataFrame:
+def entry_order() -> list[Column]:
+    """Latest work first. Copies of an entry are equal, so their order doesn't matter."""
+    return [F.col("work_date").desc_nulls_last(), F.col("id").asc()]
+
+
+def time_entries_detailed(entries: DataFrame, users: DataFrame, projects: DataFrame, *extra: str) -> DataFrame:
     """Entries with owner (required), project (required) and approver (optional)."""
     owners = users.select(F.col("users_id").alias("user_id"), "username", "first_name", "last_name")
-    approvers = users.select(F.col("users_id").alias("approved_by"),
+    approvers = users.select(F.col("users_id").alias("__approver"),
                              F.col("username").alias("approved_by_username"))
     projs = projects.select(F.col("projects_id").alias("project_id"),
                             F.col("name").alias("project_name"), F.col("status").alias("project_status"))
     return (entries
             .join(owners, "user_id")
             .join(projs, "project_id")
-            .join(approvers, "approved_by", "left")
-            .select(*DETAILED_ENTRY_COLUMNS))
+            # Entries without an approver get keys of their own, so that they don't meet in one task.
+            .join(approvers, F.coalesce("approved_by", F.concat(F.lit("\0"), "id")) == F.col("__approver"), "left")
+            .select(*extra, *DETAILED_ENTRY_COLUMNS))
 
 
-def _filtered_detailed(entries, users, projects, user_id, project_id, start_date, end_date):
+def _listed(entries, users, projects, user_id, project_id, start_date, end_date):
+    """The filtered entries that the listing shows: those with an owner and a project."""
     # Filters on entry columns run before the joins so they reach the scan.
-    return time_entries_detailed(
-        time_entry_filter(entries, user_id, project_id, start_date, end_date), users, projects)
+    return (time_entry_filter(entries, user_id, project_id, start_date, end_date)
+            .join(users.select(F.col("users_id").alias("user_id")), "user_id", "left_semi")
+            .join(projects.select(F.col("projects_id").alias("project_id")), "project_id", "left_semi"))
 
 
 def count_total(entries: DataFrame, users: DataFrame, projects: DataFrame,
@@ -163,8 +171,8 @@ def count_total(entries: DataFrame, users: DataFrame, projects: DataFrame,
                 start_date: dt.date | None = DEFAULT_START,
                 end_date: dt.date | None = DEFAULT_END) -> DataFrame:
     """Row count of the filtered, joined time-entry listing."""
-    return count_rows(_filtered_detailed(entries, users, projects, user_id, project_id,
-                                         start_date, end_date))
+    return count_rows(_listed(entries, users, projects, user_id, project_id,
+                              start_date, end_date))
 
 
 def list_time_entries(entries: DataFrame, users: DataFrame, projects: DataFrame,
@@ -175,9 +183,10 @@ def list_time_entries(entries: DataFrame, users: DataFrame, projects: DataFrame,
     """One page of detailed entries, latest work date first, with the total on every row."""
     page_size = min(page_size, MAX_PAGE_SIZE)
     check_paging(page, page_size)
-    rows = _filtered_detailed(entries, users, projects, user_id, project_id, start_date, end_date)
-    order = [F.col("work_date").desc_nulls_last(), F.col("id").asc()]
-    return (take_page(rows, order, page, page_size).crossJoin(count_rows(rows))
+    rows = _listed(entries, users, projects, user_id, project_id, start_date, end_date)
+    # Names are looked up for the rows of the page only.
+    page_rows = take_page(rows, entry_order(), page, page_size)
+    return (time_entries_detailed(page_rows, users, projects, "position").crossJoin(count_rows(rows))
             .select("position", *DETAILED_ENTRY_COLUMNS, "total"))
 
 
@@ -187,7 +196,7 @@ def time_entries_summary(entries: DataFrame, users: DataFrame, projects: DataFra
                          page: int = 1, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """One-row summary (total, page, page_size, total_pages) of a time-entry listing."""
     page_size = min(page_size, MAX_PAGE_SIZE)
-    rows = _filtered_detailed(entries, users, projects, user_id, project_id, start_date, end_date)
+    rows = _listed(entries, users, projects, user_id, project_id, start_date, end_date)
     return page_summary(count_rows(rows), page, page_size)
 
 

@@ -9,12 +9,13 @@ multiply rows); logouts become a revocation list applied by hash.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffgrid.functions.text import folded, sha256_hex, utc_date
-from staffgrid.functions.tokens import hmac_key_blocks, with_decoded_token
+from staffgrid.functions.tokens import hmac_key_blocks, signed_token, with_decoded_token
 from staffgrid.operators.changes import next_users_snapshot
 from staffgrid.operators.directory import is_true, role_names_per_user, user_with_role
 from staffgrid.plans.lake import Run
@@ -25,14 +26,19 @@ REFRESH_DAYS = 7
 REFRESH_PATH = "/api/v1/auth/refresh"
 LOGOUT_PATH = "/api/v1/auth/logout"
 
-# Signing key of the bundled sample request logs. It is a made-up test key, not a
-# secret of any system; real deployments set spark.staffgrid.tokenSigningKey.
+# Signing key of the bundled sample request logs, for checks against them. It is a made-up
+# test key, not a secret of any system, and never used unless a setting names it.
 SAMPLE_SIGNING_KEY = "tk-fixture-signing-key-3e91c7"
 SIGNING_KEY_CONF = "spark.staffgrid.tokenSigningKey"
+SIGNING_KEY_ENV = "STAFFGRID_TOKEN_SIGNING_KEY"
 
 
 def signing_key(spark: SparkSession) -> str:
-    return spark.conf.get(SIGNING_KEY_CONF, None) or SAMPLE_SIGNING_KEY
+    """Key of locally signed tokens, from the session's setting or else the environment."""
+    key = spark.conf.get(SIGNING_KEY_CONF, None) or os.environ.get(SIGNING_KEY_ENV)
+    if not key:
+        raise ValueError(f"set {SIGNING_KEY_CONF} or {SIGNING_KEY_ENV} to the key that signs tokens")
+    return key
 
 
 def plus_days(ts: Column | str, days: int) -> Column:
@@ -123,33 +129,42 @@ def update_last_login(attempts, users) -> DataFrame:
     return last_logins(successful_logins(attempts, users), users)
 
 
-def issued_refresh_tokens(ok: DataFrame, tokens: DataFrame, refresh_days: int = REFRESH_DAYS,
-                          issuer_secret: str = "") -> DataFrame:
-    """New refresh_tokens rows for (attempt_id, users_id, ts) logins.
+def refresh_token(key: str, refresh_days: int = REFRESH_DAYS, issuer: str = "login") -> Column:
+    """The signed refresh token that a login (attempt_id, users_id, ts) receives.
+
+    It follows from the login and the key alone, so it can be handed out again after a
+    failure. It is a credential: it goes to its user and is never stored.
+    """
+    claims = F.struct(F.unix_seconds(plus_days("ts", refresh_days)).alias("exp"),
+                      F.concat(F.lit(f"{issuer}-"), F.col("attempt_id").cast("string")).alias("jti"),
+                      F.col("users_id").alias("sub"), F.lit("refresh").alias("type"))
+    return signed_token(claims, key)
+
+
+def issued_refresh_tokens(ok: DataFrame, tokens: DataFrame, key: str, refresh_days: int = REFRESH_DAYS,
+                          issuer: str = "login") -> DataFrame:
+    """New refresh_tokens rows for (attempt_id, users_id, ts) logins; of the tokens only the SHA-256 is kept.
 
     Ids continue after the largest stored id, offset by the attempt id, so no
-    global numbering pass is needed. The issued token is a keyed digest of the
-    attempt, so a rerun issues the same tokens; only its SHA-256 is stored.
+    global numbering pass is needed, and a rerun issues the same tokens.
     """
     bounds = tokens.agg(F.coalesce(F.max("id"), F.lit(0)).alias("max_id")) \
         .crossJoin(ok.agg(F.min("attempt_id").alias("min_attempt")))
-    raw = sha256_hex(F.concat_ws("|", F.lit("refresh"), F.lit(issuer_secret),
-                                 F.col("attempt_id").cast("string"), "users_id"))
     # One-row side: the cross join adds two constants to every login.
     return ok.crossJoin(bounds).select(
         "attempt_id",
         (F.col("max_id") + 1 + F.col("attempt_id") - F.col("min_attempt")).alias("id"),
         F.col("users_id").alias("user_id"),
-        sha256_hex(raw).alias("token_hash"),
+        sha256_hex(refresh_token(key, refresh_days, issuer)).alias("token_hash"),
         plus_days("ts", refresh_days).alias("expires_at"),
         F.lit(False).alias("is_revoked"),
         F.col("ts").alias("created_at"),
     )
 
 
-def store_refresh_tokens(attempts, users, tokens) -> DataFrame:
+def store_refresh_tokens(attempts, users, tokens, key: str) -> DataFrame:
     ok = successful_logins(attempts, users).select("attempt_id", "users_id", "ts")
-    return issued_refresh_tokens(ok, tokens)
+    return issued_refresh_tokens(ok, tokens, key)
 
 
 def login_sessions(attempts, users) -> DataFrame:
@@ -187,8 +202,8 @@ def stale_sessions(users: DataFrame, tokens: DataFrame, as_of: dt.datetime, max_
 
 def token_fingerprints(log: DataFrame) -> DataFrame:
     """request_id and SHA-256 of the raw refresh token; the token itself is dropped."""
-    return (distinct_requests(log.filter(F.col("refresh_token").isNotNull()))
-            .select("request_id", sha256_hex("refresh_token").alias("token_hash")))
+    return distinct_requests(log.filter(F.col("refresh_token").isNotNull())
+                             .select("request_id", sha256_hex("refresh_token").alias("token_hash")))
 
 
 def token_verdict(tok: Column, ts: Column) -> Column:
@@ -212,18 +227,29 @@ def with_token_audit(reqs: DataFrame, key: str) -> DataFrame:
             .drop("__t"))
 
 
+def audited_requests(log: DataFrame, key: str, *columns: str) -> DataFrame:
+    """Distinct requests with the verdict and subject of their bearer token.
+
+    Tokens are judged where they are read; only the narrow verdicts are shuffled to drop
+    repeated deliveries.
+    """
+    reqs = log.select(*dict.fromkeys((*columns, "ts", "bearer_token")))
+    return distinct_requests(with_token_audit(reqs, key).select(*columns, "token_verdict", "subject"))
+
+
 def audit_local_tokens(log: DataFrame, key: str) -> DataFrame:
     """Verdict and subject of every presented bearer token."""
-    reqs = distinct_requests(log.filter(F.col("bearer_token").isNotNull())
-                             .select("request_id", "ts", "bearer_token"))
-    return with_token_audit(reqs, key).select("request_id", F.col("token_verdict").alias("verdict"), "subject")
+    return audited_requests(log.filter(F.col("bearer_token").isNotNull()), key, "request_id") \
+        .select("request_id", F.col("token_verdict").alias("verdict"), "subject")
 
 
 def with_principals(audited: DataFrame, users, user_roles, roles) -> DataFrame:
     """Add ``principal_verdict`` and ``users_id`` to rows carrying token_verdict and subject."""
-    known = user_with_role(users, user_roles, roles).select(F.col("users_id").alias("subject"),
+    known = user_with_role(users, user_roles, roles).select(F.col("users_id").alias("__user"),
                                                             F.lit(True).alias("__known"))
-    j = audited.join(known, "subject", "left")
+    # Requests without a valid token get keys of their own, so that they don't meet in one task.
+    subject = F.coalesce("subject", F.concat(F.lit("\0"), F.col("request_id").cast("string")))
+    j = audited.join(known, subject == F.col("__user"), "left").drop("__user")
     verdict = (F.when(F.col("token_verdict") == "none", "anonymous")
                .when(F.col("token_verdict") != "valid", "invalid_token")
                .when(~is_true("__known"), "unknown_user").otherwise("ok"))
@@ -234,27 +260,26 @@ def with_principals(audited: DataFrame, users, user_roles, roles) -> DataFrame:
 
 def resolve_principals(log, users, user_roles, roles, key: str) -> DataFrame:
     """Requests with a valid local token map to the token's user when that user is known."""
-    reqs = distinct_requests(log.filter(F.col("bearer_token").isNotNull())
-                             .select("request_id", "ts", "bearer_token"))
-    return (with_principals(with_token_audit(reqs, key), users, user_roles, roles)
+    audited = audited_requests(log.filter(F.col("bearer_token").isNotNull()), key, "request_id")
+    return (with_principals(audited, users, user_roles, roles)
             .select("request_id", "users_id", F.col("principal_verdict").alias("verdict")))
 
 
 def request_auth_audit(log, users, user_roles, roles, key: str) -> DataFrame:
     """Token verdict and resolved user of every request; no token material is kept."""
-    reqs = distinct_requests(log.select("request_id", "ts", "client_addr", "path", "bearer_token"))
-    return (with_principals(with_token_audit(reqs, key), users, user_roles, roles)
+    audited = audited_requests(log, key, "request_id", "ts", "client_addr", "path")
+    return (with_principals(audited, users, user_roles, roles)
             .select("request_id", "ts", "client_addr", "path", "token_verdict", "principal_verdict", "users_id"))
 
 
-def _refresh_requests(log: DataFrame, key: str) -> DataFrame:
-    reqs = distinct_requests(log.filter((F.col("path") == REFRESH_PATH) & F.col("refresh_token").isNotNull()))
-    return with_decoded_token(reqs.select("request_id", "ts", "refresh_token",
-                                          sha256_hex("refresh_token").alias("token_hash")),
-                              "refresh_token", key, "t").drop("refresh_token")
+def refresh_requests(log: DataFrame, key: str) -> DataFrame:
+    """(request_id, ts, token_hash, t) of every refresh, t being the decoded token."""
+    reqs = log.filter((F.col("path") == REFRESH_PATH) & F.col("refresh_token").isNotNull())
+    hashed = reqs.select("request_id", "ts", "refresh_token", sha256_hex("refresh_token").alias("token_hash"))
+    return distinct_requests(with_decoded_token(hashed, "refresh_token", key, "t").drop("refresh_token"))
 
 
-def _refresh_claims_ok(t: Column, ts: Column) -> Column:
+def refresh_claims_ok(t: Column, ts: Column) -> Column:
     return (t["well_signed"] & is_true(t["type"] == "refresh") & t["sub"].isNotNull()
             & is_true(t["exp"] >= epoch_seconds(ts)))
 
@@ -279,8 +304,8 @@ def _with_roles(judged: DataFrame, user_roles, roles) -> DataFrame:
 
 def valid_refresh_tokens(log, tokens, users, user_roles, roles, key: str) -> DataFrame:
     """Judge each refresh request's token and return the user with roles when valid."""
-    reqs = _refresh_requests(log, key)
-    claimed = reqs.filter(_refresh_claims_ok(F.col("t"), F.col("ts"))) \
+    reqs = refresh_requests(log, key)
+    claimed = reqs.filter(refresh_claims_ok(F.col("t"), F.col("ts"))) \
         .select("request_id", "ts", "token_hash", F.col("t.sub").alias("sub"))
     good = _stored_match(claimed, tokens, users).select("request_id", "sub", F.lit(True).alias("ok"))
     judged = reqs.select("request_id").join(good, "request_id", "left") \
@@ -288,30 +313,30 @@ def valid_refresh_tokens(log, tokens, users, user_roles, roles, key: str) -> Dat
     return _with_roles(judged, user_roles, roles)
 
 
-def _logouts(log: DataFrame) -> DataFrame:
-    reqs = distinct_requests(log.filter((F.col("path") == LOGOUT_PATH) & F.col("refresh_token").isNotNull()))
-    return reqs.select("request_id", "ts", sha256_hex("refresh_token").alias("token_hash"))
+def logouts(log: DataFrame) -> DataFrame:
+    reqs = log.filter((F.col("path") == LOGOUT_PATH) & F.col("refresh_token").isNotNull())
+    return distinct_requests(reqs.select("request_id", "ts", sha256_hex("refresh_token").alias("token_hash")))
 
 
-def _first_logout_per_hash(logouts: DataFrame) -> DataFrame:
-    return logouts.groupBy("token_hash").agg(
+def _first_logout_per_hash(signed_out: DataFrame) -> DataFrame:
+    return signed_out.groupBy("token_hash").agg(
         F.min(F.struct("ts", "request_id")).alias("first"))
 
 
 def revoke_tokens(log: DataFrame, tokens: DataFrame) -> DataFrame:
     """Per logout: the token's hash and whether it revoked something not revoked before."""
-    logouts = _logouts(log)
-    first = _first_logout_per_hash(logouts)
+    signed_out = logouts(log)
+    first = _first_logout_per_hash(signed_out)
     unrevoked = tokens.filter(~is_true("is_revoked")).select("token_hash").distinct() \
         .withColumn("open", F.lit(True))
-    j = logouts.join(first, "token_hash").join(unrevoked, "token_hash", "left")
+    j = signed_out.join(first, "token_hash").join(unrevoked, "token_hash", "left")
     changed = is_true("open") & (F.col("first.request_id") == F.col("request_id"))
     return j.select("request_id", "token_hash", changed.alias("changed"))
 
 
 def tokens_after_logouts(log: DataFrame, tokens: DataFrame) -> DataFrame:
     """Next refresh_tokens: every row whose hash was logged out becomes revoked."""
-    hashes = _logouts(log).select("token_hash").distinct().withColumn("hit", F.lit(True))
+    hashes = logouts(log).select("token_hash").distinct().withColumn("hit", F.lit(True))
     j = tokens.join(hashes, "token_hash", "left")
     return j.select("id", "user_id", "token_hash", "expires_at",
                     F.when(is_true("hit"), F.lit(True)).otherwise(F.col("is_revoked")).alias("is_revoked"),
@@ -335,10 +360,10 @@ def refresh_and_logout(log, tokens, users, user_roles, roles, key: str) -> DataF
     A logout revokes its hash for every later request, so a refresh is valid
     when the ordinary rule holds and no earlier logout carried the same hash.
     """
-    logouts = _logouts(log)
-    first = _first_logout_per_hash(logouts)
-    reqs = _refresh_requests(log, key)
-    claimed = reqs.filter(_refresh_claims_ok(F.col("t"), F.col("ts"))) \
+    signed_out = logouts(log)
+    first = _first_logout_per_hash(signed_out)
+    reqs = refresh_requests(log, key)
+    claimed = reqs.filter(refresh_claims_ok(F.col("t"), F.col("ts"))) \
         .select("request_id", "ts", "token_hash", F.col("t.sub").alias("sub"))
     stored = _stored_match(claimed, tokens, users)
     not_revoked_yet = stored.join(first, "token_hash", "left").filter(
@@ -379,7 +404,7 @@ def run_update_last_login(spark, base_dir: str) -> DataFrame:
 def run_store_refresh_tokens(spark, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     run = Run(spark, "store_refresh_tokens")
-    new = run.write("issued", store_refresh_tokens(t.login_attempts, t.users, t.refresh_tokens))
+    new = run.write("issued", store_refresh_tokens(t.login_attempts, t.users, t.refresh_tokens, signing_key(spark)))
     run.write("refresh_tokens", t.refresh_tokens.unionByName(new.drop("attempt_id")))
     run.publish()
     return new
@@ -392,7 +417,7 @@ def run_login_sessions(spark, base_dir: str) -> DataFrame:
     verdicts = run.write("verdicts", login_sessions(t.login_attempts, t.users))
     ok = verdicts.filter(F.col("verdict") == "ok").join(
         t.login_attempts.select("attempt_id", "ts"), "attempt_id")
-    issued = issued_refresh_tokens(ok.select("attempt_id", "users_id", "ts"), t.refresh_tokens)
+    issued = issued_refresh_tokens(ok.select("attempt_id", "users_id", "ts"), t.refresh_tokens, signing_key(spark))
     run.write_all({
         "claims": claim_records(ok.select("attempt_id", "users_id", "ts"), t.users, t.user_roles, t.roles),
         "users": next_users_snapshot(t.users, patched=last_logins(ok, t.users)),
@@ -567,7 +592,7 @@ def run_bulk_append(spark, base_dir: str) -> DataFrame:
     key = hashlib.sha256(source.encode("utf-8")).hexdigest()[:16]
     table_dir = f"{lake_root(spark)}/bulk_append/{key}/refresh_tokens"
     append_batch(spark, table_dir, t.refresh_tokens, batch_id="initial")
-    batch = store_refresh_tokens(t.login_attempts, t.users, t.refresh_tokens).drop("attempt_id")
+    batch = store_refresh_tokens(t.login_attempts, t.users, t.refresh_tokens, signing_key(spark)).drop("attempt_id")
     append_batch(spark, table_dir, batch)
     return read_appended(spark, table_dir, TABLE_DDL["refresh_tokens"])
 
@@ -599,17 +624,30 @@ SELECT ok.attempt_id, 'refresh', ok.users_id, NULL, NULL, NULL, NULL, ok.ts, ok.
 FROM ok
 """
 
-STORE_REFRESH_TOKENS_SQL = _SUCCESSFUL_LOGINS_SQL + """
-SELECT ok.attempt_id,
-       (SELECT coalesce(max(id), 0) FROM refresh_tokens) + 1 + ok.attempt_id
-           - (SELECT min(attempt_id) FROM ok) AS id,
-       ok.users_id AS user_id,
-       sha256(sha256('refresh||' || CAST(ok.attempt_id AS VARCHAR) || '|' || ok.users_id)) AS token_hash,
-       ok.ts + INTERVAL 7 DAY AS expires_at, false AS is_revoked, ok.ts AS created_at
-FROM ok
+def _base64url_sql(data: str) -> str:
+    return f"rtrim(replace(replace(to_base64({data}), '+', '-'), '/', '_'), '=')"
+
+
+def _store_refresh_tokens_sql(key: str) -> str:
+    """DuckDB: the rows stored for successful logins, with tokens signed under ``key``."""
+    inner, outer = (block.hex() for block in hmac_key_blocks(key))
+    header = _base64url_sql("""CAST('{"alg":"HS256","typ":"JWT"}' AS BLOB)""")
+    claims = ("""'{"exp":' || CAST(epoch_ms(ts + INTERVAL 7 DAY) // 1000 AS VARCHAR) || ',"jti":"login-' """
+              """|| CAST(attempt_id AS VARCHAR) || '","sub":"' || users_id || '","type":"refresh"}'""")
+    mac = f"unhex(sha256(unhex('{outer}') || unhex(sha256(unhex('{inner}') || CAST(signed AS BLOB)))))"
+    return _SUCCESSFUL_LOGINS_SQL + f""", s AS (
+    SELECT *, {header} || '.' || {_base64url_sql(f"CAST({claims} AS BLOB)")} AS signed FROM ok
+)
+SELECT attempt_id, (SELECT coalesce(max(id), 0) FROM refresh_tokens) + 1 + attempt_id - (SELECT min(attempt_id) FROM ok) AS id,
+       users_id AS user_id, sha256(signed || '.' || {_base64url_sql(mac)}) AS token_hash,
+       ts + INTERVAL 7 DAY AS expires_at, false AS is_revoked, ts AS created_at
+FROM s
 """
 
 
+STORE_REFRESH_TOKENS_SQL = _store_refresh_tokens_sql(SAMPLE_SIGNING_KEY)
+
+
 def _b64_sql(seg: str) -> str:
     """DuckDB: bytes of a base64url segment without padding, else null."""
     std = f"replace(replace({seg}, '-', '+'), '_', '/')"
@@ -617,7 +655,7 @@ def _b64_sql(seg: str) -> str:
             f"THEN try(from_base64(rpad({std}, CAST(ceil(length({seg}) / 4.0) * 4 AS INTEGER), '='))) END")
 
 
-def _decoded_tokens_sql(requests_sql: str, token: str, key: str) -> str:
+def decoded_tokens_sql(requests_sql: str, token: str, key: str) -> str:
     """DuckDB: request_id, ts plus token fields (well_formed, well_signed, typ, sub, sub_text, exp)."""
     inner, outer = hmac_key_blocks(key)
     return f"""
@@ -648,7 +686,7 @@ def _decoded_tokens_sql(requests_sql: str, token: str, key: str) -> str:
 
 
 def _local_verdicts_sql(key: str) -> str:
-    decoded = _decoded_tokens_sql(
+    decoded = decoded_tokens_sql(
         "SELECT DISTINCT request_id, ts, bearer_token FROM request_log WHERE bearer_token IS NOT NULL",
         "bearer_token", key)
     return f"""
@@ -689,7 +727,7 @@ SELECT r.request_id, r.ts, r.client_addr, r.path, coalesce(a.verdict, 'none') AS
 FROM r LEFT JOIN a USING (request_id) LEFT JOIN p USING (request_id)
 """
 
-_REFRESH_DECODED_SQL = _decoded_tokens_sql(
+_REFRESH_DECODED_SQL = decoded_tokens_sql(
     "SELECT DISTINCT request_id, ts, refresh_token FROM request_log "
     "WHERE path = '/api/v1/auth/refresh' AND refresh_token IS NOT NULL", "refresh_token", SAMPLE_SIGNING_KEY)
 

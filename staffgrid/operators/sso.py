@@ -14,7 +14,7 @@ from staffgrid.functions.text import folded, user_id_for_email
 from staffgrid.functions.tokens import variant_number, variant_string, with_json_object
 from staffgrid.operators.changes import DEFAULT_GROUP, default_role_grants, next_users_snapshot
 from staffgrid.operators.directory import is_true
-from staffgrid.operators.sessions import ACCESS_DAYS, REFRESH_DAYS, claim_records, epoch_seconds, issued_refresh_tokens, last_logins, plus_days
+from staffgrid.operators.sessions import ACCESS_DAYS, REFRESH_DAYS, claim_records, epoch_seconds, issued_refresh_tokens, last_logins, plus_days, signing_key
 from staffgrid.plans.lake import Run
 from staffgrid.sources.tables import Tables
 
@@ -230,7 +230,7 @@ def run_sso_login_batch(spark, base_dir: str) -> DataFrame:
     sessions = verdicts.filter(F.col("users_id").isNotNull()) \
         .join(t.login_attempts.select("attempt_id", "ts"), "attempt_id").select("attempt_id", "users_id", "ts")
     grown = next_users_snapshot(t.users, appended=provisioned_user_rows(prov))
-    issued = issued_refresh_tokens(sessions, t.refresh_tokens, issuer_secret="sso")
+    issued = issued_refresh_tokens(sessions, t.refresh_tokens, signing_key(spark), issuer="sso")
     run.write_all({
         "users": next_users_snapshot(grown, patched=last_logins(sessions, grown)),
         "user_roles": t.user_roles.unionByName(first_grants(prov, t.roles)),
@@ -251,7 +251,7 @@ def run_sso_onboarding(spark, base_dir: str) -> DataFrame:
     grants = first_grants(prov, t.roles)
     sessions = prov.filter(F.col("users_id").isNotNull()).select("attempt_id", "users_id", "ts")
     grown = next_users_snapshot(t.users, appended=provisioned_user_rows(prov))
-    issued = issued_refresh_tokens(sessions, t.refresh_tokens, issuer_secret="sso")
+    issued = issued_refresh_tokens(sessions, t.refresh_tokens, signing_key(spark), issuer="sso")
     out = run.write_all({
         "users": next_users_snapshot(grown, patched=last_logins(sessions, grown)),
         "user_roles": t.user_roles.unionByName(grants),

@@ -2,9 +2,8 @@
 
 Exports never overwrite: each lands in ``exports/<as_of>/<run_id>/<table>``.
 The restore is read back from the export and written to a separate location.
-Equality is checked as multisets with ``exceptAll`` in both directions, which
-compares whole rows (nested values included, nulls equal to nulls) with a
-distributed shuffle rather than on the driver.
+Equality is checked as multisets in one pass: equal rows of both copies meet in one
+group (nested values included, nulls equal to nulls), which must hold as many of each.
 """
 
 from __future__ import annotations
@@ -13,12 +12,14 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staffgrid.plans.lake import new_run_id
-from staffgrid.schemas import TABLES
 from staffgrid.session import lake_root
 from staffgrid.sources.tables import read_table
 
+BACKED_UP = ("users", "roles", "user_roles", "directory_feed", "user_changes", "project_bill_code", "projects",
+             "project_assignments", "timesheet_entries", "refresh_tokens", "login_attempts", "request_log")
 DEFAULT_AS_OF = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
 
 
@@ -26,15 +27,19 @@ def export_name(as_of: dt.datetime) -> str:
     return as_of.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
 
 
-def same_multiset(a: DataFrame, b: DataFrame) -> bool:
-    """True when both frames have the same columns, types and rows (with repeats)."""
+def compared(a: DataFrame, b: DataFrame) -> tuple[int, int, bool]:
+    """Rows of both frames, repeated ones included, and whether columns, types and rows are equal."""
     if [(f.name, f.dataType) for f in a.schema.fields] != [(f.name, f.dataType) for f in b.schema.fields]:
-        return False
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+        return a.count(), b.count(), False
+    both = a.select(F.struct("*").alias("row"), F.lit(1).alias("a"), F.lit(0).alias("b")).unionAll(
+        b.select(F.struct("*").alias("row"), F.lit(0).alias("a"), F.lit(1).alias("b")))
+    found = (both.groupBy("row").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+             .agg(F.coalesce(F.sum("a"), F.lit(0)), F.coalesce(F.sum("b"), F.lit(0)), F.coalesce(F.bool_and(F.col("a") == F.col("b")), F.lit(True))).first())
+    return tuple(found)
 
 
 def export_restore(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                   tables=TABLES) -> DataFrame:
+                   tables=BACKED_UP) -> DataFrame:
     run = new_run_id()
     export_root = f"{lake_root(spark)}/exports/{export_name(as_of)}/{run}"
     restore_root = f"{lake_root(spark)}/restores/{export_name(as_of)}/{run}"
@@ -45,7 +50,7 @@ def export_restore(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFA
         exported = spark.read.schema(source.schema).parquet(f"{export_root}/{name}")
         exported.write.mode("errorifexists").parquet(f"{restore_root}/{name}")
         restored = spark.read.schema(source.schema).parquet(f"{restore_root}/{name}")
-        return name, exported.count(), restored.count(), same_multiset(source, restored)
+        return name, *compared(source, restored)
 
     # Tables are independent, so their Spark jobs are submitted concurrently and
     # share the cluster instead of running one table at a time.
@@ -61,4 +66,4 @@ def run_export_restore(spark: SparkSession, base_dir: str) -> DataFrame:
 
 EXPORT_RESTORE_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS \"table\", count(*) AS rows_exported, count(*) AS rows_restored, true AS identical "
-    f"FROM {name}" for name in TABLES)
+    f"FROM {name}" for name in BACKED_UP)

@@ -13,9 +13,11 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from staffgrid.operators.sessions import SAMPLE_SIGNING_KEY, SIGNING_KEY_ENV
 from staffgrid.schemas import TABLES
 
 os.environ["TZ"] = "UTC"
+os.environ.setdefault(SIGNING_KEY_ENV, SAMPLE_SIGNING_KEY)
 time.tzset()
 
 

@@ -161,7 +161,7 @@ def test_rotation_updates_hash_and_revokes_tokens(spark, world):
     df = spark.createDataFrame(rows, TABLE_DDL["user_changes"])
     verdicts = {r.seq: r.verdict for r in changes.rotate_credentials(df, users, grants, roles).collect()}
     assert verdicts == {1: "changed", 2: "changed", 3: "wrong_password", 4: "forbidden", 5: "not_found"}
-    judged = changes._rotation_verdicts(df, users, grants, roles)
+    judged = changes.password_change_verdicts(df, users, grants, roles)
     rotated = changes.rotated_users(judged)
     nxt = {r.users_id: r for r in changes.next_users_snapshot(users, rotated=rotated).collect()}
     assert nxt["u1"].password_hash == "h-2"

@@ -81,7 +81,7 @@ def test_append_follows_a_changed_source(spark, tmp_path):
     tokens = read_table(spark, base, "refresh_tokens")
     for part in (tokens, tokens.filter("id % 2 = 0")):
         part.write.mode("overwrite").parquet(f"{tmp_path}/refresh_tokens.parquet")
-        batch = sessions.store_refresh_tokens(*(read_table(spark, str(tmp_path), t) for t in ("login_attempts", "users", "refresh_tokens")))
+        batch = sessions.store_refresh_tokens(*(read_table(spark, str(tmp_path), t) for t in ("login_attempts", "users", "refresh_tokens")), sessions.SAMPLE_SIGNING_KEY)
         for _ in range(2):
             assert sessions.run_bulk_append(spark, str(tmp_path)).count() == part.count() + batch.count()
 

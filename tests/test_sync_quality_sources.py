@@ -145,7 +145,7 @@ def test_bulk_append_is_exactly_once(spark, tmp_path):
     base = data_dir("sf0.001")
     t = Tables(spark, base)
     table_dir = str(tmp_path / "tokens")
-    batch = sessions.store_refresh_tokens(t.login_attempts, t.users, t.refresh_tokens).drop("attempt_id")
+    batch = sessions.store_refresh_tokens(t.login_attempts, t.users, t.refresh_tokens, sessions.SAMPLE_SIGNING_KEY).drop("attempt_id")
     assert append.append_batch(spark, table_dir, t.refresh_tokens, batch_id="initial")
     assert append.append_batch(spark, table_dir, batch)
     assert not append.append_batch(spark, table_dir, batch)
