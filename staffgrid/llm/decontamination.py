@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffgrid.llm.common import read
+from staffgrid.llm.common import read, saved
 
 SHINGLE = 5
 CONTAINED = 0.8
@@ -40,10 +41,11 @@ def normalised(text: str | None) -> bytes:
     return (text or "").lower().encode("utf-8", "replace").translate(CLEAN)
 
 
-def shingles(clean: bytes) -> set[tuple[bytes, ...]]:
-    """All runs of five words; a text of fewer words is one run; none without words."""
+def shingles(clean: bytes, wanted: set | None = None) -> set[tuple[bytes, ...]]:
+    """All runs of five words, or those in ``wanted``; a text of fewer words is one run; none without words."""
     w = clean.split()
-    return set(zip(*(w[i:] for i in range(SHINGLE)))) if len(w) >= SHINGLE else {tuple(w)} if w else set()
+    runs = zip(*(w[i:] for i in range(SHINGLE))) if len(w) >= SHINGLE else [tuple(w)] if w else []
+    return set(runs if wanted is None else filter(wanted.__contains__, runs))
 
 
 def shingle_hashes(clean: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -131,7 +133,7 @@ class Index:
             found = []
             if items:
                 wanted = set().union(*(self.items[i][1] for i in items))
-                held = wanted & shingles(text)
+                held = shingles(text, wanted)
                 found = [(self.items[i][0], len(self.items[i][1] & held) / len(self.items[i][1])) for i in items]
             out.append(sorted(f for f in found if f[1] >= CONTAINED))
         return out
@@ -155,8 +157,8 @@ class Index:
             yield owners, begins, b" ".join(parts)
 
 
-def blocks(benchmark: DataFrame) -> Iterator[Index]:
-    """The benchmark's items, read in blocks of about BLOCK_BYTES of text.
+def blocks(benchmark: DataFrame) -> Iterator[tuple[Index, bool]]:
+    """The benchmark's items in blocks of about BLOCK_BYTES of text, and whether there are several.
 
     Items without text or words are left out; equal items are all reported.
     """
@@ -165,28 +167,40 @@ def blocks(benchmark: DataFrame) -> Iterator[Index]:
     count = total // BLOCK_BYTES + 1
     for i in range(count):
         part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == i)
-        yield Index(sorted(((r.item_id, r.text) for r in part.collect()), key=repr))
+        yield Index(sorted(((r.item_id, r.text) for r in part.collect()), key=repr)), count > 1
 
 
-def leaked_items(text: Column, benchmark: DataFrame) -> Column:
-    """Array of (item_id, containment) of the benchmark items that a text contains to 80 % or more."""
-    kind = f"array<struct<item_id:{benchmark.schema['item_id'].dataType.simpleString()},containment:double>>"
+def found_in(text: Column, index: Index, kind: str) -> Column:
+    """Array of (item_id, containment) of the index's items that a text contains to 80 % or more."""
+    @F.pandas_udf(f"array<struct<item_id:{kind},containment:double>>")
+    def found(texts: pd.Series) -> pd.Series:
+        return pd.Series([[{"item_id": i, "containment": c} for i, c in x] for x in index.leaks(list(texts))], dtype=object)
+    return found(text)
 
-    def finder(index: Index) -> Column:
-        @F.pandas_udf(kind)
-        def found(texts: pd.Series) -> pd.Series:
-            return pd.Series([[{"item_id": i, "containment": c} for i, c in x] for x in index.leaks(list(texts))], dtype=object)
-        return found(text)
-    return F.concat(*[finder(index) for index in blocks(benchmark)])
+
+def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """(doc_id, item_id, containment) for each benchmark item in each document; null and empty texts contain none.
+
+    A large benchmark is searched for block by block, so that neither the driver nor a task
+    ever holds more than one block.
+    """
+    kind, parts = benchmark.schema["item_id"].dataType.simpleString(), []
+    for index, several in blocks(benchmark):
+        part = (docs.select("doc_id", F.explode(found_in(F.col("text"), index, kind)).alias("leak"))
+                .select("doc_id", "leak.item_id", "leak.containment"))
+        parts.append(saved(part) if several else part)
+    return reduce(DataFrame.unionByName, parts)
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that contain no benchmark item, with all their columns; null and empty texts contain none."""
-    return docs.filter(F.size(leaked_items(F.col("text"), benchmark)) == 0)
+    kind = benchmark.schema["item_id"].dataType.simpleString()
+    for index, several in blocks(benchmark):
+        docs = docs.filter(F.size(found_in(F.col("text"), index, kind)) == 0)
+        docs = saved(docs) if several else docs
+    return docs
 
 
 def run_decontamination(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row (doc_id, item_id, containment) for each benchmark item in each document."""
-    docs, benchmark = read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark")
-    return (docs.select("doc_id", F.explode(leaked_items(F.col("text"), benchmark)).alias("leak"))
-            .select("doc_id", "leak.item_id", "leak.containment"))
+    """Every benchmark item found in a document."""
+    return leaks(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))

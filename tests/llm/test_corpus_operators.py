@@ -188,3 +188,11 @@ def test_pipeline_stages_keep_the_columns(spark, base):
     for _, stage in STAGES[:-1]:
         assert stage(spark, docs.limit(50), base).columns == docs.columns
     assert run(spark, base).columns == ["doc_id", "start", "n_tokens", "ids_crc32"]
+
+
+def test_benchmark_in_several_blocks_finds_the_same(spark, base, monkeypatch):
+    docs, items = read(spark, base, "documents"), read(spark, base, "benchmark")
+    found, clean = (sorted(map(tuple, rows.collect())) for rows in (decontamination.leaks(docs, items), decontamination.clean_documents(docs, items).select("doc_id")))
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", items.agg({"text": "count"}).first()[0] * 40)
+    assert sorted(map(tuple, decontamination.leaks(docs, items).collect())) == found
+    assert sorted(map(tuple, decontamination.clean_documents(docs, items).select("doc_id").collect())) == clean
