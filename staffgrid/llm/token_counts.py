@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from operator import sub
 
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from staffgrid.llm.common import read
 
 LIMIT = 512
-MEMORY = 160 << 20  # bytes of words that a worker remembers, about, and at most half as many of token pairs
+MEMORY = 80 << 20  # bytes of words that a worker remembers, about, and at most half as many of token pairs
 PAIR = 250  # bytes that a remembered pair takes
 TOGETHER = 1 << 21  # characters of text handled at once, unless a single text has more
 CLITIC = "'(?:s|t|re|ve|m|ll|d)"
@@ -194,31 +194,41 @@ def grouped(texts: pd.Series) -> Iterator[list[str | None]]:
     yield group
 
 
-def prefixes(spark: SparkSession, text: Column, tokenizer: str | None = None) -> Column:
-    """The counts of all prefixes of a text, to be asked with ``tokens_within`` and ``longest_within``.
-
-    ``tokenizer`` is the path of a byte-level BPE tokenizer's JSON file on the driver; by
-    default one in the folder that TOKENIZER_DIR names. A null text counts as empty.
-    """
+def evaluated(spark: SparkSession, text: Column, kind: str, of: Callable[[bytes], object], tokenizer: str | None) -> Column:
+    """``of`` the counts of all prefixes of each text."""
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(path, encoding="utf-8") as file:
         shared = spark.sparkContext.broadcast(file.read())
 
-    @F.pandas_udf("binary")
+    @F.pandas_udf(kind)
     def counted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         counter = counter_of(shared.value)
         for texts in batches:
-            yield pd.Series([code for group in grouped(texts) for code in counter.texts(group)], dtype=object)
+            yield pd.Series([of(code) for group in grouped(texts) for code in counter.texts(group)], dtype=object if kind == "binary" else "int64")
     return counted(text)
 
 
-def tokens_within(counts: Column, characters: Column | None = None) -> Column:
-    """Tokens of a text's first ``characters`` characters, or of all of it."""
+def prefixes(spark: SparkSession, text: Column, tokenizer: str | None = None) -> Column:
+    """The counts of all prefixes of a text, to be asked with ``tokens_within`` and ``longest_within``.
+
+    ``tokenizer`` is the path of a byte-level BPE tokenizer's JSON file on the driver; by
+    default one in the folder that TOKENIZER_DIR names. A null text counts as empty.
+    """
+    return evaluated(spark, text, "binary", bytes, tokenizer)
+
+
+def last_count(counts: bytes) -> int:
+    """Tokens of the longest prefix, which is the whole text."""
+    return int(np.frombuffer(counts, np.int16).sum(dtype=np.int64))
+
+
+def tokens_within(counts: Column, characters: Column) -> Column:
+    """Tokens of a text's first ``characters`` characters."""
     @F.pandas_udf("long")
     def tokens(counts: pd.Series, characters: pd.Series) -> pd.Series:
         return pd.Series([int(np.frombuffer(c, np.int16, min(n, len(c) // 2)).sum(dtype=np.int64))
                           for c, n in zip(counts, characters)], dtype="int64")
-    return tokens(counts, F.lit(1 << 40) if characters is None else characters.cast("long"))
+    return tokens(counts, characters.cast("long"))
 
 
 def longest_within(counts: Column, budget: Column) -> Column:
@@ -238,9 +248,9 @@ def truncated(docs: DataFrame, budget: int, tokenizer: str | None = None) -> Dat
 
 def counted(docs: DataFrame, limit: int = LIMIT, tokenizer: str | None = None) -> DataFrame:
     """doc_id, n_bytes, n_tokens and over_limit of every row; a null text counts as empty."""
-    counts = prefixes(docs.sparkSession, F.col("text"), tokenizer)
+    tokens = evaluated(docs.sparkSession, F.col("text"), "long", last_count, tokenizer)
     return (docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-                        tokens_within(counts).alias("n_tokens"))
+                        tokens.alias("n_tokens"))
             .withColumn("over_limit", F.col("n_tokens") > limit))
 
 
