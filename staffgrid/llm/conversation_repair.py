@@ -28,6 +28,7 @@ from staffgrid.llm.common import saved
 RETYPED, DELETED, INSERTED, UNFINISHED = 1, 2, 5, 5  # costs; the last one for keeping a turn cut off in the middle
 BLOCK = 12  # bits: turns that are first put together
 LAYERS = 4096  # turns whose edits are ranked at once
+TOGETHER = 10_000  # repaired turns that are handed on at once
 
 # A turn's kind: four times the place of its role's initial here, plus the place of its state.
 INITIALS, STATES = ("", "s", "u", "a"), ("sound", "truncated", "blank", "duplicate")
@@ -181,7 +182,13 @@ def applied(placed: DataFrame, planned: DataFrame) -> DataFrame:
     """The repaired turns: conv_id, turn (counted from 0), role and text."""
     conv_type = placed.schema["conv_id"].dataType.simpleString()
 
+    def frame(held: list[tuple]) -> pd.DataFrame:
+        ids, turns, places, given = zip(*held)
+        return pd.DataFrame({"conv_id": np.repeat(np.array(ids, object), list(map(len, turns))), "turn": np.concatenate(turns),
+                             "place": np.concatenate(places), "given": np.concatenate(given)})
+
     def edits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
         for b in batches:
             for conv_id, kinds, starts, sizes, audit in zip(b.conv_id, b.kinds, b.starts, b.sizes, b.audit):
                 letters = np.frombuffer(audit.encode(), np.uint8)
@@ -192,12 +199,19 @@ def applied(placed: DataFrame, planned: DataFrame) -> DataFrame:
                 system = len(of) and letters[0] == ord("K") and ord(kinds[of[0]]) - 65 in range(4, 8)
                 user = (np.arange(len(of)) - bool(system)) % 2 == 0
                 near = places[np.maximum(of, 0)] if len(of) else of
-                for at in range(0, len(of), 10_000):
-                    cut = slice(at, at + 10_000)
-                    # Inserted turns have no place of their own; a negative one finds no text.
-                    yield pd.DataFrame({"conv_id": conv_id, "turn": np.arange(len(of))[cut],
-                                        "place": np.where(letters == ord("I"), ~near, near)[cut],
-                                        "given": np.where(letters == ord("K"), None, np.where(user, "user", "assistant"))[cut]})
+                # Inserted turns have no place of their own; a negative one finds no text.
+                place = np.where(letters == ord("I"), ~near, near)
+                given = np.where(letters == ord("K"), None, np.where(user, "user", "assistant"))
+                for at in range(0, len(of), TOGETHER):
+                    cut = slice(at, at + TOGETHER)
+                    held.append((None if pd.isna(conv_id) else conv_id, np.arange(len(of))[cut], place[cut], given[cut]))
+                    size += len(place[cut])
+                    if size >= TOGETHER:
+                        yield frame(held)
+                        held, size = [], 0
+        if held:
+            yield frame(held)
+
     made = planned.select("conv_id", "kinds", "starts", "sizes", "audit").mapInPandas(
         edits, f"conv_id {conv_type}, turn long, place long, given string")
     return made.join(placed.select("place", "role", "text"), "place", "left").select(
