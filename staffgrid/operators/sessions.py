@@ -632,7 +632,7 @@ def _store_refresh_tokens_sql(key: str) -> str:
     """DuckDB: the rows stored for successful logins, with tokens signed under ``key``."""
     inner, outer = (block.hex() for block in hmac_key_blocks(key))
     header = _base64url_sql("""CAST('{"alg":"HS256","typ":"JWT"}' AS BLOB)""")
-    claims = ("""'{"exp":' || CAST(epoch_ms(ts + INTERVAL 7 DAY) // 1000 AS VARCHAR) || ',"jti":"login-' """
+    claims = ("""'{"exp":' || CAST(epoch_us(ts + INTERVAL 7 DAY) // 1000000 AS VARCHAR) || ',"jti":"login-' """
               """|| CAST(attempt_id AS VARCHAR) || '","sub":"' || users_id || '","type":"refresh"}'""")
     mac = f"unhex(sha256(unhex('{outer}') || unhex(sha256(unhex('{inner}') || CAST(signed AS BLOB)))))"
     return _SUCCESSFUL_LOGINS_SQL + f""", s AS (
