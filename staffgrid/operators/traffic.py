@@ -70,10 +70,14 @@ def rate_limit_verdicts(log: DataFrame, path: str | None = HEALTH_PATH, limit: i
 
 
 def top_clients(log: DataFrame, n: int = TOP_CLIENTS, limit: int = LIMIT_PER_WINDOW) -> DataFrame:
-    """The ``n`` busiest client addresses with their throttled counts (all paths)."""
-    verdicts = rate_limit_verdicts(log, path=None, limit=limit)
-    per_client = verdicts.groupBy("client_addr").agg(
-        F.count("*").alias("requests"), F.count_if(F.col("verdict") == "throttled").alias("throttled"))
+    """The ``n`` busiest client addresses with their throttled counts (all paths).
+
+    What a window holds beyond ``limit`` is throttled, so windows are counted, not ranked.
+    """
+    reqs = distinct_requests(log.select("request_id", "client_addr", window_start(F.col("ts")).alias("window_start")))
+    per_client = (reqs.groupBy("client_addr", "window_start").agg(F.count("*").alias("n"))
+                  .groupBy("client_addr").agg(F.sum("n").alias("requests"),
+                                              F.sum(F.greatest(F.col("n") - limit, F.lit(0))).alias("throttled")))
     order = [F.col("requests").desc(), F.col("client_addr").asc()]
     top = per_client.orderBy(*order).limit(n)
     # The window numbers at most ``n`` rows.

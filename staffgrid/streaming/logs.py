@@ -2,10 +2,10 @@
 
 Sources are folders of Parquet files read with a declared schema, taken in
 arrival (file) order in micro-batches of bounded size. Every job keeps its state and progress in
-a checkpoint folder and writes through ``foreachBatch`` into folders keyed by
-the batch id (or de-duplicated against what has already landed), so a restart
-after a stop replays unfinished batches without losing or doubling rows, and
-no job ever removes files.
+a checkpoint folder. Results leave through the file sink, or through ``foreachBatch``
+into folders keyed by the batch id or de-duplicated against what has already landed. A
+restart after a stop thus replays unfinished batches without losing or doubling rows,
+and no job ever removes files.
 """
 
 from __future__ import annotations
@@ -43,16 +43,12 @@ def _existing(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _run(query_builder, checkpoint: str, stop_after_batches: int | None = None) -> str | None:
-    """Start a query that drains what is available; optionally stop it early (for restarts).
-
-    Returns the watermark of the last batch, or None if there was none.
-    """
+def _run(query_builder, checkpoint: str, stop_after_batches: int | None = None) -> None:
+    """Start a query that drains what is available; optionally stop it early (for restarts)."""
     writer = query_builder.option("checkpointLocation", checkpoint)
     if stop_after_batches is None:
-        q = writer.trigger(availableNow=True).start()
-        q.awaitTermination()
-        return _watermark(q)
+        writer.trigger(availableNow=True).start().awaitTermination()
+        return
     q = writer.trigger(processingTime="0 seconds").start()
     try:
         while True:
@@ -63,72 +59,53 @@ def _run(query_builder, checkpoint: str, stop_after_batches: int | None = None)
             q.awaitTermination(0.2)
     finally:
         q.stop()
-    return _watermark(q)
 
 
-def _watermark(query) -> str | None:
-    return ((query.lastProgress or {}).get("eventTime") or {}).get("watermark")
+# Rate limits --------------------------------------------------------------------------------
 
+WINDOWS = "client_addr string, window_start timestamp, window_end timestamp, requests bigint, excess bigint"
+
+
+def _over_limit(counts: DataFrame, limit: int) -> DataFrame:
+    """Windows (window, client_addr, requests) with more than ``limit`` requests."""
+    return (counts.filter(F.col("requests") > limit)
+            .select("client_addr", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                    "requests", (F.col("requests") - limit).alias("excess")))
 
-# Rate limits --------------------------------------------------------------------------------
 
 def rate_limit_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                       path: str | None = HEALTH_PATH, limit: int = LIMIT_PER_WINDOW,
                       seconds: int = WINDOW_SECONDS, lateness: str = LATENESS,
-                      stop_after_batches: int | None = None, batch_bytes: int = BATCH_BYTES) -> str | None:
-    """Count distinct requests per (client, window) from the request stream.
-
-    Repeated deliveries are dropped with watermark-bounded state on (request_id,
-    ts); rows later than ``lateness`` behind the newest event time are ignored.
-    Every batch appends the windows it updated that exceed the limit to its own
-    ``batch_id=N`` folder; a replayed batch appends the same counts again, and
-    readers keep the largest count per window, so the result is exactly once.
-    Returns the watermark: windows that end by then can no longer change.
+                      stop_after_batches: int | None = None, batch_bytes: int = BATCH_BYTES) -> None:
+    """Write every (client, window) with more than ``limit`` distinct requests to ``out_dir``, once.
+
+    A window is written when it closes, that is when it ends more than ``lateness`` before
+    the newest event time; later requests of it are ignored. Repeated deliveries are dropped
+    by (request_id, ts). The file sink records which files belong to finished batches, so
+    a restart neither loses nor repeats a window.
     """
     log = read_log_stream(spark, source_dir, "request_log", batch_bytes)
     if path is not None:
         log = log.filter(F.col("path") == path)
     counts = (log.withWatermark("ts", lateness)
               .dropDuplicates(["request_id", "ts"])
-              .groupBy(F.window("ts", f"{seconds} seconds").alias("w"), "client_addr")
+              .groupBy(F.window("ts", f"{seconds} seconds"), "client_addr")
               .agg(F.count("*").alias("requests")))
+    _run(_over_limit(counts, limit).writeStream.outputMode("append").format("parquet").option("path", out_dir),
+         checkpoint, stop_after_batches)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        (batch.filter(F.col("requests") > limit)
-         .select("client_addr", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                 "requests")
-         .write.mode("append").parquet(f"{out_dir}/batch_id={batch_id}"))
-
-    return _run(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint, stop_after_batches)
 
+def closed_windows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The over-limit windows that the stream has written."""
+    return spark.read.schema(WINDOWS).parquet(out_dir)
 
-def over_limit_windows(spark: SparkSession, out_dir: str, limit: int = LIMIT_PER_WINDOW) -> DataFrame:
-    """Final over-limit windows: the latest (largest) count written for each window."""
-    written = _existing(spark, out_dir)
-    if written is None:
-        return spark.createDataFrame([], "client_addr string, window_start timestamp, window_end timestamp, "
-                                         "requests bigint, excess bigint")
-    return (written.groupBy("client_addr", "window_start")
-            .agg(F.max("window_end").alias("window_end"), F.max("requests").alias("requests"))
-            .select("client_addr", "window_start", "window_end", "requests",
-                    (F.col("requests") - limit).alias("excess")))
 
-
-def publish_windows(spark: SparkSession, out_dir: str, published_dir: str, watermark: str | None = None,
-                    limit: int = LIMIT_PER_WINDOW) -> None:
-    """Append the over-limit windows that can no longer change to ``published_dir``, each once.
-
-    Those are the windows that end by ``watermark``, or all when it is None because the log
-    is complete.
-    """
-    final = over_limit_windows(spark, out_dir, limit)
-    if watermark is not None:
-        final = final.filter(F.col("window_end") <= F.lit(watermark).cast("timestamp"))
-    known = _existing(spark, published_dir)
-    if known is not None:
-        same = final["client_addr"].eqNullSafe(known["client_addr"]) & (final["window_start"] == known["window_start"])
-        final = final.join(known, same, "left_anti")
-    final.write.mode("append").parquet(published_dir)
+def open_windows(spark: SparkSession, checkpoint: str, limit: int = LIMIT_PER_WINDOW) -> DataFrame:
+    """The over-limit windows that may still grow, read from the state of the stopped stream."""
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    counting = operators.filter(F.col("operatorName") == "stateStoreSave").first()["operatorId"]
+    state = spark.read.format("statestore").option("operatorId", counting).load(checkpoint)
+    return _over_limit(state.select("key.*", F.col("value.count").alias("requests")), limit)
 
 
 # Landing the request log ------------------------------------------------------------------------
@@ -211,8 +188,7 @@ def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
 def run_rate_limit_stream(spark, base_dir: str) -> DataFrame:
     out, ck = _stream_dirs(spark, "rate_limit_stream")
     rate_limit_stream(spark, base_dir, out, ck)
-    publish_windows(spark, out, f"{out}-published")
-    return spark.read.parquet(f"{out}-published")
+    return closed_windows(spark, out).unionByName(open_windows(spark, ck))
 
 
 def run_request_log_ingest(spark, base_dir: str) -> DataFrame:

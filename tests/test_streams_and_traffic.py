@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import pathlib
+import shutil
 import tempfile
 
 import pyarrow.parquet as pq
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from staffgrid.operators import traffic
 from staffgrid.streaming import logs
-from tests.conftest import data_dir, rows_of_spark
+from tests.conftest import data_dir, duck, rows_of_duck, rows_of_spark
 
 
 def _split_log(table: str, base: str, parts: int) -> str:
@@ -31,27 +33,33 @@ def test_rate_limit_stream_survives_restart(spark, scale):
     work = tempfile.mkdtemp(prefix="staffgrid-test-rl-")
     logs.rate_limit_stream(spark, src, f"{work}/out", f"{work}/ck", stop_after_batches=2, batch_bytes=1)
     logs.rate_limit_stream(spark, src, f"{work}/out", f"{work}/ck", batch_bytes=1)
-    got = rows_of_spark(logs.over_limit_windows(spark, f"{work}/out").select("client_addr", "window_start", "requests"))
+    windows = logs.closed_windows(spark, f"{work}/out").unionByName(logs.open_windows(spark, f"{work}/ck"))
+    got = rows_of_spark(windows.select("client_addr", "window_start", "requests"))
     verdicts = traffic.rate_limit_verdicts(spark.read.parquet(f"{base}/request_log.parquet"))
     want = rows_of_spark(verdicts.groupBy("client_addr", "window_start").count()
                          .filter("count > 10").select("client_addr", "window_start", "count"))
     assert got == want
 
 
-def test_over_limit_windows_are_published_once_when_final(spark, base):
-    src = _split_log("request_log", base, 5)
+def test_over_limit_windows_leave_the_stream_once_when_final(spark, base):
+    files = sorted(pathlib.Path(_split_log("request_log", base, 5)).iterdir())
     work = tempfile.mkdtemp(prefix="staffgrid-test-once-")
-    watermark = logs.rate_limit_stream(spark, src, f"{work}/out", f"{work}/ck", stop_after_batches=3, batch_bytes=1)
-    logs.publish_windows(spark, f"{work}/out", f"{work}/final", watermark)
-    early = spark.read.parquet(f"{work}/final")
-    early_rows = rows_of_spark(early)
-    assert early.filter(F.col("window_end") > F.lit(watermark).cast("timestamp")).count() == 0
-    watermark = logs.rate_limit_stream(spark, src, f"{work}/out", f"{work}/ck", batch_bytes=1)
-    logs.publish_windows(spark, f"{work}/out", f"{work}/final", watermark)
-    logs.publish_windows(spark, f"{work}/out", f"{work}/final")
-    rows = rows_of_spark(spark.read.parquet(f"{work}/final"))
-    assert rows == rows_of_spark(logs.over_limit_windows(spark, f"{work}/out"))
-    assert early_rows and set(early_rows) < set(rows)
+    src = tempfile.mkdtemp(prefix="staffgrid-test-arriving-")
+    for file in files[:3]:
+        shutil.copy(file, src)
+    logs.rate_limit_stream(spark, src, f"{work}/out", f"{work}/ck", lateness="10 days", batch_bytes=1)
+    for file in files[3:]:
+        shutil.copy(file, src)
+    early = rows_of_spark(logs.closed_windows(spark, f"{work}/out"))
+    logs.rate_limit_stream(spark, src, f"{work}/out", f"{work}/ck", lateness="10 days", batch_bytes=1)
+    closed = rows_of_spark(logs.closed_windows(spark, f"{work}/out"))
+    still_open = rows_of_spark(logs.open_windows(spark, f"{work}/ck"))
+    assert early and set(early) < set(closed) and still_open
+    everything = closed + still_open
+    assert len({row[:2] for row in everything}) == len(everything)
+    assert sorted(everything, key=repr) == rows_of_duck(duck(base), logs.RATE_LIMIT_STREAM_SQL)
+    logs.rate_limit_stream(spark, src, f"{work}/out", f"{work}/ck", lateness="10 days", batch_bytes=1)
+    assert rows_of_spark(logs.closed_windows(spark, f"{work}/out")) == closed
 
 
 def test_request_log_ingest_survives_restart(spark):
