@@ -8,9 +8,10 @@ any block alone. Segments are rows of a Parquet table, so they live on any share
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,7 +28,10 @@ PACKED = 0.98  # share of a block's values that its width must hold
 SEGMENT = 1 << 18  # ids in a segment, unless a single document has more
 END = 1
 MEMORY = 64 << 20  # bytes of words and their ids that a task remembers, about
+ENTRY = 200  # bytes of a remembered word beside its characters, about
 TOGETHER = 100  # texts encoded at once
+MARK = "\0"  # a token of its own between words
+PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ a-z0-9]+")  # of lower-case ASCII that tokens never cross
 HEAD = np.dtype([("least", "<u4"), ("values", "<u2"), ("exceptions", "<u2"), ("width", "u1")])
 
 
@@ -74,47 +78,56 @@ class Encoder:
     """Encodes texts word by word and remembers the ids of words.
 
     For tokenizers that never join characters across white space: they give the same ids
-    for a text as for its words one after another. They must also ignore case.
+    for a text as for its words one after another. They must also ignore case, and cut
+    ASCII text at PIECES. New words go to the tokenizer together with a mark between them,
+    which costs far less than a call each.
     """
 
     def __init__(self, specification: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(specification)
+        # Printable ASCII in lower case and already cut needs none of the slow first steps.
+        self.merges = Tokenizer.from_str(json.dumps(
+            json.loads(specification) | {"normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}, "added_tokens": []}))
+        mark = self.tokenizer.encode(MARK, add_special_tokens=False)
+        (self.mark,), (shown,) = mark.ids, mark.tokens
+        self.shown_mark = shown.removesuffix("</w>")
         self.forget()
 
-    def forget(self) -> None:
-        self.known, self.held = {"": b""}, 0
-
-    @staticmethod
-    def stem(word: str) -> str:
-        """Without closing commas and full stops, which are words of their own to the tokenizer."""
-        stem = word.rstrip(".,")
-        stem = stem if "a" <= stem[-1:] <= "z" else word
-        return stem.lower() if stem.isascii() and "<" not in stem else stem
-
-    def learn(self, words: set[str]) -> None:
-        known = self.known
-        stems = {w: self.stem(w) for w in words}
-        new = {s for s in stems.values() if s not in known}
-        new.update(e for w, s in stems.items() if (e := w[len(s):]) not in known)
-        new = list(new)
-        for word, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = array("I", code.ids).tobytes()
-        for word, stem in stems.items():
-            known[word] = known[stem] + known[word[len(stem):]]
-        self.held += sum(230 + 2 * len(w) for w in (*new, *words))
+    def forget(self, but: set[str] = frozenset()) -> None:
+        """Drop all words except those in ``but``."""
+        self.known = {"": b""} | {w: self.known[w] for w in but}
+        self.held = sum(map(len, but)) + ENTRY * len(but)
+        self.used_again = set()
+
+    def learn(self, words: list[str], tokenizer, text: str) -> None:
+        """Remember the ids of ``words``, which ``text`` holds with a mark between them."""
+        ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        ends, data, start = 4 * np.flatnonzero(ids == self.mark), ids.tobytes(), 0
+        for word, end in zip(words, (*ends.tolist(), len(data)), strict=True):
+            self.known[word] = data[start:end]
+            start = end + 4
+        self.held += sum(map(len, words)) + ENTRY * len(words)
 
     def ids(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian ids of each whole text; none for a null or empty one."""
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
         words = set().union(*split)
-        new = {w for w in words if w not in self.known}
-        if new and self.held > MEMORY:
-            self.forget()
-            new = words - {""}
+        if self.held > MEMORY:
+            self.forget(but=self.used_again)
+        new = words.difference(self.known)
+        self.used_again |= words - new
+        plain = [w for w in new if w.isascii() and w.isprintable() and "<" not in w]
+        if plain:
+            pieces = PIECES.findall(f" {MARK} ".join(plain).lower())
+            self.learn(plain, self.merges, " ".join(pieces).replace(MARK, self.shown_mark))
+        new.difference_update(plain)
+        for word in [w for w in new if MARK in w]:
+            self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            new.remove(word)
         if new:
-            self.learn(new)
+            self.learn(list(new), self.tokenizer, f" {MARK} ".join(new))
         return [b"".join(map(self.known.__getitem__, w)) for w in split]
 
 

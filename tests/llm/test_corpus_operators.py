@@ -176,6 +176,21 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, base):
         start += len(ids)
 
 
+def test_remembered_words_give_the_ids_of_the_tokenizer(monkeypatch):
+    from tokenizers import Tokenizer
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        specification = file.read()
+    tokenizer, encoder = Tokenizer.from_str(specification), token_files.Encoder(specification)
+    monkeypatch.setattr(token_files, "MEMORY", 40_000)  # words are forgotten every few batches
+    rng = np.random.default_rng(5)
+    # Made-up texts of signs that tokenizers trip over: marks that combine, odd spaces, control characters.
+    signs = list("aAbZ'sStT.,<|>0\0 \n\t\u0338\u0301éßΣİ中😀½ \x1c\u200b-_") + ["<|endoftext|>", " 'LL", "don't "]
+    for _ in range(200):
+        texts = ["".join(rng.choice(signs, rng.integers(30))) for _ in range(20)] + [None]
+        want = [np.array(tokenizer.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+        assert encoder.ids(texts) == want
+
+
 def test_token_files_of_odd_tables(spark):
     docs = odd_documents(spark).unionByName(spark.createDataFrame([(None, "a b", *[None] * 5)], SCHEMA))
     rows = sorted(token_files.tokenized(docs).collect(), key=lambda r: r.start)
