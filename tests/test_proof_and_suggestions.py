@@ -46,3 +46,12 @@ def test_suggestions_equal_a_comparison_of_all_pairs(spark):
                 want.add((t, u, near))
     rows = [tuple(r) for r in got.collect()]
     assert len(rows) == len(want) and set(rows) == want
+
+
+def test_pieces_of_names_are_never_sent_whole_to_every_task(spark):
+    users = spark.range(300).selectExpr("cast(id as string) users_id", "concat('person.number', id) username",
+                                        "concat('person.number', id, '@example.com') email", "true is_active")
+    found = suggestions.suggestions(users.selectExpr("concat('x', username) typed"), users)
+    assert found.filter("distance = 1").count() == 300
+    joins = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line and "piece" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
