@@ -4,15 +4,18 @@ Exports never overwrite: each lands in ``exports/<as_of>/<run_id>/<table>``.
 The restore is read back from the export and written to a separate location.
 Equality is checked as multisets in one pass: equal rows of both copies meet in one
 group (nested values included, nulls equal to nulls), which must hold as many of each.
+They meet by their SHA-256, so that wide rows are not moved between machines.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from staffgrid.plans.lake import new_run_id
 from staffgrid.session import lake_root
@@ -27,14 +30,28 @@ def export_name(as_of: dt.datetime) -> str:
     return as_of.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
 
 
+def row_digest(table: DataFrame) -> Column:
+    """SHA-256 of a whole row of ``table``, written so that rows which differ anywhere are written differently."""
+    # Text is taken as its bytes, at any depth; nulls are written out and instants to the microsecond.
+    as_bytes = StructType.fromJson(json.loads(table.schema.json().replace('"string"', '"binary"')))
+    moment = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    written = F.to_json(F.struct("*").cast(as_bytes), {
+        "ignoreNullFields": "false", "timestampFormat": f"{moment}XXX", "timestampNTZFormat": moment})
+    return F.unhex(F.sha2(written, 256))
+
+
+def copies(a: DataFrame, b: DataFrame) -> DataFrame:
+    """(row, a, b): the digest of each different row of two like tables, and how often each table has it."""
+    both = a.select(row_digest(a).alias("row"), F.lit(1).alias("a"), F.lit(0).alias("b")).unionAll(
+        b.select(row_digest(b).alias("row"), F.lit(0).alias("a"), F.lit(1).alias("b")))
+    return both.groupBy("row").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+
+
 def compared(a: DataFrame, b: DataFrame) -> tuple[int, int, bool]:
     """Rows of both frames, repeated ones included, and whether columns, types and rows are equal."""
     if [(f.name, f.dataType) for f in a.schema.fields] != [(f.name, f.dataType) for f in b.schema.fields]:
         return a.count(), b.count(), False
-    both = a.select(F.struct("*").alias("row"), F.lit(1).alias("a"), F.lit(0).alias("b")).unionAll(
-        b.select(F.struct("*").alias("row"), F.lit(0).alias("a"), F.lit(1).alias("b")))
-    found = (both.groupBy("row").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
-             .agg(F.coalesce(F.sum("a"), F.lit(0)), F.coalesce(F.sum("b"), F.lit(0)), F.coalesce(F.bool_and(F.col("a") == F.col("b")), F.lit(True))).first())
+    found = copies(a, b).agg(F.coalesce(F.sum("a"), F.lit(0)), F.coalesce(F.sum("b"), F.lit(0)), F.coalesce(F.bool_and(F.col("a") == F.col("b")), F.lit(True))).first()
     return tuple(found)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -141,6 +142,26 @@ def test_export_restore_is_exact(spark):
         assert r.identical and r.rows_exported == r.rows_restored
 
 
+def test_restored_rows_are_compared_whole_but_moved_as_digests(spark):
+    kind = "id int, text string, at timestamp, amount decimal(5,2), grants array<struct<a: string, b: string>>"
+    row = (1, "a", T0, Decimal("1.00"), [(None, "x")])
+    table = lambda *rows: spark.createDataFrame(list(rows), kind)
+    changed = lambda place, value: (*row[:place], value, *row[place + 1:])
+    other = [changed(1, v) for v in (None, "", "a ", "A", "null")] + [
+        changed(2, T0 + dt.timedelta(microseconds=1)), changed(3, Decimal("1.01")), changed(3, None)] + [
+        changed(4, v) for v in (None, [], [None], [("x", None)], [(None, "x"), None], [("", "x")])]
+    assert export.compared(table(row, row, *other), table(*other, row, row)) == (16, 16, True)
+    assert export.compared(table(), table()) == (0, 0, True)
+    assert export.compared(table(row, row, other[0]), table(row, other[0], other[0])) == (3, 3, False)
+    met = export.copies(table(row, *other), table(row, *other)).collect()
+    assert len(met) == 15 and all((r.a, r.b) == (1, 1) for r in met)
+    # Bytes that are no text, made up for the test, differ from the sign that would be shown for them.
+    broken = spark.sql("select cast(x'ff' as string) text")
+    assert export.compared(broken, spark.sql("select '\ufffd' text")) == (1, 1, False)
+    wide = spark.range(20).selectExpr("repeat(cast(id as string), 5000) text")
+    assert {len(r.row) for r in export.copies(wide, wide).collect()} == {32}
+
+
 def test_bulk_append_is_exactly_once(spark, tmp_path):
     base = data_dir("sf0.001")
     t = Tables(spark, base)
