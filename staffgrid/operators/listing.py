@@ -186,8 +186,9 @@ def list_time_entries(entries: DataFrame, users: DataFrame, projects: DataFrame,
     rows = _listed(entries, users, projects, user_id, project_id, start_date, end_date)
     # Names are looked up for the rows of the page only.
     page_rows = take_page(rows, entry_order(), page, page_size)
+    # Looking them up may have changed the order of the rows.
     return (time_entries_detailed(page_rows, users, projects, "position").crossJoin(count_rows(rows))
-            .select("position", *DETAILED_ENTRY_COLUMNS, "total"))
+            .select("position", *DETAILED_ENTRY_COLUMNS, "total").orderBy("position"))
 
 
 def time_entries_summary(entries: DataFrame, users: DataFrame, projects: DataFrame,
