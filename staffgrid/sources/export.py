@@ -63,9 +63,9 @@ def export_restore(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFA
 
     def one(name: str):
         source = read_table(spark, base_dir, name)
-        source.write.mode("errorifexists").parquet(f"{export_root}/{name}")
+        source.write.mode("errorifexists").parquet(f"{export_root}/{name}", compression="zstd")
         exported = spark.read.schema(source.schema).parquet(f"{export_root}/{name}")
-        exported.write.mode("errorifexists").parquet(f"{restore_root}/{name}")
+        exported.write.mode("errorifexists").parquet(f"{restore_root}/{name}", compression="zstd")
         restored = spark.read.schema(source.schema).parquet(f"{restore_root}/{name}")
         return name, *compared(source, restored)
 
