@@ -12,11 +12,14 @@ import json
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,11 +30,13 @@ BLOCK = 4096
 PACKED = 0.98  # share of a block's values that its width must hold
 SEGMENT = 1 << 18  # ids in a segment, unless a single document has more
 END = 1
-MEMORY = 64 << 20  # bytes of words and their ids that a task remembers, about
-ENTRY = 200  # bytes of a remembered word beside its characters, about
-TOGETHER = 100  # texts encoded at once
+MEMORY = 64 << 20  # bytes that texts encoded together take, about
+PER_CHARACTER = 12  # of these bytes, about
+TOGETHER = 5_000  # bytes of different words or pieces that the tokenizer gets at once
 MARK = "\0"  # a token of its own between words
-PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ a-z0-9]+")  # of lower-case ASCII that tokens never cross
+# Words of printable ASCII and Western European letters. "<" may begin a special token.
+PLAIN = "^[!-;=-~À-ÖØ-öø-ÿ]*$"
+PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]| |[^ a-z0-9ß-öø-ÿ]+")  # of lower-case plain words that tokens never cross
 HEAD = np.dtype([("least", "<u4"), ("values", "<u2"), ("exceptions", "<u2"), ("width", "u1")])
 
 
@@ -74,66 +79,120 @@ def unpack(data: bytes) -> np.ndarray:
     return np.concatenate([block_of(data, i) for i in range(count)]) if count else np.empty(0, np.uint32)
 
 
+def portions(texts: Iterable[str], characters: int) -> Iterator[list[str]]:
+    """The texts in lists of about so many characters, unless a single text has more."""
+    portion, size = [], 0
+    for text in texts:
+        portion.append(text)
+        size += len(text) + 1
+        if size >= characters:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
+
+
+def lists(starts: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
+    """Lists of neighbouring values, each from its start to the next one's; the last start ends the last list."""
+    return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(values))
+
+
+def joined(parts: pa.ListArray, starts: np.ndarray) -> pa.ListArray:
+    """Neighbouring lists made one, each from its start to the next one's."""
+    return lists(parts.offsets.to_numpy()[starts], parts.values)
+
+
+def together(words: pa.StringArray, between: str) -> list[str]:
+    """The words in texts of about TOGETHER bytes, with ``between`` between them."""
+    number = np.cumsum(pc.binary_length(words).to_numpy() + 1, dtype=np.int64) // TOGETHER
+    starts = np.flatnonzero(np.diff(number, prepend=-1))
+    return pc.binary_join(lists(np.append(starts, len(words)), words), between).to_pylist()
+
+
 class Encoder:
-    """Encodes texts word by word and remembers the ids of words.
+    """Encodes many texts together, and every different piece of their words only once.
 
     For tokenizers that never join characters across white space: they give the same ids
-    for a text as for its words one after another. They must also ignore case, and cut
-    ASCII text at PIECES. New words go to the tokenizer together with a mark between them,
-    which costs far less than a call each.
+    for a text as for its words one after another. Those that end the last token of every
+    piece with a suffix must also ignore case, cut PLAIN words at PIECES and write bytes as
+    byte-level tokenizers do. Others get all words whole, which takes longer.
     """
 
     def __init__(self, specification: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
         self.tokenizer = Tokenizer.from_str(specification)
-        # Printable ASCII in lower case and already cut needs none of the slow first steps.
+        # Plain words in lower case and already cut need none of the slow first steps.
+        found = json.loads(specification)
         self.merges = Tokenizer.from_str(json.dumps(
-            json.loads(specification) | {"normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}, "added_tokens": []}))
-        mark = self.tokenizer.encode(MARK, add_special_tokens=False)
-        (self.mark,), (shown,) = mark.ids, mark.tokens
-        self.shown_mark = shown.removesuffix("</w>")
-        self.forget()
-
-    def forget(self, but: set[str] = frozenset()) -> None:
-        """Drop all words except those in ``but``."""
-        self.known = {"": b""} | {w: self.known[w] for w in but}
-        self.held = sum(map(len, but)) + ENTRY * len(but)
-        self.used_again = set()
-
-    def learn(self, words: list[str], tokenizer, text: str) -> None:
-        """Remember the ids of ``words``, which ``text`` holds with a mark between them."""
-        ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-        ends, data, start = 4 * np.flatnonzero(ids == self.mark), ids.tobytes(), 0
-        for word, end in zip(words, (*ends.tolist(), len(data)), strict=True):
-            self.known[word] = data[start:end]
-            start = end + 4
-        self.held += sum(map(len, words)) + ENTRY * len(words)
-
-    def ids(self, texts: list[str | None]) -> list[bytes]:
+            found | {"normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}, "added_tokens": []}))
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {c: as_bytes.pre_tokenize_str(c)[0][0] for c in map(chr, range(0xDF, 0x100))}
+        vocabulary, self.suffix = self.tokenizer.get_vocab(), found["model"].get("end_of_word_suffix")
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        if self.suffix:
+            self.last[[i for token, i in vocabulary.items() if token.endswith(self.suffix)]] = True
+        (self.mark,) = self.encoded(self.tokenizer, MARK)
+
+    @staticmethod
+    def encoded(tokenizer, *texts: str) -> np.ndarray:
+        """Ids of the texts, one after another."""
+        ids = [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+        return np.concatenate([np.empty(0, "<u4"), *(np.array(i, "<u4") for i in ids)])
+
+    def as_bytes(self, text: str) -> str:
+        """Lower-case plain text as the vocabulary writes it."""
+        if not text.isascii():
+            for letter, written in self.letters.items():
+                text = text.replace(letter, written)
+        return text
+
+    def plain(self, words: pa.StringArray) -> pa.ListArray:
+        """Ids of each PLAIN word."""
+        cut = [piece for text in together(words, " ") for piece in PIECES.findall(" " + text.lower())]
+        found = pa.array(cut, pa.string()).dictionary_encode()
+        pieces = found.dictionary[1:]  # the first is the space that stands before each word
+        ids = self.encoded(self.merges, *map(self.as_bytes, together(pieces, " ")))
+        ends = np.flatnonzero(self.last[ids]) + 1
+        if len(ends) != len(pieces):
+            raise ValueError("The tokenizer doesn't end every piece of a word with its suffix")
+        before = np.flatnonzero(found.indices.to_numpy() == 0)
+        return joined(lists(np.concatenate([[0, 0], ends]), ids).take(found.indices), np.append(before, len(found)))
+
+    def marked(self, words: pa.StringArray) -> pa.ListArray:
+        """Ids of each word without a MARK in it, by the whole tokenizer with a mark before each word."""
+        ids = self.encoded(self.tokenizer, *(f"{MARK} {text}" for text in together(words, f" {MARK} ")))
+        kept = ids != self.mark
+        return lists(np.append(np.cumsum(kept)[~kept], kept.sum()), ids[kept])
+
+    def single(self, words: pa.StringArray) -> pa.ListArray:
+        return pa.array([self.encoded(self.tokenizer, w) for w in words.to_pylist()], pa.list_(pa.uint32()))
+
+    def words(self, words: pa.StringArray) -> pa.ListArray:
+        """Ids of each word, by the fastest way that is right for it."""
+        ways = (self.plain, self.marked, self.single)
+        way = np.where(pc.match_substring(words, MARK), 2, 1)
+        if self.suffix:
+            way[pc.match_substring_regex(words, PLAIN)] = 0
+        ids = pa.concat_arrays([encode(words.filter(pa.array(way == i))) for i, encode in enumerate(ways)])
+        return ids.take(pa.array(np.argsort(np.argsort(way, kind="stable"))))
+
+    def ids(self, texts: Iterable[str | None]) -> list[bytes]:
         """Little-endian ids of each whole text; none for a null or empty one."""
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        words = set().union(*split)
-        if self.held > MEMORY:
-            self.forget(but=self.used_again)
-        new = words.difference(self.known)
-        self.used_again |= words - new
-        plain = [w for w in new if w.isascii() and w.isprintable() and "<" not in w]
-        if plain:
-            pieces = PIECES.findall(f" {MARK} ".join(plain).lower())
-            self.learn(plain, self.merges, " ".join(pieces).replace(MARK, self.shown_mark))
-        new.difference_update(plain)
-        for word in [w for w in new if MARK in w]:
-            self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-            new.remove(word)
-        if new:
-            self.learn(list(new), self.tokenizer, f" {MARK} ".join(new))
-        return [b"".join(map(self.known.__getitem__, w)) for w in split]
+        out = []
+        for portion in portions((text or "" for text in texts), MEMORY // PER_CHARACTER):
+            split = pc.split_pattern(pc.replace_substring(pa.array(portion, pa.string()), "\n", " "), " ")
+            words = split.values.dictionary_encode()
+            codes = joined(self.words(words.dictionary).take(words.indices), split.offsets.to_numpy())
+            data, ends = codes.values.to_numpy().tobytes(), (4 * codes.offsets.to_numpy().astype(np.int64)).tolist()
+            out += [data[start:end] for start, end in pairwise(ends)]
+        return out
 
 
 @lru_cache(maxsize=1)
 def encoder_of(specification: str) -> Encoder:
-    """The worker's encoder, which outlives a task; what it remembers doesn't."""
+    """The worker's encoder, which outlives a task."""
     return Encoder(specification)
 
 
@@ -156,8 +215,7 @@ def write_segments(docs: DataFrame, specification: str, folder: str, end: int =
             return pd.DataFrame({"part": [part], "start": [start], "ids": [sum(lengths)],
                                  "doc_ids": [[d for d, _ in held]], "lengths": [lengths], "data": [data]})
         for b in batches:
-            codes = (c for at in range(0, len(b), TOGETHER) for c in encoder.ids(list(b.text[at:at + TOGETHER])))
-            for doc_id, code in zip(b.doc_id, codes):
+            for doc_id, code in zip(b.doc_id, encoder.ids(b.text)):
                 code += stop
                 if held and size + len(code) // 4 > SEGMENT:
                     yield row()
@@ -166,7 +224,6 @@ def write_segments(docs: DataFrame, specification: str, folder: str, end: int =
                 size += len(code) // 4
         if held:
             yield row()
-        encoder.forget()
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
     ordered.mapInPandas(segments, "part int, start long, ids long, doc_ids array<long>, lengths array<long>, data binary").write.parquet(f"{folder}/segments")

@@ -1,5 +1,6 @@
 """Near duplicates, leaked benchmark items, mixing and token files against plain statements."""
 
+import json
 import os
 import random
 import re
@@ -191,6 +192,32 @@ def test_remembered_words_give_the_ids_of_the_tokenizer(monkeypatch):
         assert encoder.ids(texts) == want
 
 
+def test_the_tokenizer_gets_every_piece_of_a_word_once(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder, got = token_files.Encoder(file.read()), []
+
+    class Listening:
+        def encode_batch_fast(self, texts, inner=encoder.merges, **options):
+            got.extend(w for text in texts for w in text.split())
+            return inner.encode_batch_fast(texts, **options)
+    monkeypatch.setattr(encoder, "merges", Listening())
+    texts = ["Thonre, thonre. THONRE thonre-ingble", "ingble, (Thonre) Ingble."] * 60  # made-up words
+    want = [np.array(encoder.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert encoder.ids(texts) == want
+    assert sorted(w for w in got if w.isalpha()) == ["ingble", "thonre"]
+    monkeypatch.setattr(token_files, "MEMORY", 1)  # every text on its own
+    assert encoder.ids(texts) == want
+
+
+def test_tokenizers_without_a_suffix_get_whole_words():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        found = json.load(file)
+    found["model"]["end_of_word_suffix"] = None
+    encoder, texts = token_files.Encoder(json.dumps(found)), ["It's THE end., été", None, "a \0b c\0"]
+    assert encoder.ids(texts) == [np.array(encoder.tokenizer.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes()
+                                  for t in texts]
+
+
 def test_token_files_of_odd_tables(spark):
     docs = odd_documents(spark).unionByName(spark.createDataFrame([(None, "a b", *[None] * 5)], SCHEMA))
     rows = sorted(token_files.tokenized(docs).collect(), key=lambda r: r.start)
