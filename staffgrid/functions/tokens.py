@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _BLOCK = 64
-_SEGMENT = r"^[A-Za-z0-9_-]*\z"
+_SEGMENT = r"^[\w-]*\z"
 
 
 def hmac_key_blocks(key: str) -> tuple[bytes, bytes]:
@@ -41,10 +41,10 @@ def hmac_sha256_hex(message: Column, key: str) -> Column:
 
 def base64url_decode(segment: Column) -> Column:
     """Bytes of a base64url segment without padding; null when it is not one."""
-    ok = segment.rlike(_SEGMENT) & (F.length(segment) % 4 != 1)
-    std = F.translate(segment, "-_", "+/")
-    padded = F.rpad(std, F.ceil(F.length(std) / 4).cast("int") * 4, "=")
-    return F.when(ok, F.try_to_binary(padded, F.lit("base64")))
+    ok = segment.rlike(_SEGMENT) & (F.octet_length(segment) % 4 != 1)
+    # unbase64 needs no padding. replace() compares bytes, translate() would look up every character in a map.
+    std = F.replace(F.replace(segment, F.lit("-"), F.lit("+")), F.lit("_"), F.lit("/"))
+    return F.when(ok, F.unbase64(std))
 
 
 def base64url(data: Column) -> Column:

@@ -43,3 +43,8 @@ def test_natural_key_lookups_are_equi_joins(spark):
     plan = _plan(lookups.run_users_by_email_or_username(spark, data_dir("sf0.001")))
     assert "collationkey" in plan
     assert "NestedLoop" not in plan
+
+
+def test_tokens_are_decoded_without_a_character_map(spark):
+    plan = _plan(sessions.run_audit_local_tokens(spark, data_dir("sf0.001")))
+    assert "unbase64(" in plan and "translate(" not in plan

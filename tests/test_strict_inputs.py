@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staffgrid.functions.text import email_is_valid, utc_date
-from staffgrid.functions.tokens import strict_json, with_decoded_token, with_json_object
+from staffgrid.functions.tokens import base64url_decode, strict_json, with_decoded_token, with_json_object
 from staffgrid.operators import changes, sessions, sync
 from staffgrid.session import lake_root
 from staffgrid.sources.jdbc import quoted, range_predicates
@@ -42,6 +42,13 @@ def test_emails_and_tokens_do_not_end_in_a_line_break(spark):
     assert got == {0: (True, True), 1: (False, False), 2: (False, False)}
 
 
+@pytest.mark.parametrize("segment, data", [
+    ("", b""), ("QQ", b"A"), ("QR", b"A"), ("QUI", b"AB"), ("QUJD", b"ABC"), ("-_-_", b"\xfb\xff\xbf"), ("__8", b"\xff\xff"),
+    ("Q", None), ("QUJDR", None), ("QQ==", None), ("+/+/", None), ("QU JD", None), ("QUJD\n", None), ("QUJ\u00e9", None), (None, None)])
+def test_base64url_segments_are_whole_and_unpadded(spark, segment, data):
+    assert spark.createDataFrame([(segment,)], "s string").select(base64url_decode(F.col("s"))).first()[0] == data
+
+
 def test_permissions_take_the_last_of_repeated_keys(spark):
     roles = [("a", '{"b":true,"a":false,"b":false}'), ("b", '{"a":"true"}'), ("c", "{}"), ("d", '{"a":{"b":true}}'), ("e", None),
              ("f", '{"a":true} x'), ("g", "[true]"), ("h", '{"a":null}'), ("i", "[" * 2000), ("j", '{"\\ud800":true}')]
