Shuffle grant snapshots once when their history is built

Symptom: access_as_of wrote and read 253 MB of shuffle data for 0.05 GB of input.
Evidence: 184 MB of it were the rows of the grant snapshots, shuffled once to remove copies and a second time to find unbroken stretches.
Fix: number each grant's snapshots with dense_rank, which gives copies the same number, so that nothing needs removing first and one shuffle by grant does both.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1262 -> 760 s, shuffle 5.24 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 52 -> 37 s, peak JVM execution memory of a task 738 -> 774 MB; at 6 GB of input CPU 6698 -> 2786 s, shuffle 36.20 -> 7.83 GB, spill 14.43 -> 0.00 GB, read 2.38 -> 2.37 GB, longest task 110 -> 57 s, peak JVM execution memory of a task 3121 -> 875 MB; with hot keys, at 1 GB of input CPU 1168 -> 731 s, shuffle 5.25 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 52 -> 35 s, peak JVM execution memory of a task 738 -> 774 MB.

@@ -25,9 +25,10 @@ def grant_history(snapshots: DataFrame, taken: DataFrame) -> DataFrame:
     # One row per snapshot: small enough to be numbered in one task.
     order = Window.orderBy("taken_at")
     numbered = taken.distinct().select("taken_at", F.row_number().over(order).alias("number"), F.lead("taken_at").over(order).alias("next"))
-    rows = snapshots.select("taken_at", *GRANT).distinct().join(F.broadcast(numbered), "taken_at")
-    # Grants in consecutive snapshots have the same distance between snapshot and row number.
-    stretch = F.col("number") - F.row_number().over(Window.partitionBy(*GRANT).orderBy("number"))
+    rows = snapshots.select("taken_at", *GRANT).join(F.broadcast(numbered), "taken_at")
+    # A grant's consecutive snapshots have the same distance between number and rank. Copies of a row share
+    # its rank, so they needn't be removed first and every row is shuffled only once.
+    stretch = F.col("number") - F.dense_rank().over(Window.partitionBy(*GRANT).orderBy("number"))
     return (rows.withColumn("stretch", stretch).groupBy(*GRANT, "stretch")
             .agg(F.min("taken_at").alias("held_from"), F.max_by("next", "number").alias("held_until")).select(*HISTORY))
 
